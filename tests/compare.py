@@ -52,9 +52,20 @@ def duck_rows(data_dir, sql, places=6):
     return sorted((tuple(norm(x, places) for x in r) for r in rows), key=repr)
 
 
-def assert_same(df, data_dir, sql, places=6):
-    got = spark_rows(df, places)
-    want = duck_rows(data_dir, sql, places)
+def close(a, b):
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def assert_same(df, data_dir, sql, places=3):
+    """Rows sort on values rounded to ``places``; floats then compare with a tolerance."""
+    got = [tuple(norm(x, 12) for x in r) for r in df.collect()]
+    want = [tuple(norm(x, 12) for x in r) for r in duck(data_dir).execute(sql).fetchall()]
+    got.sort(key=lambda r: repr(norm(r, places)))
+    want.sort(key=lambda r: repr(norm(r, places)))
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
-    diff = [(g, w) for g, w in zip(got, want) if g != w]
+    diff = [(g, w) for g, w in zip(got, want) if not close(g, w)]
     assert not diff, f"{len(diff)} rows differ, first: {diff[:3]}"
