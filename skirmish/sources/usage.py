@@ -21,7 +21,20 @@ PCT = r"(\d+\.\d+)%"
 
 
 def report_entries(reports: DataFrame) -> DataFrame:
-    """Entries of every report: ``report_id, tier, month, species, kind, value, pct, ord``.
+    """Entries of every report (see ``report_rows``) without their block position."""
+    return report_rows(reports).drop("block_no")
+
+
+def report_species(reports: DataFrame) -> DataFrame:
+    """Species of each report with ``species_ord``, the position of their first block."""
+    rows = report_rows(reports)
+    return (rows.groupBy("report_id", "species").agg(F.min("block_no").alias("b"))
+            .select("report_id", "species", F.row_number().over(
+                Window.partitionBy("report_id").orderBy("b")).cast("int").alias("species_ord")))
+
+
+def report_rows(reports: DataFrame) -> DataFrame:
+    """Entries of every report: ``report_id, tier, month, species, kind, value, pct, ord, block_no``.
 
     Keys are normalized (lowercase, no ``space - . ' % * :``, no non-ASCII);
     spreads become ``nature:a,b,c,d,e,f``; hidden power moves gain ``60``;
@@ -60,4 +73,4 @@ def report_entries(reports: DataFrame) -> DataFrame:
     out = out.where(F.col("value") != "other")
     rank = Window.partitionBy("report_id", "species", "kind").orderBy("block_no", "line_no")
     return out.select("report_id", "tier", "month", "species", "kind", "value", "pct",
-                      F.row_number().over(rank).cast("int").alias("ord"))
+                      F.row_number().over(rank).cast("int").alias("ord"), "block_no")
