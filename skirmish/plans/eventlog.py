@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skirmish.operators import battlestate as bs
 from skirmish.operators import eventlog as el
 from skirmish.sources import dex
 from skirmish.sources.protocol import events
@@ -64,3 +65,37 @@ def boost_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
 def attribute_damage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each move linked to the damage it did and whether it was a critical hit."""
     return el.attribute_damage(_events(spark, data_dir))
+
+
+def _species(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dex.species(read_table(spark, data_dir, "dex_files"))
+
+
+def track_roster(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stints of every member: who was active on each side from which event to which."""
+    return bs.track_roster(_events(spark, data_dir))
+
+
+def hp_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """HP and max HP of each member after every HP-bearing event."""
+    return bs.hp_timeline(_events(spark, data_dir), _species(spark, data_dir))
+
+
+def revealed_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest revealed item and ability of every member."""
+    return bs.revealed_attributes(_events(spark, data_dir))
+
+
+def status_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Major and volatile status changes of every member."""
+    return bs.status_timeline(_events(spark, data_dir))
+
+
+def condition_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weather, terrain, trick room and side conditions with their counters."""
+    return bs.condition_timeline(_events(spark, data_dir))
+
+
+def form_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Form changes, transforms, type changes and mega evolution per member."""
+    return bs.form_timeline(_events(spark, data_dir), _species(spark, data_dir))
