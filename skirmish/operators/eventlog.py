@@ -50,7 +50,7 @@ def assign_turns(ev: DataFrame) -> DataFrame:
 
 
 def battle_headers(ev: DataFrame) -> DataFrame:
-    """One row per battle: observer, opponent, generation, random flag, preview roster and result."""
+    """One row per battle: observer, opponent, generation, random flag, preview roster, result and format."""
     opp_side = F.when(F.col("observer_side") == "p1", F.lit("p2")).otherwise(F.lit("p1"))
     staged = ev.select("battle_id", "seq", "tag", "args", "observer", "observer_side", "format",
                        opp_side.alias("opponent_side"))
@@ -68,7 +68,11 @@ def battle_headers(ev: DataFrame) -> DataFrame:
         F.substring("format", 1, 4).alias("gen"), F.col("format").contains("random").alias("random"),
         F.transform("preview", lambda p: p.getField("v")).alias("preview"),
         F.col("win.v").alias("winner"), F.coalesce("tie", F.lit(False)).alias("tie"),
-        F.col("win.v").isNotNull().alias("finished"))
+        F.col("win.v").isNotNull().alias("finished"), "format")
+
+
+HEADER_COLUMNS = ["battle_id", "observer", "observer_side", "opponent", "opponent_side", "gen", "random", "preview",
+                  "winner", "tie", "finished"]
 
 
 def player_tally(headers: DataFrame) -> DataFrame:

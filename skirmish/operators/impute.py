@@ -33,17 +33,18 @@ def record_members(records: DataFrame) -> DataFrame:
                     F.coalesce(F.filter("m.moves", lambda x: x != ""), F.array().cast("array<string>")).alias("known"))
 
 
-def resolve_prefix(names: DataFrame, keys: DataFrame) -> DataFrame:
+def resolve_prefix(names: DataFrame, keys: DataFrame, group: tuple[str, ...] = ()) -> DataFrame:
     """Match each distinct ``name`` to ``keys(key, key_ord)``: the key equal to the
     name, else the first key (by ``key_ord``) that is a prefix of it, else null.
-    Returns ``name, key, key_ord``."""
-    prefixes = names.select("name", F.explode(F.sequence(F.lit(1), F.greatest(F.length("name"), F.lit(1))))
-                            .alias("n")).select("name", F.substring("name", 1, F.col("n")).alias("key"))
-    hits = prefixes.join(keys, "key")
-    best = hits.groupBy("name").agg(F.min(F.struct((F.col("key") != F.col("name")).alias("inexact"),
-                                                   F.col("key_ord"), F.col("key"))).alias("b"))
-    return names.join(best, "name", "left").select("name", F.col("b.key").alias("key"),
-                                                   F.col("b.key_ord").alias("key_ord"))
+    ``group`` columns, present on both sides, restrict matches to the same group.
+    Returns ``*group, name, key, key_ord``."""
+    prefixes = names.select(*group, "name", F.explode(F.sequence(F.lit(1), F.greatest(F.length("name"), F.lit(1))))
+                            .alias("n")).select(*group, "name", F.substring("name", 1, F.col("n")).alias("key"))
+    hits = prefixes.join(keys, [*group, "key"])
+    best = hits.groupBy(*group, "name").agg(F.min(F.struct((F.col("key") != F.col("name")).alias("inexact"),
+                                                           F.col("key_ord"), F.col("key"))).alias("b"))
+    return names.join(best, [*group, "name"], "left").select(*group, "name", F.col("b.key").alias("key"),
+                                                             F.col("b.key_ord").alias("key_ord"))
 
 
 def with_entry(members: DataFrame, species: DataFrame) -> DataFrame:

@@ -43,7 +43,7 @@ def assign_turns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def battle_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """One header per battle: observer, opponent, generation, mode, preview roster and result."""
-    return el.battle_headers(_events(spark, data_dir))
+    return el.battle_headers(_events(spark, data_dir)).select(*el.HEADER_COLUMNS)
 
 
 def player_tally(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,3 +46,16 @@ def collect_training_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     q = jobs.collect_training(stream_table(spark, data_dir, "record_feed"), table, f"{run}/checkpoint")
     run_available(q)
     return spark.read.parquet(f"{table}/parquet").select("line_no", "feed_offset", "pokemon", "win")
+
+
+def assemble_record_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fold the frame stream into one record per finished battle, as the bots do live."""
+    from skirmish.plans.battles import records_from_frames
+    from skirmish.streaming.assembler import assemble_stream
+
+    run = new_run_folder(spark, "assemble")
+    q = assemble_stream(stream_table(spark, data_dir, "frames"),
+                        lambda batch: records_from_frames(spark, data_dir, frames=batch),
+                        f"{run}/records", f"{run}/checkpoint")
+    run_available(q)
+    return spark.read.parquet(f"{run}/records").select("battle_id", "value")
