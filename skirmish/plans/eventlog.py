@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skirmish.operators import battlestate as bs
 from skirmish.operators import eventlog as el
+from skirmish.operators import matchups as mu
 from skirmish.sources import dex
 from skirmish.sources.protocol import events
 from skirmish.sources.tables import read_table
@@ -99,3 +100,29 @@ def condition_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
 def form_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Form changes, transforms, type changes and mega evolution per member."""
     return bs.form_timeline(_events(spark, data_dir), _species(spark, data_dir))
+
+
+def _moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dex.moves(read_table(spark, data_dir, "dex_files"))
+
+
+def damage_matchups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Damage rolls of every revealed move of each active member against the other active member, per turn."""
+    files = read_table(spark, data_dir, "dex_files")
+    return mu.damage_matchups(_events(spark, data_dir), dex.species(files), dex.moves(files), dex.type_chart(files))
+
+
+def strongest_move(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each attacker and defender per turn, the move with the highest average damage."""
+    return mu.strongest_move(damage_matchups(spark, data_dir))
+
+
+def speed_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which side should act first each turn, against which side did."""
+    ev = _events(spark, data_dir)
+    return mu.speed_order(ev, _species(spark, data_dir), _moves(spark, data_dir), bs.revealed_attributes(ev))
+
+
+def position_advantage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The observer's position score minus the opponent's at every turn."""
+    return mu.position_advantage(_events(spark, data_dir), _species(spark, data_dir))
