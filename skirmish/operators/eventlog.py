@@ -197,7 +197,7 @@ def attribute_damage(ev: DataFrame) -> DataFrame:
 REQUEST_TYPE = """struct<rqid:bigint, wait:boolean,
   side:struct<name:string, id:string,
     pokemon:array<struct<ident:string, details:string, condition:string, active:boolean,
-      moves:array<string>, baseAbility:string, ability:string, item:string>>>>"""
+      stats:map<string,int>, moves:array<string>, baseAbility:string, ability:string, item:string>>>>"""
 
 
 def request_snapshots(ev: DataFrame) -> DataFrame:
@@ -221,7 +221,8 @@ def request_snapshots(ev: DataFrame) -> DataFrame:
         "battle_id", "frame_no", "rqid", (F.col("pos") + 1).cast("int").alias("slot"),
         details_species(F.col("m.details")).alias("species"), hp.alias("hp"), max_hp.alias("max_hp"),
         status.alias("status"), F.col("m.active").alias("active"), F.nullif(F.col("m.item"), F.lit("")).alias("item"),
-        F.col("m.baseAbility").alias("ability"), F.col("m.moves").alias("moves"), "force_switch")
+        F.col("m.baseAbility").alias("ability"), F.col("m.moves").alias("moves"), "force_switch",
+        member_nick(F.col("m.ident")).alias("nickname"), F.col("m.stats").alias("stats"))
 
 
 def move_keys(frames: DataFrame) -> DataFrame:

@@ -198,7 +198,7 @@ def damage_matchups(ev: DataFrame, species: DataFrame, moves: DataFrame, chart:
              .otherwise(formula))
     return typed.select("battle_id", "seq", "turn", F.col("a_side").alias("attacker_side"),
                         F.col("a_nickname").alias("attacker"), F.col("d_nickname").alias("defender"), "move", "ord",
-                        value.alias("rolls"))
+                        value.alias("rolls"), F.col("d_max_hp").alias("defender_max_hp"))
 
 
 def _boosted_col(prefix: str, stat: str) -> Column:
@@ -211,6 +211,7 @@ def strongest_move(matchups: DataFrame) -> DataFrame:
     avg = F.coalesce(F.aggregate("rolls", F.lit(0.0), lambda acc, x: acc + x) / F.size("rolls"), F.lit(0.0))
     scored = matchups.select("*", avg.alias("avg_damage"))
     keys = ["battle_id", "seq", "turn", "attacker_side", "attacker", "defender"]
+    scored = scored.drop("defender_max_hp")
     best = scored.groupBy(*keys).agg(F.max_by(F.struct("move", "avg_damage"),
                                               F.struct("avg_damage", (-F.col("ord")).alias("neg_ord"))).alias("b"))
     return best.select(*keys, F.col("b.move").alias("move"), F.col("b.avg_damage").alias("avg_damage"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skirmish.operators import battlestate as bs
 from skirmish.operators import eventlog as el
+from skirmish.operators import evidence as evd
 from skirmish.operators import matchups as mu
 from skirmish.sources import dex
 from skirmish.sources.protocol import events
@@ -29,7 +30,7 @@ def decode_event_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_request_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The observer's own team from every request snapshot, one row per member."""
-    return el.request_snapshots(_events(spark, data_dir))
+    return el.request_snapshots(_events(spark, data_dir)).drop("nickname", "stats")
 
 
 def normalize_move_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,3 +127,46 @@ def speed_order(spark: SparkSession, data_dir: str) -> DataFrame:
 def position_advantage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The observer's position score minus the opponent's at every turn."""
     return mu.position_advantage(_events(spark, data_dir), _species(spark, data_dir))
+
+
+def _dims(spark: SparkSession, data_dir: str):
+    files = read_table(spark, data_dir, "dex_files")
+    return dex.species(files), dex.moves(files), dex.type_chart(files), dex.natures(files)
+
+
+def item_exclusions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Items ruled out for each opponent member by its move choices."""
+    species, moves, _, _ = _dims(spark, data_dir)
+    return evd.item_exclusions(_events(spark, data_dir), moves, species)
+
+
+def infer_speed_item(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Choice scarves inferred from opponents outspeeding their best possible speed."""
+    species, moves, _, natures = _dims(spark, data_dir)
+    return evd.infer_speed_item(_events(spark, data_dir), species, moves, natures)
+
+
+def infer_power_item(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Choice band or specs inferred or ruled out from damage against computed bounds."""
+    species, moves, chart, _ = _dims(spark, data_dir)
+    ev = _events(spark, data_dir)
+    return evd.infer_power_item(ev, el.attribute_damage(ev), mu.damage_matchups(ev, species, moves, chart), moves,
+                                evd.item_exclusions(ev, moves, species))
+
+
+def infer_hazard_boots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Heavy-duty boots inferred or ruled out at switch-ins onto entry hazards."""
+    species, _, _, _ = _dims(spark, data_dir)
+    return evd.infer_hazard_boots(_events(spark, data_dir), species)
+
+
+def resolved_item_beliefs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Final item belief per opponent member from revealed items and all evidence in event order."""
+    species, moves, chart, natures = _dims(spark, data_dir)
+    ev = _events(spark, data_dir)
+    excl = evd.item_exclusions(ev, moves, species)
+    speed = evd.infer_speed_item(ev, species, moves, natures)
+    power = evd.infer_power_item(ev, el.attribute_damage(ev), mu.damage_matchups(ev, species, moves, chart), moves,
+                                 excl)
+    boots = evd.infer_hazard_boots(ev, species)
+    return evd.resolved_beliefs(ev, excl, [speed, power, boots])
