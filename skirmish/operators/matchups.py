@@ -18,6 +18,7 @@ from skirmish.functions.keys import to_key
 from skirmish.operators import battlestate as bs
 from skirmish.operators import eventlog as el
 from skirmish.operators.game import stat_value
+from skirmish.session import materialize
 
 
 BOOST_STATS = ["atk", "def", "spa", "spd", "spe"]
@@ -130,7 +131,7 @@ def _active_states(ev: DataFrame, species: DataFrame) -> DataFrame:
            .join(weather, ["battle_id", "seq"], "left").join(terrain, ["battle_id", "seq"], "left")
            .join(trick, ["battle_id", "seq"], "left")
            .join(cond_at, ["battle_id", "side", "seq"], "left"))
-    return out.withColumn("status", F.nullif(F.col("status"), F.lit("")))
+    return materialize(out.withColumn("status", F.nullif(F.col("status"), F.lit(""))))
 
 
 def _boosted(stat: str) -> Column:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skirmish.operators import assemble, sets
+from skirmish.session import materialize
 from skirmish.sources import dex
 from skirmish.sources.protocol import events
 from skirmish.sources.samples import set_samples
@@ -20,7 +21,7 @@ def records_from_frames(spark: SparkSession, data_dir: str, frames: DataFrame |
     species = dex.species(files)
     canon = sets.canonicalize(set_samples(read_table(spark, data_dir, "set_samples")), species)
     started = frames.groupBy("battle_id").agg(F.min("received_at").alias("started"))
-    return assemble.assemble_records(events(frames), started, dex.moves(files), species,
+    return assemble.assemble_records(materialize(events(frames)), started, dex.moves(files), species,
                                      read_table(spark, data_dir, "usage_reports"), sets.random_set_priors(canon))
 
 

@@ -8,13 +8,14 @@ from skirmish.operators import battlestate as bs
 from skirmish.operators import eventlog as el
 from skirmish.operators import evidence as evd
 from skirmish.operators import matchups as mu
+from skirmish.session import materialize
 from skirmish.sources import dex
 from skirmish.sources.protocol import events
 from skirmish.sources.tables import read_table
 
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return events(read_table(spark, data_dir, "frames"))
+    return materialize(events(read_table(spark, data_dir, "frames")))
 
 
 def ingest_protocol_log(spark: SparkSession, data_dir: str) -> DataFrame:

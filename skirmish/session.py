@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(app_name: str = "skirmish", master: str | None = None,
@@ -63,3 +63,14 @@ def new_run_folder(spark: SparkSession, name: str) -> str:
     local = root[len("file:"):] if root.startswith("file:") else root
     os.makedirs(local, exist_ok=True)
     return tempfile.mkdtemp(prefix=f"{name}-", dir=local)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Cut the lineage of ``df`` by writing it to the checkpoint folder.
+
+    Jobs that derive many tables from one base (the protocol events) read the
+    written copy instead of re-planning and recomputing the base for every
+    branch, and a lost executor recomputes from the copy, not from the raw input.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
