@@ -122,3 +122,74 @@ def build_random_set_priors(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_moveset_priors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-species shares of order-insensitive move combinations."""
     return sets.moveset_priors(_canon(spark, data_dir))
+
+
+# Reference SQL (DuckDB). Keys: lowercase, drop space - . ' % * :, drop non-ASCII, trim.
+_KEY = "trim(regexp_replace(regexp_replace(lower({x}), '[ .''%*:-]', '', 'g'), '[^\\x00-\\x7F]', '', 'g'))"
+
+INGEST_SET_SAMPLES_SQL = """
+WITH t AS (SELECT line_no, string_split(trim(line, ' \t\r\n'), '|') AS f FROM set_samples)
+SELECT line_no, f[1] AS species, TRY_CAST(f[2] AS INTEGER) AS level,
+       CASE WHEN f[1] IN ('unown', 'ditto') THEN [f[3]] ELSE f[3:6] END AS moves,
+       CASE WHEN f[1] IN ('unown', 'ditto') THEN f[4] ELSE f[7] END AS ability,
+       CASE WHEN f[1] IN ('unown', 'ditto') THEN f[5] ELSE f[8] END AS item
+FROM t WHERE len(f) = 8
+"""
+
+_CANON = f"""
+s AS ({INGEST_SET_SAMPLES_SQL}),
+dex AS (SELECT unnest(json_keys(body)) AS id, body FROM dex_files WHERE file_path = 'data/pokedex.json'),
+m AS (SELECT s.*, CASE WHEN item LIKE '%ite' AND item <> 'eviolite' THEN 'mega'
+                       WHEN item LIKE '%itex' THEN 'megax' WHEN item LIKE '%itey' THEN 'megay' END AS suffix
+      FROM s),
+c AS (SELECT line_no, species || coalesce(suffix, '') AS species, level,
+             list_transform(moves, lambda x: CASE WHEN x = 'return' THEN 'return102' ELSE x END) AS moves,
+             CASE WHEN suffix IS NOT NULL
+                  THEN {_KEY.format(x="json_extract_string(dex.body, '$.\"' || (m.species || suffix) || '\".most_likely_ability')")}
+                  ELSE ability END AS ability,
+             item
+      FROM m JOIN dex ON dex.id = m.species || coalesce(suffix, '')
+      WHERE m.species || coalesce(suffix, '') <> 'ditto')
+"""
+
+CANONICALIZE_SET_SAMPLES_SQL = f"""
+WITH {_CANON}
+SELECT line_no, species, level, moves, ability, item FROM c
+"""
+
+BUILD_MOVESET_PRIORS_SQL = f"""
+WITH {_CANON},
+n AS (SELECT species, count(*) AS n FROM c GROUP BY species),
+k AS (SELECT species, list_sort(moves) AS moves, count(*) AS cnt, min(line_no) AS first FROM c GROUP BY ALL)
+SELECT k.species, k.moves, CAST(round(CAST(cnt AS DECIMAL(20, 0)) * 100 / n, 3) AS DOUBLE) AS pct,
+       CAST(row_number() OVER (PARTITION BY k.species ORDER BY first) AS INTEGER) AS ord
+FROM k JOIN n USING (species)
+"""
+
+BUILD_RANDOM_SET_PRIORS_SQL = f"""
+WITH {_CANON},
+n AS (SELECT species, count(*) AS n FROM c GROUP BY species),
+mv AS (SELECT species, line_no, unnest(list_distinct_ordered) AS value,
+              generate_subscripts(list_distinct_ordered, 1) AS pos
+       FROM (SELECT species, line_no,
+                    list_filter(moves, lambda x, i: list_position(moves, x) = i) AS list_distinct_ordered FROM c)),
+f AS (SELECT species, 'moves' AS kind, value, line_no, pos FROM mv
+      UNION ALL SELECT species, 'items', item, line_no, 0 FROM c
+      UNION ALL SELECT species, 'abilities', ability, line_no, 0 FROM c),
+g AS (SELECT species, kind, value, count(*) AS cnt, min((line_no, pos)) AS first FROM f GROUP BY ALL)
+SELECT g.species, kind, value, CAST(round(CAST(cnt AS DECIMAL(20, 0)) * 100 / n, 3) AS DOUBLE) AS pct,
+       CAST(row_number() OVER (PARTITION BY g.species, kind ORDER BY first) AS INTEGER) AS ord
+FROM g JOIN n USING (species)
+UNION ALL
+SELECT species, 'spreads', 'serious:85,85,85,85,85,85', 100.0, 1 FROM n
+"""
+
+SELECT_REPORT_MONTH_SQL = """
+WITH modes AS (SELECT unnest(['gen8randombattle', 'gen8ou', 'gen7ou', 'gen8ubers', 'gen8oublitz',
+                              'gen8nationaldex']) AS mode),
+w AS (SELECT mode, regexp_replace(mode, 'blitz$', '') AS tier FROM modes),
+c AS (SELECT w.mode, w.tier, r.month, r.report_id, CASE WHEN r.month = '2026-03' THEN 1 ELSE 2 END AS pref
+      FROM w LEFT JOIN usage_reports r ON r.tier = w.tier AND r.month IN ('2026-03', '2026-02'))
+SELECT mode, tier, arg_min(month, (pref, report_id)) AS month, arg_min(report_id, (pref, report_id)) AS report_id
+FROM c GROUP BY mode, tier
+"""
