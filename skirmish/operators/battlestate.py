@@ -43,7 +43,7 @@ def _op(scope: Column, condition: Column, kind: str, n: int) -> Column:
 
 
 def _after_colon(c: Column) -> Column:
-    return F.trim(F.element_at(F.split(c, ":"), -1))
+    return F.trim(F.try_element_at(F.split(c, ":"), F.lit(-1)))
 
 
 def with_active(ev: DataFrame) -> DataFrame:

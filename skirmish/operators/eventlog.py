@@ -89,7 +89,7 @@ def move_history(ev: DataFrame, moves: DataFrame) -> DataFrame:
     Lines whose last field holds ``[from]`` are not the member's own choice;
     keys missing from the move table are not revealed.
     """
-    used = ev.where((F.col("tag") == "move") & ~F.coalesce(F.element_at("args", -1), F.lit("")).contains("[from]"))
+    used = ev.where((F.col("tag") == "move") & ~F.coalesce(F.try_element_at("args", F.lit(-1)), F.lit("")).contains("[from]"))
     used = used.select("battle_id", "seq", member_side(_arg(0)).alias("side"), member_nick(_arg(0)).alias("nickname"),
                        to_key(_arg(1)).alias("move"))
     known = used.join(moves.select(F.col("id").alias("move"), "pp"), "move")

@@ -63,7 +63,7 @@ def item_exclusions(ev: DataFrame, moves: DataFrame, species: DataFrame) -> Data
     """
     st = el.with_stints(ev)
     used = st.where((F.col("tag") == "move") & (F.col("side") == _opponent(st))
-                    & ~F.coalesce(F.element_at("args", -1), F.lit("")).contains("[from]")).select(
+                    & ~F.coalesce(F.try_element_at("args", F.lit(-1)), F.lit("")).contains("[from]")).select(
         "battle_id", "seq", "side", member_nick(_arg(0)).alias("nickname"), to_key(_arg(1)).alias("move"),
         F.when(F.col("side") == "p1", F.col("stint_p1")).otherwise(F.col("stint_p2")).alias("stint"))
     prev = F.lag("move").over(Window.partitionBy("battle_id", "side", "stint").orderBy("seq"))

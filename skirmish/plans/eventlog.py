@@ -171,3 +171,102 @@ def resolved_item_beliefs(spark: SparkSession, data_dir: str) -> DataFrame:
                                  excl)
     boots = evd.infer_hazard_boots(ev, species)
     return evd.resolved_beliefs(ev, excl, [speed, power, boots])
+
+
+# Reference SQL (DuckDB).
+_KEY = "trim(regexp_replace(regexp_replace(lower({x}), '[ .''%*:-]', '', 'g'), '[^\\x00-\\x7F]', '', 'g'))"
+
+INGEST_PROTOCOL_LOG_SQL = """
+WITH f AS (SELECT battle_id, frame_no, arg_min(text, frame_id) AS text FROM frames GROUP BY battle_id, frame_no),
+l AS (SELECT battle_id, frame_no, unnest(string_split(text, chr(10))) AS line,
+             generate_subscripts(string_split(text, chr(10)), 1) - 1 AS line_no FROM f),
+p AS (SELECT battle_id, frame_no, CAST(line_no AS INTEGER) AS line_no, string_split(line, '|') AS fs FROM l)
+SELECT battle_id, frame_no, line_no,
+       CAST(row_number() OVER (PARTITION BY battle_id ORDER BY frame_no, line_no) AS BIGINT) AS seq,
+       fs[2] AS tag,
+       CASE WHEN starts_with(fs[3], 'p1') THEN 'p1' WHEN starts_with(fs[3], 'p2') THEN 'p2' END AS side,
+       fs[3:] AS args
+FROM p WHERE len(fs) >= 2
+"""
+
+ASSIGN_TURNS_SQL = f"""
+WITH e AS ({INGEST_PROTOCOL_LOG_SQL}),
+t AS (SELECT *, CASE WHEN tag = 'turn' THEN TRY_CAST(args[1] AS INTEGER) END AS tv FROM e)
+SELECT battle_id, seq, tag,
+       CAST(coalesce(last_value(tv IGNORE NULLS) OVER (PARTITION BY battle_id ORDER BY seq
+            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), 0) AS INTEGER) AS turn
+FROM t
+"""
+
+BATTLE_HEADERS_SQL = f"""
+WITH e AS ({INGEST_PROTOCOL_LOG_SQL}),
+b AS (SELECT battle_id, any_value(observer) AS observer, any_value(observer_side) AS observer_side,
+             any_value(format) AS format,
+             CASE WHEN any_value(observer_side) = 'p1' THEN 'p2' ELSE 'p1' END AS opponent_side
+      FROM frames GROUP BY battle_id),
+x AS (SELECT b.battle_id,
+             arg_min(e.args[2], e.seq) FILTER (WHERE e.tag = 'player' AND e.args[1] = b.opponent_side) AS opponent,
+             list(split_part(e.args[2], ',', 1) ORDER BY e.seq)
+               FILTER (WHERE e.tag = 'poke' AND e.args[1] = b.opponent_side) AS preview,
+             arg_min(e.args[1], e.seq) FILTER (WHERE e.tag = 'win') AS winner,
+             coalesce(bool_or(e.tag = 'tie'), false) AS tie
+      FROM b JOIN e USING (battle_id) GROUP BY b.battle_id)
+SELECT battle_id, observer, observer_side, opponent, opponent_side, left(format, 4) AS gen,
+       contains(format, 'random') AS random, coalesce(preview, []) AS preview, winner, tie,
+       winner IS NOT NULL AS finished
+FROM b JOIN x USING (battle_id)
+"""
+
+PLAYER_TALLY_SQL = f"""
+WITH h AS ({BATTLE_HEADERS_SQL})
+SELECT observer, CAST(count(*) AS BIGINT) AS battles,
+       CAST(count(*) FILTER (WHERE winner = observer) AS BIGINT) AS wins,
+       CAST(count(*) - count(*) FILTER (WHERE winner = observer) AS BIGINT) AS losses
+FROM h WHERE finished OR tie GROUP BY observer
+"""
+
+DECODE_EVENT_FIELDS_SQL = f"""
+WITH e AS ({INGEST_PROTOCOL_LOG_SQL}),
+d AS (SELECT battle_id, frame_no, line_no, tag, args,
+             CASE WHEN tag IN ('switch', 'drag') THEN args[3] ELSE args[2] END AS cond
+      FROM e WHERE tag IN ('switch', 'drag', '-damage', '-heal'))
+SELECT battle_id, frame_no, line_no, tag,
+       CASE WHEN tag IN ('switch', 'drag') THEN split_part(args[2], ',', 1) END AS species,
+       CASE WHEN tag IN ('switch', 'drag')
+            THEN coalesce(TRY_CAST(regexp_extract(args[2], ',\\s*L(\\d+)\\s*(,|$)', 1) AS INTEGER), 100) END AS level,
+       CASE WHEN contains(cond, 'fnt') THEN 0 ELSE TRY_CAST(regexp_extract(cond, '^(\\d+)/\\d+', 1) AS INTEGER) END AS hp,
+       CASE WHEN contains(cond, 'fnt') THEN 0 ELSE TRY_CAST(regexp_extract(cond, '^\\d+/(\\d+)', 1) AS INTEGER) END
+         AS max_hp,
+       CASE WHEN contains(cond, 'fnt') THEN NULL ELSE nullif(regexp_extract(cond, '^\\S+\\s+(\\S+)', 1), '') END
+         AS status
+FROM d
+"""
+
+NORMALIZE_MOVE_KEYS_SQL = f"""
+WITH l AS (SELECT TRY_CAST(regexp_extract(format, 'gen(\\d)', 1) AS INTEGER) AS gen,
+                  unnest(string_split(text, chr(10))) AS line FROM frames),
+m AS (SELECT gen, string_split(line, '|') AS f FROM l),
+d AS (SELECT DISTINCT gen, f[4] AS raw FROM m WHERE len(f) >= 4 AND f[2] = 'move'),
+k AS (SELECT gen, raw, {_KEY.format(x="raw")} AS k FROM d)
+SELECT gen, raw, CASE WHEN starts_with(k, 'hiddenpower') THEN k || CASE WHEN gen IN (3, 4, 5) THEN '70' ELSE '60' END
+                      ELSE k END AS key
+FROM k
+"""
+
+MOVE_HISTORY_SQL = f"""
+WITH e AS ({INGEST_PROTOCOL_LOG_SQL}),
+mv AS (SELECT unnest(json_keys(body)) AS id, body FROM dex_files WHERE file_path = 'data/moves.json'),
+mp AS (SELECT id, CAST(json_extract(body, '$."' || id || '".pp') AS INTEGER) AS pp FROM mv),
+u AS (SELECT battle_id, seq,
+             CASE WHEN regexp_matches(args[1], '^p[12]') THEN left(args[1], 2) END AS side,
+             CASE WHEN position(': ' IN args[1]) > 0 THEN substr(args[1], position(': ' IN args[1]) + 2) END
+               AS nickname,
+             {_KEY.format(x="args[2]")} AS move
+      FROM e WHERE tag = 'move' AND NOT contains(coalesce(args[-1], ''), '[from]')),
+g AS (SELECT battle_id, side, nickname, move, min(seq) AS first_seq, count(*) AS uses, any_value(pp) AS pp
+      FROM u JOIN mp ON mp.id = u.move GROUP BY battle_id, side, nickname, move)
+SELECT battle_id, side, nickname, move, first_seq,
+       CAST(row_number() OVER (PARTITION BY battle_id, side, nickname ORDER BY first_seq) AS INTEGER) AS ord,
+       CAST(uses AS BIGINT) AS uses, CAST(floor(pp * 1.6) - uses AS INTEGER) AS pp_left
+FROM g
+"""
