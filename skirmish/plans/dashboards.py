@@ -80,7 +80,7 @@ def current_week_docs(spark: SparkSession, data_dir: str, now: dt.datetime = DEF
     return dash.in_week(_docs(spark, data_dir, "doc_id", "timestamp"), now)
 
 
-# Reference SQL (DuckDB) stating what each panel returns, used by the tests.
+# Expected results as DuckDB SQL, one statement per panel, used by the tests.
 _TERM_SETS = "SELECT list_distinct(list_filter({f}, lambda t: t <> '')) AS terms FROM scored_docs"
 
 ABILITY_USAGE_PANEL_SQL = f"""

@@ -32,7 +32,7 @@ def blend_strategies(spark: SparkSession, data_dir: str) -> DataFrame:
     return dec.blend_strategies(read_table(spark, data_dir, "mixed_strategies"))
 
 
-# Reference SQL (DuckDB).
+# Expected results as DuckDB SQL.
 EXPECTED_PAYOFFS_SQL = """
 WITH o AS (SELECT game_id, scenario, action, reply, state_key,
                   min(action_ord) AS action_ord, min(reply_ord) AS reply_ord,

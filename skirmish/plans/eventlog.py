@@ -173,7 +173,7 @@ def resolved_item_beliefs(spark: SparkSession, data_dir: str) -> DataFrame:
     return evd.resolved_beliefs(ev, excl, [speed, power, boots])
 
 
-# Reference SQL (DuckDB).
+# Expected results as DuckDB SQL.
 _KEY = "trim(regexp_replace(regexp_replace(lower({x}), '[ .''%*:-]', '', 'g'), '[^\\x00-\\x7F]', '', 'g'))"
 
 INGEST_PROTOCOL_LOG_SQL = """

@@ -124,7 +124,7 @@ def build_moveset_priors(spark: SparkSession, data_dir: str) -> DataFrame:
     return sets.moveset_priors(_canon(spark, data_dir))
 
 
-# Reference SQL (DuckDB). Keys: lowercase, drop space - . ' % * :, drop non-ASCII, trim.
+# Expected results as DuckDB SQL. Keys: lowercase, drop space - . ' % * :, drop non-ASCII, trim.
 _KEY = "trim(regexp_replace(regexp_replace(lower({x}), '[ .''%*:-]', '', 'g'), '[^\\x00-\\x7F]', '', 'g'))"
 
 INGEST_SET_SAMPLES_SQL = """

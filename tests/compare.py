@@ -1,4 +1,4 @@
-"""Order-insensitive comparison of a Spark result with DuckDB reference SQL."""
+"""Order-insensitive comparison of a Spark result with DuckDB SQL stating the expected result."""
 
 import datetime as dt
 import math

@@ -19,7 +19,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, sf001, odd_dir, job, sql):
+def test_matches_expected_sql(spark, sf001, odd_dir, job, sql):
     for data_dir in (sf001, odd_dir):
         assert_same(job(spark, data_dir), data_dir, sql)
 
