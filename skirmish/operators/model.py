@@ -79,8 +79,9 @@ def fit(train: DataFrame, num_partitions: int = 1) -> PipelineModel:
     return Pipeline(stages=[tokenizer(), embedder(num_partitions), classifier()]).fit(labelled(train))
 
 
-def positive_probability(scored: DataFrame) -> Column:
-    return F.get(vector_to_array("probability"), 1)
+def positive_probability(probability: Column) -> Column:
+    """The win probability from the classifier's probability vector."""
+    return F.get(vector_to_array(probability), 1)
 
 
 def set_threshold(model: PipelineModel, threshold: float) -> PipelineModel:
@@ -94,6 +95,15 @@ def set_threshold(model: PipelineModel, threshold: float) -> PipelineModel:
     return model
 
 
+def predict(model: PipelineModel, df: DataFrame) -> DataFrame:
+    """Add ``probability`` (of a win) and ``prediction``: 1.0 when the probability is
+    above the classifier's stored threshold, compared in probability space."""
+    threshold = model.stages[-1].getThreshold()
+    scored = model.transform(df).withColumn("__p", positive_probability(F.col("probability")))
+    return (scored.withColumn("probability", F.col("__p"))
+            .withColumn("prediction", (F.col("__p") > F.lit(threshold)).cast("double")).drop("__p"))
+
+
 @dataclass
 class Evaluation:
     threshold: float

@@ -125,9 +125,7 @@ def load_model(path: str) -> PipelineModel:
 
 def score(model: PipelineModel, sentences: DataFrame, keep: tuple[str, ...]) -> DataFrame:
     """Probability that the opponent wins and the 0/1 prediction of the tuned model."""
-    scored = model.transform(sentences)
-    return scored.select(*keep, mdl.positive_probability(F.col("probability")).alias("probability"),
-                         F.col("prediction"))
+    return mdl.predict(model, sentences).select(*keep, "probability", "prediction")
 
 
 def score_battles(spark: SparkSession, data_dir: str) -> DataFrame:

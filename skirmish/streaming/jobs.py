@@ -12,6 +12,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skirmish.operators.model import predict
 from skirmish.operators.records import slot_columns, term_columns, training_rows
 from skirmish.sources.records import first_win, parse_records, team_sentence
 
@@ -48,8 +49,7 @@ def scored_documents(feed: DataFrame, model: PipelineModel) -> DataFrame:
         F.date_trunc("second", F.current_timestamp()).alias("timestamp"), "members")
     wide = stamped.select("*", *slot_columns(members), *term_columns(members)).drop("members")
     wide = wide.withColumn("date", F.to_date("timestamp"))
-    scored = model.transform(wide)
-    return scored.select(*SCORED_COLUMNS)
+    return predict(model, wide).select(*SCORED_COLUMNS)
 
 
 def score_stream(feed: DataFrame, model: PipelineModel, store_path: str, reject_path: str, checkpoint: str,

@@ -53,7 +53,6 @@ def test_threshold_counts_equal_scores_as_positive(spark):
     scored = model.transform(mdl.labelled(rows)).select(mdl.positive_probability(F.col("probability")).alias("p"))
     t = scored.agg(F.expr("percentile_approx(p, 0.5)")).first()[0]
     mdl.set_threshold(model, t)
-    out = model.transform(mdl.labelled(rows)).select(
-        mdl.positive_probability(F.col("probability")).alias("p"), "prediction")
+    out = mdl.predict(model, mdl.labelled(rows)).select(F.col("probability").alias("p"), "prediction")
     assert out.where((F.col("p") >= t) & (F.col("prediction") != 1.0)).count() == 0
     assert out.where((F.col("p") < t) & (F.col("prediction") != 0.0)).count() == 0
