@@ -193,3 +193,80 @@ c AS (SELECT w.mode, w.tier, r.month, r.report_id, CASE WHEN r.month = '2026-03'
 SELECT mode, tier, arg_min(month, (pref, report_id)) AS month, arg_min(report_id, (pref, report_id)) AS report_id
 FROM c GROUP BY mode, tier
 """
+
+REPORT_ENTRIES_SQL = f"""
+WITH l AS (SELECT report_id, tier, month,
+                  unnest(string_split(replace(text, chr(13), ''), chr(10))) AS line,
+                  generate_subscripts(string_split(replace(text, chr(13), ''), chr(10)), 1) AS n
+           FROM usage_reports),
+c AS (SELECT *, regexp_matches(line, '^\\s*\\+-+\\+\\s*$') AS is_rule,
+             CASE WHEN regexp_matches(line, '^\\s*\\|.*\\|\\s*$')
+                  THEN trim(regexp_extract(line, '^\\s*\\|(.*)\\|\\s*$', 1)) END AS content
+      FROM l),
+b0 AS (SELECT *, is_rule AND coalesce(lag(is_rule) OVER (PARTITION BY report_id ORDER BY n), false) AS starts FROM c),
+b AS (SELECT *, sum(CASE WHEN starts THEN 1 ELSE 0 END)
+                  OVER (PARTITION BY report_id ORDER BY n ROWS UNBOUNDED PRECEDING) AS block_no FROM b0),
+s AS (SELECT *,
+             last_value(CASE WHEN is_rule THEN '' WHEN content IN ('Abilities', 'Items', 'Spreads', 'Moves')
+                             THEN lower(content) END IGNORE NULLS)
+               OVER (PARTITION BY report_id, block_no ORDER BY n ROWS UNBOUNDED PRECEDING) AS section,
+             arg_min(content, n) FILTER (WHERE content IS NOT NULL)
+               OVER (PARTITION BY report_id, block_no) AS title
+      FROM b WHERE block_no > 0),
+e AS (SELECT report_id, tier, month, block_no, n, section AS kind, content,
+             {_KEY.format(x="title")} AS species,
+             regexp_extract(content, '^(\\S+)', 1) AS tok,
+             {_KEY.format(x="trim(regexp_extract(content, '^(.*?)(\\d+\\.\\d+)%', 1))")} AS k,
+             CAST(regexp_extract(content, '(\\d+\\.\\d+)%', 1) AS DOUBLE) AS pct
+      FROM s
+      WHERE section IN ('abilities', 'items', 'spreads', 'moves') AND regexp_matches(content, '\\d+\\.\\d+%')
+        AND content NOT IN ('Abilities', 'Items', 'Spreads', 'Moves')),
+v AS (SELECT *, CASE WHEN kind = 'spreads'
+                     THEN {_KEY.format(x="split_part(tok, ':', 1)")} || ':' || replace(split_part(tok, ':', 2), '/', ',')
+                     WHEN kind = 'moves' AND contains(k, 'hiddenpower') THEN k || '60'
+                     ELSE k END AS value
+      FROM e WHERE kind <> 'spreads' OR contains(tok, ':'))
+SELECT report_id, tier, month, species, kind, value, pct,
+       CAST(row_number() OVER (PARTITION BY report_id, species, kind ORDER BY block_no, n) AS INTEGER) AS ord,
+       block_no
+FROM v WHERE value <> 'other'
+"""
+
+INGEST_USAGE_REPORTS_SQL = f"""
+SELECT report_id, tier, month, species, kind, value, pct, ord FROM ({REPORT_ENTRIES_SQL})
+"""
+
+MERGE_TIER_PRIORS_SQL = f"""
+WITH e AS ({REPORT_ENTRIES_SQL}),
+r AS (SELECT *, list_position(['gen8lc', 'gen8pu', 'gen8nu', 'gen8ru', 'gen8uu', 'gen8ou', 'gen8ubers'], tier)
+              AS tier_rank
+      FROM e WHERE month = '2026-03'),
+f AS (SELECT species, min(tier_rank) AS best FROM r WHERE tier_rank IS NOT NULL GROUP BY species)
+SELECT r.species, tier, kind, value, pct, ord FROM r JOIN f ON r.species = f.species AND r.tier_rank = f.best
+"""
+
+_DEFAULT_P = f"""
+p AS (SELECT * FROM ({REPORT_ENTRIES_SQL}) WHERE tier = 'gen8ou' AND month = '2026-03')
+"""
+
+_CUT = """
+w AS (SELECT species, value, pct, row_number() OVER (PARTITION BY species ORDER BY pct DESC, ord) AS rn,
+             coalesce(sum(pct) OVER (PARTITION BY species ORDER BY pct DESC, ord
+                                     ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS prior_total
+      FROM p WHERE kind = '{kind}'),
+x AS (SELECT *, bool_or(pct < 10 OR prior_total >= 80)
+                  OVER (PARTITION BY species ORDER BY rn ROWS UNBOUNDED PRECEDING) AS stopped FROM w),
+kept AS (SELECT species, list(value ORDER BY rn) AS vals FROM x
+         WHERE NOT stopped AND value NOT IN ({excluded}) GROUP BY species),
+sp AS (SELECT DISTINCT species FROM p)
+"""
+
+LIKELY_ITEMS_SQL = f"""
+WITH {_DEFAULT_P}, {_CUT.format(kind='items', excluded="'leftovers', 'focussash', 'blacksludge', 'airballoon'")}
+SELECT sp.species, coalesce(vals, ['unknown_item']) AS items FROM sp LEFT JOIN kept USING (species)
+"""
+
+LIKELY_ABILITIES_SQL = f"""
+WITH {_DEFAULT_P}, {_CUT.format(kind='abilities', excluded="'moldbreaker', 'pressure', 'trace', 'download'")}
+SELECT sp.species, coalesce(vals, [NULL::VARCHAR]) AS abilities FROM sp LEFT JOIN kept USING (species)
+"""
