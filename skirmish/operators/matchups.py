@@ -18,7 +18,6 @@ from skirmish.functions.keys import to_key
 from skirmish.operators import battlestate as bs
 from skirmish.operators import eventlog as el
 from skirmish.operators.game import stat_value
-from skirmish.session import materialize
 
 
 BOOST_STATS = ["atk", "def", "spa", "spd", "spe"]
@@ -83,7 +82,7 @@ def stage_multiplier(stage: Column) -> Column:
     return F.when(n >= 0, (n + 2) / 2.0).otherwise(2.0 / (2 - n))
 
 
-def _active_states(ev: DataFrame, species: DataFrame) -> DataFrame:
+def active_states(ev: DataFrame, species: DataFrame) -> DataFrame:
     """Per snapshot and side: the active member with stats, boosts, status, HP, weather and side conditions."""
     snaps = snapshots(ev)
     sides = snaps.select("battle_id", "seq", "turn", "observer_side", "format", F.inline(F.array(
@@ -91,33 +90,31 @@ def _active_states(ev: DataFrame, species: DataFrame) -> DataFrame:
         F.struct(F.lit("p2").alias("side"), F.col("active_p2").alias("nickname"))))).where(F.col("nickname").isNotNull())
     stats = member_stats(ev, species)
     st = sides.join(stats, ["battle_id", "side", "nickname"], "left")
-    # Boost stages: changes and resets from the boost fold, plus zeros at every switch-in.
-    boosts = el.boost_timeline(ev)
+    # Boost stages per side, one column per stat: changes and resets, and zeros at every switch-in.
+    boosts = el.boost_timeline(ev).select("battle_id", "side", "seq", *[
+        F.when(F.col("stat") == s, F.col("stage")).alias(s) for s in BOOST_STATS])
     switches = ev.where(F.col("tag").isin(*el.SWITCH_TAGS) & F.col("side").isNotNull()).select(
-        "battle_id", "seq", "side", F.explode(F.array(*[F.lit(s) for s in BOOST_STATS])).alias("stat"),
-        F.lit(0).alias("stage"))
-    stage_facts = boosts.unionByName(switches)
-    per_stat = st.select("battle_id", "side", "seq", F.explode(F.array(*[F.lit(s) for s in BOOST_STATS])).alias("stat"))
-    stages = as_of(per_stat, stage_facts, ["battle_id", "side", "stat"], ["stage"]).groupBy(
-        "battle_id", "side", "seq").agg(F.map_from_entries(F.collect_list(F.struct("stat", "stage"))).alias("boosts"))
+        "battle_id", "side", "seq", *[F.lit(0).alias(s) for s in BOOST_STATS])
+    stage_at = as_of(st.select("battle_id", "side", "seq"), boosts.unionByName(switches), ["battle_id", "side"],
+                     BOOST_STATS).select("battle_id", "side", "seq", F.create_map(
+                         *[x for s in BOOST_STATS for x in (F.lit(s), F.col(s))]).alias("boosts"))
+    # HP and major status of the active member, carried together.
     status_facts = bs.status_timeline(ev).where(F.col("kind") == "major").select(
-        "battle_id", "side", "nickname", "seq", F.coalesce("status", F.lit("")).alias("status"))
-    status = as_of(st.select("battle_id", "side", "nickname", "seq"), status_facts,
-                   ["battle_id", "side", "nickname"], ["status"])
+        "battle_id", "side", "nickname", "seq", F.coalesce("status", F.lit("")).alias("status"),
+        F.lit(None).cast("double").alias("cur_hp"), F.lit(None).cast("int").alias("max_hp"))
     hp_facts = bs.hp_timeline(ev, species).select("battle_id", "side", "nickname", "seq",
+                                                  F.lit(None).cast("string").alias("status"),
                                                   F.col("hp").alias("cur_hp"), "max_hp")
-    hp = as_of(st.select("battle_id", "side", "nickname", "seq"), hp_facts, ["battle_id", "side", "nickname"],
-               ["cur_hp", "max_hp"])
+    member_at = as_of(st.select("battle_id", "side", "nickname", "seq"), status_facts.unionByName(hp_facts),
+                      ["battle_id", "side", "nickname"], ["status", "cur_hp", "max_hp"])
+    # Weather, terrain and trick room, carried together.
     cond = bs.condition_timeline(ev)
-    weather = as_of(snaps.select("battle_id", "seq"),
-                    cond.where(F.col("condition") == "weather").select("battle_id", "seq", F.coalesce(
-                        "value", F.lit("")).alias("weather")), ["battle_id"], ["weather"])
-    terrain = as_of(snaps.select("battle_id", "seq"),
-                    cond.where(F.col("condition") == "terrain").select("battle_id", "seq", F.coalesce(
-                        "value", F.lit("")).alias("terrain")), ["battle_id"], ["terrain"])
-    trick = as_of(snaps.select("battle_id", "seq"),
-                  cond.where(F.col("condition") == "trickroom").select("battle_id", "seq", F.col("value").alias("trick")),
-                  ["battle_id"], ["trick"])
+    field_facts = cond.where(F.col("scope") == "field").select(
+        "battle_id", "seq",
+        F.when(F.col("condition") == "weather", F.coalesce("value", F.lit(""))).alias("weather"),
+        F.when(F.col("condition") == "terrain", F.coalesce("value", F.lit(""))).alias("terrain"),
+        F.when(F.col("condition") == "trickroom", F.col("value")).alias("trick"))
+    field_at = as_of(snaps.select("battle_id", "seq"), field_facts, ["battle_id"], ["weather", "terrain", "trick"])
     side_cond = cond.where(F.col("scope").isin("p1", "p2")).select(
         "battle_id", F.col("scope").alias("side"), "condition", "seq", "counter")
     conds = sides.select("battle_id", "side", "seq").join(
@@ -125,13 +122,11 @@ def _active_states(ev: DataFrame, species: DataFrame) -> DataFrame:
     cond_at = as_of(conds, side_cond, ["battle_id", "side", "condition"], ["counter"]).groupBy(
         "battle_id", "side", "seq").agg(F.map_from_entries(F.collect_list(F.struct("condition", "counter")))
                                         .alias("side_conditions"))
-    out = (st.join(stages, ["battle_id", "side", "seq"], "left")
-           .join(status, ["battle_id", "side", "nickname", "seq"], "left")
-           .join(hp, ["battle_id", "side", "nickname", "seq"], "left")
-           .join(weather, ["battle_id", "seq"], "left").join(terrain, ["battle_id", "seq"], "left")
-           .join(trick, ["battle_id", "seq"], "left")
+    out = (st.join(stage_at, ["battle_id", "side", "seq"], "left")
+           .join(member_at, ["battle_id", "side", "nickname", "seq"], "left")
+           .join(field_at, ["battle_id", "seq"], "left")
            .join(cond_at, ["battle_id", "side", "seq"], "left"))
-    return materialize(out.withColumn("status", F.nullif(F.col("status"), F.lit(""))))
+    return out.withColumn("status", F.nullif(F.col("status"), F.lit("")))
 
 
 def _boosted(stat: str) -> Column:
@@ -139,7 +134,7 @@ def _boosted(stat: str) -> Column:
 
 
 def damage_matchups(ev: DataFrame, species: DataFrame, moves: DataFrame, chart: DataFrame,
-                    rolls: list[float] = ROLLS_3) -> DataFrame:
+                    rolls: list[float] = ROLLS_3, states: DataFrame | None = None) -> DataFrame:
     """Damage rolls of every revealed move of each active member against the
     other side's active member at every turn.
 
@@ -147,7 +142,7 @@ def damage_matchups(ev: DataFrame, species: DataFrame, moves: DataFrame, chart:
     same-type, burn, terrain and screen factors, then each roll (truncated).
     Level- and HP-based moves use their fixed amounts; status moves give null.
     """
-    st = _active_states(ev, species)
+    st = active_states(ev, species) if states is None else states
     shared = ("battle_id", "seq", "turn", "weather", "terrain", "trick", "observer_side", "format")
     att = st.select(*[F.col(c).alias(f"a_{c}") if c not in shared else F.col(c) for c in st.columns])
     dfn = st.select("battle_id", "seq", *[F.col(c).alias(f"d_{c}") for c in st.columns if c not in shared])
@@ -218,7 +213,8 @@ def strongest_move(matchups: DataFrame) -> DataFrame:
     return best.select(*keys, F.col("b.move").alias("move"), F.col("b.avg_damage").alias("avg_damage"))
 
 
-def speed_order(ev: DataFrame, species: DataFrame, moves: DataFrame, attrs: DataFrame) -> DataFrame:
+def speed_order(ev: DataFrame, species: DataFrame, moves: DataFrame, attrs: DataFrame,
+                states: DataFrame | None = None) -> DataFrame:
     """Which side acts first in each turn, from the actions the sides took.
 
     Switches go first (unless the other side uses pursuit), then higher
@@ -227,7 +223,7 @@ def speed_order(ev: DataFrame, species: DataFrame, moves: DataFrame, attrs: Data
     scarf, x 0.5 when paralysed; trick room reverses the speed test; a tie
     goes to the opponent. ``actual_first`` is the side whose action came first.
     """
-    st = _active_states(ev, species)
+    st = active_states(ev, species) if states is None else states
     act = ev.where(F.col("tag").isin("move", "switch") & F.col("side").isNotNull())
     turn_of = el.assign_turns(ev).select("battle_id", "seq", F.col("turn").alias("at_turn"))
     act = act.join(turn_of, ["battle_id", "seq"]).select(
@@ -283,7 +279,7 @@ def _member_score(alive_points: Column) -> Column:
     return F.when(F.coalesce(F.col("hp"), F.lit(1.0)) <= 0, F.lit(0.0)).otherwise(F.rint(score))
 
 
-def position_advantage(ev: DataFrame, species: DataFrame) -> DataFrame:
+def position_advantage(ev: DataFrame, species: DataFrame, states: DataFrame | None = None) -> DataFrame:
     """Observer's position score minus the opponent's at every turn.
 
     Each living member scores 75 (30 in random battles) plus 100 x HP
@@ -303,11 +299,11 @@ def position_advantage(ev: DataFrame, species: DataFrame) -> DataFrame:
         "battle_id", "side", "nickname", "seq", F.coalesce("status", F.lit("")).alias("status"))
     status = as_of(members.select("battle_id", "side", "nickname", "seq"), status_facts,
                    ["battle_id", "side", "nickname"], ["status"])
-    active_states = _active_states(ev, species).select("battle_id", "side", "nickname", "seq", "boosts",
-                                                        "side_conditions")
+    active = (active_states(ev, species) if states is None else states).select(
+        "battle_id", "side", "nickname", "seq", "boosts", "side_conditions")
     m = (members.join(hp, ["battle_id", "side", "nickname", "seq"], "left")
          .join(status, ["battle_id", "side", "nickname", "seq"], "left")
-         .join(active_states.select("battle_id", "side", "nickname", "seq", "boosts"),
+         .join(active.select("battle_id", "side", "nickname", "seq", "boosts"),
                ["battle_id", "side", "nickname", "seq"], "left"))
     alive_points = F.when(F.col("format").contains("random"), F.lit(ALIVE_POINTS_RANDOM)).otherwise(F.lit(ALIVE_POINTS))
     m = m.select("*", _member_score(alive_points).alias("score"),
@@ -318,7 +314,7 @@ def position_advantage(ev: DataFrame, species: DataFrame) -> DataFrame:
         F.sum("score").alias("members_score"), F.count(F.lit(1)).alias("revealed"),
         F.count_if(F.col("alive") & ~F.col("is_active")).alias("alive_reserves"),
         F.count_if(F.col("alive")).alias("alive"))
-    conds = active_states.groupBy("battle_id", "side", "seq").agg(F.first("side_conditions").alias("sc"))
+    conds = active.groupBy("battle_id", "side", "seq").agg(F.first("side_conditions").alias("sc"))
     s = per_side.join(conds, ["battle_id", "side", "seq"], "left")
     own = F.col("side") == F.col("observer_side")
     reserves = F.when(own, F.col("alive_reserves")).otherwise(F.col("alive_reserves") + 6 - F.col("revealed"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skirmish.operators import assemble, sets
+from skirmish.plans import eventlog as eventlog_plans
 from skirmish.session import materialize
 from skirmish.sources import dex
 from skirmish.sources.protocol import events
@@ -16,12 +17,14 @@ from skirmish.sources.tables import read_table
 def records_from_frames(spark: SparkSession, data_dir: str, frames: DataFrame | None = None) -> DataFrame:
     """Battle records (``battle_id, value``) of every finished battle in ``frames``
     (default: the stored frames table)."""
+    default_frames = frames is None
     frames = read_table(spark, data_dir, "frames") if frames is None else frames
     files = read_table(spark, data_dir, "dex_files")
     species = dex.species(files)
     canon = sets.canonicalize(set_samples(read_table(spark, data_dir, "set_samples")), species)
     started = frames.groupBy("battle_id").agg(F.min("received_at").alias("started"))
-    return assemble.assemble_records(materialize(events(frames)), started, dex.moves(files), species,
+    ev = eventlog_plans._events(spark, data_dir) if default_frames else materialize(events(frames))
+    return assemble.assemble_records(ev, started, dex.moves(files), species,
                                      read_table(spark, data_dir, "usage_reports"), sets.random_set_priors(canon))
 
 

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from skirmish.operators import assemble, candidates as cands, impute as imp, sets
 from skirmish.operators import battlestate as bs
 from skirmish.operators import eventlog as el
-from skirmish.operators import evidence as evd
-from skirmish.operators import matchups as mu
+from skirmish.plans import eventlog as eventlog_plans
 from skirmish.plans.impute import _members, _random, _usage
 from skirmish.session import materialize
 from skirmish.sources import dex
@@ -64,8 +63,8 @@ def _battle_context(spark: SparkSession, data_dir: str):
     frames = read_table(spark, data_dir, "frames")
     files = read_table(spark, data_dir, "dex_files")
     species, moves, chart, natures = dex.species(files), dex.moves(files), dex.type_chart(files), dex.natures(files)
-    ev = materialize(events(frames))
-    headers = materialize(el.battle_headers(ev))
+    ev = eventlog_plans._events(spark, data_dir)
+    headers = el.battle_headers(ev)
     started = frames.groupBy("battle_id").agg(F.min("received_at").alias("started"))
     reports = read_table(spark, data_dir, "usage_reports")
     chosen = assemble._battle_reports(headers.join(started, "battle_id").select("battle_id", "format", "started"),
@@ -74,20 +73,15 @@ def _battle_context(spark: SparkSession, data_dir: str):
     return ev, headers, species, moves, chart, natures, chosen, rows
 
 
-def _opponent_members(ev: DataFrame, headers: DataFrame, species: DataFrame, moves: DataFrame, chart: DataFrame,
-                      natures: DataFrame) -> DataFrame:
+def _opponent_members(spark: SparkSession, data_dir: str, ev: DataFrame, headers: DataFrame,
+                      moves: DataFrame) -> DataFrame:
     opp = headers.select("battle_id", F.col("opponent_side").alias("side"), "format")
     roster = bs.roster(ev).join(opp, ["battle_id", "side"])
-    excl = evd.item_exclusions(ev, moves, species)
-    beliefs = evd.resolved_beliefs(ev, excl, [
-        evd.infer_speed_item(ev, species, moves, natures),
-        evd.infer_power_item(ev, el.attribute_damage(ev), mu.damage_matchups(ev, species, moves, chart), moves, excl),
-        evd.infer_hazard_boots(ev, species)])
+    beliefs = eventlog_plans.item_beliefs(spark, data_dir)
     attrs = bs.revealed_attributes(ev).select("battle_id", "side", "nickname", "ability")
     known = el.move_history(ev, moves).groupBy("battle_id", "side", "nickname").agg(
         F.transform(F.sort_array(F.collect_list(F.struct("ord", "move"))), lambda e: e.getField("move")).alias("known"))
     megas = ev.where(F.col("tag") == "-mega").select("battle_id", "side").distinct().withColumn("side_mega", F.lit(True))
-    beliefs = materialize(beliefs)
     return (roster.join(beliefs, ["battle_id", "side", "nickname"], "left")
             .join(attrs, ["battle_id", "side", "nickname"], "left")
             .join(known, ["battle_id", "side", "nickname"], "left")
@@ -100,7 +94,7 @@ def _opponent_members(ev: DataFrame, headers: DataFrame, species: DataFrame, mov
 def guess_mega_forms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Opponent members promoted to their likely mega form where that is possible."""
     ev, headers, species, moves, chart, natures, chosen, rows = _battle_context(spark, data_dir)
-    members = _opponent_members(ev, headers, species, moves, chart, natures)
+    members = _opponent_members(spark, data_dir, ev, headers, moves)
     listed = chosen.join(rows.select("report_id", "species").distinct(), "report_id").select("battle_id", "species")
     return cands.guess_mega_forms(members, species, listed).select(
         "battle_id", "side", "nickname", "name", "format", "item", "mega")
@@ -109,7 +103,7 @@ def guess_mega_forms(spark: SparkSession, data_dir: str) -> DataFrame:
 def opponent_candidate_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weighted candidate sets of every opponent member, from evidence, cuts and enumeration."""
     ev, headers, species, moves, chart, natures, chosen, rows = _battle_context(spark, data_dir)
-    members = _opponent_members(ev, headers, species, moves, chart, natures)
+    members = _opponent_members(spark, data_dir, ev, headers, moves)
     listed = chosen.join(rows.select("report_id", "species").distinct(), "report_id").select("battle_id", "species")
     members = materialize(cands.guess_mega_forms(members, species, listed))
     members = members.withColumn("name", F.coalesce("mega", "name"))

@@ -8,14 +8,25 @@ from skirmish.operators import battlestate as bs
 from skirmish.operators import eventlog as el
 from skirmish.operators import evidence as evd
 from skirmish.operators import matchups as mu
-from skirmish.session import materialize
+from skirmish.session import shared_table
 from skirmish.sources import dex
 from skirmish.sources.protocol import events
 from skirmish.sources.tables import read_table
 
 
+def _path(data_dir: str, table: str) -> str:
+    return f"{data_dir.rstrip('/')}/{table}.parquet"
+
+
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(events(read_table(spark, data_dir, "frames")))
+    return shared_table(spark, "events", [_path(data_dir, "frames")],
+                        lambda: events(read_table(spark, data_dir, "frames")))
+
+
+def _states(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-turn state of both active members, shared by the matchup jobs."""
+    return shared_table(spark, "turn_states", [_path(data_dir, "frames"), _path(data_dir, "dex_files")],
+                        lambda: mu.active_states(_events(spark, data_dir), _species(spark, data_dir)))
 
 
 def ingest_protocol_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,7 +122,8 @@ def _moves(spark: SparkSession, data_dir: str) -> DataFrame:
 def damage_matchups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Damage rolls of every revealed move of each active member against the other active member, per turn."""
     files = read_table(spark, data_dir, "dex_files")
-    return mu.damage_matchups(_events(spark, data_dir), dex.species(files), dex.moves(files), dex.type_chart(files))
+    return mu.damage_matchups(_events(spark, data_dir), dex.species(files), dex.moves(files), dex.type_chart(files),
+                              states=_states(spark, data_dir))
 
 
 def strongest_move(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,12 +134,13 @@ def strongest_move(spark: SparkSession, data_dir: str) -> DataFrame:
 def speed_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which side should act first each turn, against which side did."""
     ev = _events(spark, data_dir)
-    return mu.speed_order(ev, _species(spark, data_dir), _moves(spark, data_dir), bs.revealed_attributes(ev))
+    return mu.speed_order(ev, _species(spark, data_dir), _moves(spark, data_dir), bs.revealed_attributes(ev),
+                          states=_states(spark, data_dir))
 
 
 def position_advantage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The observer's position score minus the opponent's at every turn."""
-    return mu.position_advantage(_events(spark, data_dir), _species(spark, data_dir))
+    return mu.position_advantage(_events(spark, data_dir), _species(spark, data_dir), states=_states(spark, data_dir))
 
 
 def _dims(spark: SparkSession, data_dir: str):
@@ -151,7 +164,8 @@ def infer_power_item(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choice band or specs inferred or ruled out from damage against computed bounds."""
     species, moves, chart, _ = _dims(spark, data_dir)
     ev = _events(spark, data_dir)
-    return evd.infer_power_item(ev, el.attribute_damage(ev), mu.damage_matchups(ev, species, moves, chart), moves,
+    return evd.infer_power_item(ev, el.attribute_damage(ev),
+                                mu.damage_matchups(ev, species, moves, chart, states=_states(spark, data_dir)), moves,
                                 evd.item_exclusions(ev, moves, species))
 
 
@@ -161,16 +175,24 @@ def infer_hazard_boots(spark: SparkSession, data_dir: str) -> DataFrame:
     return evd.infer_hazard_boots(_events(spark, data_dir), species)
 
 
+def item_beliefs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Item beliefs of opponent members (shared by the belief, mega and candidate jobs)."""
+    def build() -> DataFrame:
+        species, moves, chart, natures = _dims(spark, data_dir)
+        ev = _events(spark, data_dir)
+        excl = evd.item_exclusions(ev, moves, species)
+        speed = evd.infer_speed_item(ev, species, moves, natures)
+        power = evd.infer_power_item(ev, el.attribute_damage(ev),
+                                     mu.damage_matchups(ev, species, moves, chart, states=_states(spark, data_dir)),
+                                     moves, excl)
+        boots = evd.infer_hazard_boots(ev, species)
+        return evd.resolved_beliefs(ev, excl, [speed, power, boots])
+    return shared_table(spark, "item_beliefs", [_path(data_dir, "frames"), _path(data_dir, "dex_files")], build)
+
+
 def resolved_item_beliefs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final item belief per opponent member from revealed items and all evidence in event order."""
-    species, moves, chart, natures = _dims(spark, data_dir)
-    ev = _events(spark, data_dir)
-    excl = evd.item_exclusions(ev, moves, species)
-    speed = evd.infer_speed_item(ev, species, moves, natures)
-    power = evd.infer_power_item(ev, el.attribute_damage(ev), mu.damage_matchups(ev, species, moves, chart), moves,
-                                 excl)
-    boots = evd.infer_hazard_boots(ev, species)
-    return evd.resolved_beliefs(ev, excl, [speed, power, boots])
+    return item_beliefs(spark, data_dir)
 
 
 # Expected results as DuckDB SQL.

@@ -74,3 +74,26 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+_TABLES: dict[tuple, DataFrame] = {}
+
+
+def _fingerprint(spark: SparkSession, path: str) -> tuple:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    status = fs.getFileStatus(p)
+    return path, status.getModificationTime(), status.getLen()
+
+
+def shared_table(spark: SparkSession, name: str, inputs: list[str], build) -> DataFrame:
+    """A materialized intermediate table shared by the jobs of one session.
+
+    ``build()`` runs once per session and set of inputs; the key holds each
+    input's path, size and modification time, so changed inputs are rebuilt.
+    """
+    key = (spark.sparkContext.applicationId, name, tuple(_fingerprint(spark, p) for p in inputs))
+    if key not in _TABLES:
+        _TABLES[key] = materialize(build())
+    return _TABLES[key]
