@@ -8,6 +8,7 @@ CASES = [
     (r.flatten_team_slots, r.FLATTEN_TEAM_SLOTS_SQL),
     (r.team_term_arrays, r.TEAM_TERM_ARRAYS_SQL),
     (r.dedupe_redelivered_records, r.DEDUPE_REDELIVERED_RECORDS_SQL),
+    (r.battle_record_rejects, r.BATTLE_RECORD_REJECTS_SQL),
 ]
 
 
