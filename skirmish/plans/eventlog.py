@@ -292,3 +292,30 @@ SELECT battle_id, side, nickname, move, first_seq,
        CAST(uses AS BIGINT) AS uses, CAST(floor(pp * 1.6) - uses AS INTEGER) AS pp_left
 FROM g
 """
+
+INGEST_REQUEST_SNAPSHOTS_SQL = f"""
+WITH e AS ({INGEST_PROTOCOL_LOG_SQL}),
+r AS (SELECT battle_id, frame_no, array_to_string(args, '|') AS j FROM e WHERE tag = 'request'),
+ok AS (SELECT * FROM r WHERE json_valid(j) AND json_type(j) = 'OBJECT'
+                         AND coalesce(json_extract(j, '$.wait')::VARCHAR, 'false') <> 'true'),
+p AS (SELECT battle_id, frame_no, j, unnest(range(CAST(json_array_length(j, '$.side.pokemon') AS BIGINT))) AS i
+      FROM ok WHERE json_type(j, '$.side.pokemon') = 'ARRAY'),
+m AS (SELECT battle_id, frame_no, j, i, json_extract(j, '$.side.pokemon[' || i || ']') AS pm FROM p),
+c AS (SELECT *, json_extract_string(pm, '$.condition') AS cond FROM m)
+SELECT battle_id, frame_no, CAST(json_extract(j, '$.rqid') AS BIGINT) AS rqid, CAST(i + 1 AS INTEGER) AS slot,
+       split_part(json_extract_string(pm, '$.details'), ',', 1) AS species,
+       CASE WHEN contains(cond, 'fnt') THEN 0 ELSE TRY_CAST(regexp_extract(cond, '^(\\d+)/\\d+', 1) AS INTEGER) END
+         AS hp,
+       CASE WHEN contains(cond, 'fnt') THEN 0 ELSE TRY_CAST(regexp_extract(cond, '^\\d+/(\\d+)', 1) AS INTEGER) END
+         AS max_hp,
+       CASE WHEN contains(cond, 'fnt') THEN NULL ELSE nullif(regexp_extract(cond, '^\\S+\\s+(\\S+)', 1), '') END
+         AS status,
+       CAST(json_extract(pm, '$.active') AS BOOLEAN) AS active,
+       nullif(json_extract_string(pm, '$.item'), '') AS item,
+       json_extract_string(pm, '$.baseAbility') AS ability,
+       CAST(json_extract(pm, '$.moves') AS VARCHAR[]) AS moves,
+       coalesce(CASE WHEN json_type(j, '$.forceSwitch') = 'ARRAY'
+                     THEN list_contains(CAST(json_extract(j, '$.forceSwitch') AS BOOLEAN[]), true)
+                     ELSE TRY_CAST(json_extract(j, '$.forceSwitch') AS BOOLEAN) END, false) AS force_switch
+FROM c
+"""

@@ -133,3 +133,10 @@ def score_battles(spark: SparkSession, data_dir: str) -> DataFrame:
     model = fitted(spark, data_dir)["model"]
     records = training_rows(valid_records(read_table(spark, data_dir, "record_feed")))
     return score(model, records.select("feed_offset", "pokemon"), ("feed_offset",))
+
+
+# Expected results as DuckDB SQL.
+TOKENIZE_TEAMS_SQL = """
+SELECT line_no, list_filter(regexp_split_to_array(lower(pokemon), '[^a-z0-9_]+'), lambda t: t <> '') AS tokens
+FROM training_history WHERE pokemon IS NOT NULL
+"""

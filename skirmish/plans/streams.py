@@ -59,3 +59,22 @@ def assemble_record_stream(spark: SparkSession, data_dir: str) -> DataFrame:
                         f"{run}/records", f"{run}/checkpoint")
     run_available(q)
     return spark.read.parquet(f"{run}/records").select("battle_id", "value")
+
+
+# Expected results as DuckDB SQL.
+RELAY_BATTLE_ENVELOPES_SQL = """
+SELECT envelope_id, json_extract_string(envelope, '$.message') AS value FROM log_envelopes
+WHERE json_valid(envelope) AND json_type(envelope) = 'OBJECT' AND json_type(envelope, '$.message') = 'VARCHAR'
+"""
+
+
+def _collect_sql() -> str:
+    from skirmish.plans.records import TRAINING_ROWS_FROM_RECORDS_SQL
+    return f"""
+SELECT line_no, CAST(NULL AS BIGINT) AS feed_offset, pokemon, win FROM training_history
+UNION ALL
+SELECT NULL, feed_offset, pokemon, win FROM ({TRAINING_ROWS_FROM_RECORDS_SQL})
+"""
+
+
+COLLECT_TRAINING_STREAM_SQL = _collect_sql()

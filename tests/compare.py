@@ -36,7 +36,7 @@ def norm(v, places=6):
     if isinstance(v, (list, tuple)):
         return tuple(norm(x, places) for x in v)
     if isinstance(v, dict):
-        return tuple(sorted((k, norm(x, places)) for k, x in v.items()))
+        return tuple(norm(x, places) for x in v.values())
     if hasattr(v, "asDict"):
         return tuple(norm(x, places) for x in v)
     return v
