@@ -83,3 +83,30 @@ def with_stats(members: DataFrame, species: DataFrame, natures: DataFrame,
     stats = [stat_value(s, F.col(f"base_{BASE_COLUMNS[s]}"), F.col(f"ev_{s}"), F.col("level"), F.col("species"),
                         F.col("plus"), F.col("minus")).alias(s) for s in STATS]
     return joined.select(*keep, "species", *stats)
+
+
+# Species fields that per-generation patches replace, with their JSON types.
+SPECIES_PATCH_FIELDS = {"types": "array<string>", "baseStats": "map<string,bigint>",
+                        "abilities": "map<string,string>"}
+
+
+def species_as_of(entries: DataFrame, patches: DataFrame, gen: int) -> DataFrame:
+    """Species entries as of generation ``gen``: ``id, ord, types, baseStats, abilities``.
+
+    ``entries``: ``id, ord, entry`` (JSON text); ``patches``: ``gen, id, field,
+    value`` (JSON text). For each field the patch of the lowest generation at
+    or above ``gen`` replaces the whole value; generation 3 takes no species
+    patches; patches of ids missing from the entries are ignored.
+    """
+    fields = list(SPECIES_PATCH_FIELDS)
+    base = entries.select("id", "ord", *[F.from_json(F.get_json_object("entry", f"$.{f}"), t).alias(f)
+                                         for f, t in SPECIES_PATCH_FIELDS.items()])
+    if gen <= 3:
+        return base
+    winning = (patches.where((F.col("gen") >= gen) & F.col("field").isin(*fields))
+               .groupBy("id", "field").agg(F.min_by("value", "gen").alias("value")))
+    wide = winning.groupBy("id").agg(*[F.max(F.when(F.col("field") == f, F.col("value"))).alias(f"p_{f}")
+                                       for f in fields])
+    joined = base.join(wide, "id", "left")
+    return joined.select("id", "ord", *[F.coalesce(F.from_json(F.col(f"p_{f}"), t), F.col(f)).alias(f)
+                                        for f, t in SPECIES_PATCH_FIELDS.items()])

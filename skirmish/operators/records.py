@@ -74,3 +74,17 @@ def distinct_records(parsed: DataFrame) -> DataFrame:
             .agg(F.min("feed_offset").alias("first_offset"), F.count(F.lit(1)).alias("copies"),
                  F.min("arrived_at").alias("first_arrived"))
             .select("first_offset", "copies", "first_arrived", "value"))
+
+
+def stamp(df: DataFrame, clock: Column | None = None) -> DataFrame:
+    """Add ``timestamp`` (processing time truncated to the second, UTC) and its ``date``.
+
+    ``clock`` replaces the current time, for replays and tests.
+    """
+    now = F.current_timestamp() if clock is None else clock
+    return df.withColumn("timestamp", F.date_trunc("second", now)).withColumn("date", F.to_date("timestamp"))
+
+
+def append_training(history: DataFrame, batch: DataFrame) -> DataFrame:
+    """Bag union of the training history and new rows; nothing is de-duplicated."""
+    return history.unionByName(batch, allowMissingColumns=True)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skirmish.operators.model import predict
-from skirmish.operators.records import slot_columns, term_columns, training_rows
+from skirmish.operators.records import slot_columns, stamp, term_columns, training_rows
 from skirmish.sources.records import first_win, parse_records, team_sentence
 
 SCORED_COLUMNS = (["feed_offset", "pokemon", "win", "opponent", "turns", "timestamp", "date"]
@@ -43,12 +43,10 @@ def scored_documents(feed: DataFrame, model: PipelineModel) -> DataFrame:
     """Valid records flattened, stamped with processing time (UTC, to the second) and scored."""
     parsed = parse_records(feed).where("valid")
     members = F.col("members")
-    stamped = parsed.select(
+    base = parsed.select(
         "feed_offset", team_sentence(members).alias("pokemon"), first_win(members).alias("win"),
-        F.col("player").alias("opponent"), F.coalesce("turns", F.lit(0).cast("bigint")).alias("turns"),
-        F.date_trunc("second", F.current_timestamp()).alias("timestamp"), "members")
-    wide = stamped.select("*", *slot_columns(members), *term_columns(members)).drop("members")
-    wide = wide.withColumn("date", F.to_date("timestamp"))
+        F.col("player").alias("opponent"), F.coalesce("turns", F.lit(0).cast("bigint")).alias("turns"), "members")
+    wide = stamp(base.select("*", *slot_columns(members), *term_columns(members)).drop("members"))
     return predict(model, wide).select(*SCORED_COLUMNS)
 
 
@@ -101,3 +99,12 @@ def collect_training(feed: DataFrame, table_path: str, checkpoint: str, availabl
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 second")
     return writer.start()
 
+
+
+def preview(df: DataFrame, rows: int = 20, sink: str = "console", name: str = "preview"):
+    """Show each micro-batch of a stream: printed (``console``) or kept in an in-memory
+    table named ``name`` (``memory``) for interactive checks."""
+    writer = df.writeStream.outputMode("append")
+    if sink == "memory":
+        return writer.format("memory").queryName(name).start()
+    return writer.format("console").option("numRows", rows).option("truncate", False).start()
