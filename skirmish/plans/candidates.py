@@ -12,7 +12,6 @@ from skirmish.plans import eventlog as eventlog_plans
 from skirmish.plans.impute import _members, _random, _usage
 from skirmish.session import materialize
 from skirmish.sources import dex
-from skirmish.sources.protocol import events
 from skirmish.sources.records import valid_records
 from skirmish.sources.samples import set_samples
 from skirmish.sources.tables import read_table

@@ -1,6 +1,5 @@
 """Literal cases for stats, move tables, imputation walks and candidate sets."""
 
-import pytest
 from pyspark.sql import functions as F
 
 from skirmish.operators import candidates as cands
