@@ -5,7 +5,8 @@ distinct term in a multi-valued field, and the empty terms that padded team
 slots leave behind are ignored. Every panel is one or two scans with
 map-side partial aggregation, so a term found in a third of all battles is
 combined in each task before the shuffle. Top lists are bounded by their
-size, which keeps the second pass's lookup list small.
+size, so they are collected and the second pass tests documents against a
+literal list.
 """
 
 from __future__ import annotations
@@ -57,20 +58,22 @@ def terms(docs: DataFrame, field: str, size: int, order: str = "count", other: b
     ``key_asc`` or ``key_desc``. With ``other``, a last row ``Other`` counts
     the documents that have some term but none of the shown ones.
     Returns ``rank, term, battles``.
+
+    The shown list is at most ``size`` rows, so it is taken to the driver and
+    the ``Other`` pass tests each document against it as a literal array:
+    two scans in all, and no shuffle keyed by document.
     """
     spark = docs.sparkSession
     sets = term_sets(docs, field)
-    ordering = _ordering(order)
-    top = term_counts(sets).orderBy(*ordering).limit(size)
-    shown = top.select(F.row_number().over(Window.orderBy(*ordering)).alias("rank"), "term", "battles")
+    top = term_counts(sets).orderBy(*_ordering(order)).limit(size).collect()
+    shown = spark.createDataFrame([(i + 1, r.term, r.battles) for i, r in enumerate(top)],
+                                  "rank int, term string, battles bigint")
     if not other:
         return shown
-    other_row = spark.sql(
-        "SELECT CAST({k} + 1 AS INT) AS rank, 'Other' AS term, "
-        "count_if(size(terms) > 0 AND NOT arrays_overlap(terms, "
-        "(SELECT coalesce(collect_list(term), CAST(array() AS array<string>)) FROM {top}))) AS battles "
-        "FROM {sets}", k=size, top=top, sets=sets)
-    return shown.unionByName(other_row)
+    listed = F.array(*[F.lit(r.term) for r in top]).cast("array<string>")
+    other_row = sets.agg(F.count_if((F.size("terms") > 0) & ~F.arrays_overlap("terms", listed)).alias("battles"))
+    return shown.unionByName(other_row.select(F.lit(size + 1).cast("int").alias("rank"),
+                                              F.lit("Other").alias("term"), "battles"))
 
 
 def with_share(panel: DataFrame) -> DataFrame:
