@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from skirmish.operators import assemble, sets
 from skirmish.plans import eventlog as eventlog_plans
-from skirmish.session import materialize
+from skirmish.session import materialize, shared_table
 from skirmish.sources import dex
 from skirmish.sources.protocol import events
 from skirmish.sources.samples import set_samples
@@ -30,11 +30,12 @@ def records_from_frames(spark: SparkSession, data_dir: str, frames: DataFrame |
 
 def battle_records_from_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batch rebuild of battle records from stored frames, for backfills and to check the live assembler."""
-    return records_from_frames(spark, data_dir)
+    inputs = [f"{data_dir.rstrip('/')}/{t}.parquet" for t in ("frames", "dex_files", "set_samples", "usage_reports")]
+    return shared_table(spark, "frame_records", inputs, lambda: records_from_frames(spark, data_dir))
 
 
 def assemble_battle_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """One opponent-team record per finished battle, parsed back into header fields and members."""
     from skirmish.sources.records import parse_records
-    recs = records_from_frames(spark, data_dir).withColumnRenamed("battle_id", "feed_offset")
+    recs = battle_records_from_frames(spark, data_dir).withColumnRenamed("battle_id", "feed_offset")
     return parse_records(recs).withColumnRenamed("feed_offset", "battle_id").drop("valid")

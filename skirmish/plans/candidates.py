@@ -5,15 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from skirmish.operators import assemble, candidates as cands, impute as imp, sets
+from skirmish.operators import assemble, candidates as cands, impute as imp
 from skirmish.operators import battlestate as bs
 from skirmish.operators import eventlog as el
 from skirmish.plans import eventlog as eventlog_plans
 from skirmish.plans.impute import _members, _random, _usage
+from skirmish.plans.records import valid_feed
 from skirmish.session import materialize
 from skirmish.sources import dex
-from skirmish.sources.records import valid_records
-from skirmish.sources.samples import set_samples
 from skirmish.sources.tables import read_table
 from skirmish.sources.usage import report_rows
 
@@ -41,7 +40,7 @@ def enumerate_candidate_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     random, movesets = _random(spark, data_dir)
     moves = dex.moves(read_table(spark, data_dir, "dex_files"))
     members = _members(spark, data_dir)
-    formats = valid_records(read_table(spark, data_dir, "record_feed")).select("feed_offset", "format")
+    formats = valid_feed(spark, data_dir).select("feed_offset", "format")
     members = members.join(formats, "feed_offset")
     rnd = F.coalesce(F.col("format").contains("random"), F.lit(False))
     compatible = imp.compatible_moves(members.where(rnd), movesets, random).select(
@@ -106,8 +105,7 @@ def opponent_candidate_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     listed = chosen.join(rows.select("report_id", "species").distinct(), "report_id").select("battle_id", "species")
     members = materialize(cands.guess_mega_forms(members, species, listed))
     members = members.withColumn("name", F.coalesce("mega", "name"))
-    canon = sets.canonicalize(set_samples(read_table(spark, data_dir, "set_samples")), species)
-    random, movesets = sets.random_set_priors(canon), sets.moveset_priors(canon)
+    random, movesets = _random(spark, data_dir)
     rnd = F.col("format").contains("random")
     # The usage entry of each standard member within its battle's report.
     order = rows.groupBy("report_id", "species").agg(F.min("block_no").alias("key_ord"))

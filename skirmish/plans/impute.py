@@ -2,33 +2,52 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skirmish.operators import impute as imp
 from skirmish.operators import sets
 from skirmish.plans.priors import DEFAULT_MONTH, DEFAULT_TIER
 from skirmish.sources import dex
-from skirmish.sources.records import valid_records
+from skirmish.plans.records import valid_feed
 from skirmish.sources.samples import set_samples
 from skirmish.sources.tables import read_table
-from skirmish.sources.usage import report_entries, report_species
+from skirmish.session import shared_table
+from skirmish.sources.usage import report_rows
+
+
+def _path(data_dir: str, table: str) -> str:
+    return f"{data_dir.rstrip('/')}/{table}.parquet"
 
 
 def _usage(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    reports = read_table(spark, data_dir, "usage_reports").where(
-        (F.col("tier") == DEFAULT_TIER) & (F.col("month") == DEFAULT_MONTH))
-    return report_entries(reports), report_species(reports)
+    """Entries and species order of the default usage report, written once per session."""
+    def build() -> DataFrame:
+        reports = read_table(spark, data_dir, "usage_reports").where(
+            (F.col("tier") == DEFAULT_TIER) & (F.col("month") == DEFAULT_MONTH))
+        return report_rows(reports)
+    rows = shared_table(spark, "default_report", [_path(data_dir, "usage_reports")], build)
+    species = (rows.groupBy("report_id", "species").agg(F.min("block_no").alias("b"))
+               .select("report_id", "species", F.row_number().over(
+                   Window.partitionBy("report_id").orderBy("b")).cast("int").alias("species_ord")))
+    return rows.drop("block_no"), species
 
 
 def _random(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    species = dex.species(read_table(spark, data_dir, "dex_files"))
-    canon = sets.canonicalize(set_samples(read_table(spark, data_dir, "set_samples")), species)
-    return sets.random_set_priors(canon), sets.moveset_priors(canon)
+    """Random-set and move-combination priors, written once per session."""
+    inputs = [_path(data_dir, "set_samples"), _path(data_dir, "dex_files")]
+
+    def canon() -> DataFrame:
+        species = dex.species(read_table(spark, data_dir, "dex_files"))
+        return sets.canonicalize(set_samples(read_table(spark, data_dir, "set_samples")), species)
+    c = shared_table(spark, "canonical_samples", inputs, canon)
+    return (shared_table(spark, "random_set_priors", inputs, lambda: sets.random_set_priors(c)),
+            shared_table(spark, "moveset_priors", inputs, lambda: sets.moveset_priors(c)))
 
 
 def _members(spark: SparkSession, data_dir: str, with_entry: bool = True) -> DataFrame:
-    members = imp.record_members(valid_records(read_table(spark, data_dir, "record_feed")))
+    members = shared_table(spark, "record_members", [_path(data_dir, "record_feed")],
+                           lambda: imp.record_members(valid_feed(spark, data_dir)))
     if with_entry:
         _, species = _usage(spark, data_dir)
         members = imp.with_entry(members, species)

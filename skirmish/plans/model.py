@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from skirmish.operators import model as mdl
 from skirmish.operators.records import training_rows
 from skirmish.session import checkpoint_root
-from skirmish.sources.records import valid_records
 from skirmish.sources.tables import read_table
 
 _FITTED: dict[tuple[str, str], dict] = {}
@@ -131,7 +130,8 @@ def score(model: PipelineModel, sentences: DataFrame, keep: tuple[str, ...]) ->
 def score_battles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batch-score every valid record on the topic with the tuned model."""
     model = fitted(spark, data_dir)["model"]
-    records = training_rows(valid_records(read_table(spark, data_dir, "record_feed")))
+    from skirmish.plans.records import valid_feed
+    records = training_rows(valid_feed(spark, data_dir))
     return score(model, records.select("feed_offset", "pokemon"), ("feed_offset",))
 
 
