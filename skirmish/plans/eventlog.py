@@ -319,3 +319,40 @@ SELECT battle_id, frame_no, CAST(json_extract(j, '$.rqid') AS BIGINT) AS rqid, C
                      ELSE TRY_CAST(json_extract(j, '$.forceSwitch') AS BOOLEAN) END, false) AS force_switch
 FROM c
 """
+
+ATTRIBUTE_DAMAGE_SQL = f"""
+WITH e AS ({INGEST_PROTOCOL_LOG_SQL}),
+s AS (SELECT *, sum(CASE WHEN tag IN ('move', 'switch', 'upkeep', '') THEN 1 ELSE 0 END)
+                  OVER (PARTITION BY battle_id, frame_no ORDER BY line_no ROWS UNBOUNDED PRECEDING) AS seg,
+             CASE WHEN tag = 'move' THEN args[3] ELSE args[1] END AS who
+      FROM e),
+m AS (SELECT *, CASE WHEN regexp_matches(who, '^p[12]') THEN left(who, 2) END AS m_side,
+             CASE WHEN position(': ' IN who) > 0 THEN substr(who, position(': ' IN who) + 2) END AS m_nick
+      FROM s),
+h AS (SELECT battle_id, seq, tag, m_side, m_nick,
+             CASE WHEN tag IN ('switch', 'drag') THEN args[3] ELSE args[2] END AS cond
+      FROM m WHERE tag IN ('switch', 'drag', '-damage', '-heal')),
+f AS (SELECT *, CASE WHEN contains(cond, 'fnt') THEN 0.0
+                     WHEN TRY_CAST(regexp_extract(cond, '^\\d+/(\\d+)', 1) AS INTEGER) > 0
+                     THEN TRY_CAST(regexp_extract(cond, '^(\\d+)/\\d+', 1) AS DOUBLE)
+                          / TRY_CAST(regexp_extract(cond, '^\\d+/(\\d+)', 1) AS DOUBLE)
+                     WHEN TRY_CAST(regexp_extract(cond, '^(\\d+)/\\d+', 1) AS INTEGER) = 0 THEN 0.0 END AS frac
+      FROM h),
+d AS (SELECT battle_id, seq, frac,
+             coalesce(lag(frac) OVER (PARTITION BY battle_id, m_side, m_nick ORDER BY seq), 1.0) AS prev, tag
+      FROM f),
+mv AS (SELECT battle_id, frame_no, seg, seq, m_side, m_nick, args[1] AS attacker, args[3] AS defender,
+              args[2] AS move
+       FROM m WHERE tag = 'move' AND m_nick IS NOT NULL),
+ev AS (SELECT battle_id, frame_no, seg, m_side, m_nick, seq AS e_seq, tag AS e_tag FROM m
+       WHERE tag IN ('-damage', '-crit')),
+l AS (SELECT mv.battle_id, mv.seq, attacker, defender, move,
+             min(e_seq) FILTER (WHERE e_tag = '-damage') AS hit_seq,
+             list(e_seq) FILTER (WHERE e_tag = '-crit') AS crits
+      FROM mv JOIN ev ON mv.battle_id = ev.battle_id AND mv.frame_no = ev.frame_no AND mv.seg = ev.seg
+                     AND mv.m_side = ev.m_side AND mv.m_nick = ev.m_nick
+      GROUP BY mv.battle_id, mv.seq, attacker, defender, move)
+SELECT l.battle_id, l.seq, attacker, defender, move, round(d.prev - d.frac, 4) AS percent_damage,
+       coalesce(list_bool_or(list_transform(crits, lambda c: c < hit_seq)), false) AS crit
+FROM l JOIN d ON d.battle_id = l.battle_id AND d.seq = l.hit_seq AND d.tag = '-damage'
+"""

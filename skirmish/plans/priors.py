@@ -270,3 +270,29 @@ LIKELY_ABILITIES_SQL = f"""
 WITH {_DEFAULT_P}, {_CUT.format(kind='abilities', excluded="'moldbreaker', 'pressure', 'trace', 'download'")}
 SELECT sp.species, coalesce(vals, [NULL::VARCHAR]) AS abilities FROM sp LEFT JOIN kept USING (species)
 """
+
+# Greedy near-duplicate removal: keep a spread unless a kept one has its nature and all EVs within 24.
+_DEDUPE = """list_reduce({lst}, lambda kept, s: CASE WHEN list_bool_or(list_transform(kept, lambda k:
+    split_part(k, ':', 1) = split_part(s, ':', 1) AND
+    list_bool_and(list_transform(range(1, 7), lambda i:
+        abs(CAST(string_split(split_part(k, ':', 2), ',')[i] AS INTEGER)
+            - CAST(string_split(split_part(s, ':', 2), ',')[i] AS INTEGER)) < 24))))
+  THEN kept ELSE list_append(kept, s) END, []::VARCHAR[])"""
+
+DISTINCT_SPREADS_SQL = f"""
+WITH e AS ({REPORT_ENTRIES_SQL}),
+s AS (SELECT report_id, species, ord, value FROM e WHERE kind = 'spreads'),
+l AS (SELECT report_id, species, {_DEDUPE.format(lst="list(value ORDER BY ord)")} AS kept FROM s GROUP BY ALL)
+SELECT s.report_id, s.species, s.ord, s.value FROM s JOIN l USING (report_id, species)
+WHERE list_contains(l.kept, s.value)
+"""
+
+LIKELY_SPREADS_SQL = f"""
+WITH {_DEFAULT_P},
+w AS (SELECT species, value, pct, row_number() OVER (PARTITION BY species ORDER BY pct DESC, ord) AS rn,
+             sum(pct) OVER (PARTITION BY species ORDER BY pct DESC, ord ROWS UNBOUNDED PRECEDING) AS total
+      FROM p WHERE kind = 'spreads'),
+x AS (SELECT *, coalesce(bool_or(pct < 20 OR total >= 80) OVER (PARTITION BY species ORDER BY rn
+                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), false) AS stopped FROM w)
+SELECT species, {_DEDUPE.format(lst="list(value ORDER BY rn)")} AS spreads FROM x WHERE NOT stopped GROUP BY species
+"""

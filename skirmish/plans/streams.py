@@ -16,12 +16,21 @@ from skirmish.streaming import jobs
 from skirmish.streaming.io import run_available, stream_table
 
 
+def _read_sink(spark: SparkSession, path: str, schema) -> DataFrame:
+    """What a sink folder holds, read with its known schema (empty when nothing was written)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    if not p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
 def relay_battle_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forward every bot log envelope's message to a record topic folder."""
     run = new_run_folder(spark, "relay")
     q = jobs.relay_envelopes(stream_table(spark, data_dir, "log_envelopes"), f"{run}/topic", f"{run}/checkpoint")
     run_available(q)
-    return spark.read.parquet(f"{run}/topic")
+    return _read_sink(spark, f"{run}/topic", "envelope_id bigint, value string")
 
 
 def score_battle_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +42,8 @@ def score_battle_stream(spark: SparkSession, data_dir: str) -> DataFrame:
                                       f"{run}/rejects", f"{run}/checkpoint")
     run_available(docs)
     run_available(rejects)
-    return spark.read.parquet(f"{run}/store").select(*jobs.SCORED_COLUMNS)
+    schema = jobs.scored_documents(read_table(spark, data_dir, "record_feed").limit(0), model).schema
+    return _read_sink(spark, f"{run}/store", schema).select(*jobs.SCORED_COLUMNS)
 
 
 def collect_training_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +55,8 @@ def collect_training_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     jobs.write_training_rows(history, f"{table}/parquet/batch=history", f"{table}/csv/batch=history")
     q = jobs.collect_training(stream_table(spark, data_dir, "record_feed"), table, f"{run}/checkpoint")
     run_available(q)
-    return spark.read.parquet(f"{table}/parquet").select("line_no", "feed_offset", "pokemon", "win")
+    schema = "line_no bigint, feed_offset bigint, pokemon string, win float, batch string"
+    return _read_sink(spark, f"{table}/parquet", schema).select("line_no", "feed_offset", "pokemon", "win")
 
 
 def assemble_record_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +69,8 @@ def assemble_record_stream(spark: SparkSession, data_dir: str) -> DataFrame:
                         lambda batch: records_from_frames(spark, data_dir, frames=batch),
                         f"{run}/records", f"{run}/checkpoint")
     run_available(q)
-    return spark.read.parquet(f"{run}/records").select("battle_id", "value")
+    return _read_sink(spark, f"{run}/records", "battle_id string, value string, batch string").select(
+        "battle_id", "value")
 
 
 # Expected results as DuckDB SQL.
