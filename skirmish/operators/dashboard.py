@@ -182,5 +182,9 @@ def in_week(docs: DataFrame, now: dt.datetime, key_col: str = "doc_id") -> DataF
     """
     start, end = week_bounds(now)
     ts = doc_time()
-    return (docs.select(F.col(key_col), ts.alias("ts"))
+    # ISO time strings sort like the times they denote, so this implied range on the raw
+    # string reaches the Parquet scan and skips row groups outside the week.
+    lo, hi = start.strftime("%Y-%m-%d"), end.strftime("%Y-%m-%d")
+    candidates = docs.where((F.col("timestamp") >= F.lit(lo)) & (F.col("timestamp") < F.lit(hi)))
+    return (candidates.select(F.col(key_col), ts.alias("ts"))
             .where((F.col("ts") >= F.lit(start)) & (F.col("ts") < F.lit(end))))
