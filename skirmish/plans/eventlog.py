@@ -356,3 +356,39 @@ SELECT l.battle_id, l.seq, attacker, defender, move, round(d.prev - d.frac, 4) A
        coalesce(list_bool_or(list_transform(crits, lambda c: c < hit_seq)), false) AS crit
 FROM l JOIN d ON d.battle_id = l.battle_id AND d.seq = l.hit_seq AND d.tag = '-damage'
 """
+
+_BOOST_TIMELINE_TEMPLATE = """
+WITH e AS ({ingest}),
+st AS (SELECT *, sum(CASE WHEN tag IN ('switch', 'drag') AND side = 'p1' THEN 1 ELSE 0 END)
+                   OVER (PARTITION BY battle_id ORDER BY seq ROWS UNBOUNDED PRECEDING) AS s1,
+                 sum(CASE WHEN tag IN ('switch', 'drag') AND side = 'p2' THEN 1 ELSE 0 END)
+                   OVER (PARTITION BY battle_id ORDER BY seq ROWS UNBOUNDED PRECEDING) AS s2
+       FROM e),
+d AS (SELECT battle_id, side, CASE WHEN side = 'p1' THEN s1 ELSE s2 END AS stint, args[2] AS stat, seq,
+             'delta' AS kind,
+             CASE WHEN tag = '-boost' THEN TRY_CAST(args[3] AS INTEGER) ELSE -TRY_CAST(args[3] AS INTEGER) END AS amount
+      FROM st WHERE tag IN ('-boost', '-unboost') AND side IS NOT NULL AND TRY_CAST(args[3] AS INTEGER) IS NOT NULL),
+touched AS (SELECT battle_id, side, stint, stat, min(seq) AS first_seq FROM d GROUP BY ALL),
+ca AS (SELECT battle_id, seq, 'p1' AS side, s1 AS stint, 'clear' AS kind FROM st WHERE tag = '-clearallboost'
+       UNION ALL SELECT battle_id, seq, 'p2', s2, 'clear' FROM st WHERE tag = '-clearallboost'
+       UNION ALL SELECT battle_id, seq, side, CASE WHEN side = 'p1' THEN s1 ELSE s2 END, 'clearneg' FROM st
+                 WHERE tag = '-clearnegativeboost' AND side IS NOT NULL),
+r AS (SELECT ca.battle_id, ca.side, ca.stint, t.stat, ca.seq, ca.kind, 0 AS amount
+      FROM ca JOIN touched t ON t.battle_id = ca.battle_id AND t.side = ca.side AND t.stint = ca.stint
+      WHERE t.first_seq < ca.seq),
+ops AS (SELECT * FROM d UNION ALL SELECT * FROM r),
+f AS (SELECT battle_id, side, stint, stat,
+             list_reduce(list({{'seq': seq, 'kind': kind, 'amount': amount}} ORDER BY seq),
+               lambda acc, o: CASE
+                 WHEN o.kind = 'delta' THEN {{'stage': least(greatest(acc.stage + o.amount, -6), 6),
+                   'out': list_append(acc.out, {{'seq': o.seq, 'stage': least(greatest(acc.stage + o.amount, -6), 6)}})}}
+                 WHEN o.kind = 'clear' OR (o.kind = 'clearneg' AND acc.stage < 0)
+                   THEN {{'stage': 0, 'out': list_append(acc.out, {{'seq': o.seq, 'stage': 0}})}}
+                 ELSE acc END,
+               {{'stage': 0, 'out': []::STRUCT(seq BIGINT, stage INTEGER)[]}}) AS folded
+      FROM ops GROUP BY ALL)
+SELECT battle_id, o.seq AS seq, side, stat, CAST(o.stage AS INTEGER) AS stage
+FROM (SELECT battle_id, side, stat, unnest(folded.out) AS o FROM f)
+"""
+
+BOOST_TIMELINE_SQL = _BOOST_TIMELINE_TEMPLATE.format(ingest=INGEST_PROTOCOL_LOG_SQL)
