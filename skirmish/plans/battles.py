@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skirmish.operators import assemble, sets
+from skirmish.operators import assemble
 from skirmish.plans import eventlog as eventlog_plans
+from skirmish.plans import impute as impute_plans
 from skirmish.session import materialize, shared_table
 from skirmish.sources import dex
 from skirmish.sources.protocol import events
-from skirmish.sources.samples import set_samples
 from skirmish.sources.tables import read_table
 
 
@@ -21,11 +21,11 @@ def records_from_frames(spark: SparkSession, data_dir: str, frames: DataFrame |
     frames = read_table(spark, data_dir, "frames") if frames is None else frames
     files = read_table(spark, data_dir, "dex_files")
     species = dex.species(files)
-    canon = sets.canonicalize(set_samples(read_table(spark, data_dir, "set_samples")), species)
+    random_priors, _ = impute_plans._random(spark, data_dir)
     started = frames.groupBy("battle_id").agg(F.min("received_at").alias("started"))
     ev = eventlog_plans._events(spark, data_dir) if default_frames else materialize(events(frames))
     return assemble.assemble_records(ev, started, dex.moves(files), species,
-                                     read_table(spark, data_dir, "usage_reports"), sets.random_set_priors(canon))
+                                     read_table(spark, data_dir, "usage_reports"), random_priors)
 
 
 def battle_records_from_frames(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -148,46 +148,51 @@ def _dims(spark: SparkSession, data_dir: str):
     return dex.species(files), dex.moves(files), dex.type_chart(files), dex.natures(files)
 
 
+def _evidence_inputs(data_dir: str) -> list[str]:
+    return [_path(data_dir, "frames"), _path(data_dir, "dex_files")]
+
+
 def item_exclusions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Items ruled out for each opponent member by its move choices."""
-    species, moves, _, _ = _dims(spark, data_dir)
-    return evd.item_exclusions(_events(spark, data_dir), moves, species)
+    def build() -> DataFrame:
+        species, moves, _, _ = _dims(spark, data_dir)
+        return evd.item_exclusions(_events(spark, data_dir), moves, species)
+    return shared_table(spark, "item_exclusions", _evidence_inputs(data_dir), build)
 
 
 def infer_speed_item(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choice scarves inferred from opponents outspeeding their best possible speed."""
-    species, moves, _, natures = _dims(spark, data_dir)
-    return evd.infer_speed_item(_events(spark, data_dir), species, moves, natures)
+    def build() -> DataFrame:
+        species, moves, _, natures = _dims(spark, data_dir)
+        return evd.infer_speed_item(_events(spark, data_dir), species, moves, natures)
+    return shared_table(spark, "speed_items", _evidence_inputs(data_dir), build)
 
 
 def infer_power_item(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choice band or specs inferred or ruled out from damage against computed bounds."""
-    species, moves, chart, _ = _dims(spark, data_dir)
-    ev = _events(spark, data_dir)
-    return evd.infer_power_item(ev, el.attribute_damage(ev),
-                                mu.damage_matchups(ev, species, moves, chart, states=_states(spark, data_dir)), moves,
-                                evd.item_exclusions(ev, moves, species))
+    def build() -> DataFrame:
+        _, moves, _, _ = _dims(spark, data_dir)
+        ev = _events(spark, data_dir)
+        return evd.infer_power_item(ev, el.attribute_damage(ev), damage_matchups(spark, data_dir), moves,
+                                    item_exclusions(spark, data_dir))
+    return shared_table(spark, "power_items", _evidence_inputs(data_dir), build)
 
 
 def infer_hazard_boots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Heavy-duty boots inferred or ruled out at switch-ins onto entry hazards."""
-    species, _, _, _ = _dims(spark, data_dir)
-    return evd.infer_hazard_boots(_events(spark, data_dir), species)
+    def build() -> DataFrame:
+        species, _, _, _ = _dims(spark, data_dir)
+        return evd.infer_hazard_boots(_events(spark, data_dir), species)
+    return shared_table(spark, "hazard_boots", _evidence_inputs(data_dir), build)
 
 
 def item_beliefs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Item beliefs of opponent members (shared by the belief, mega and candidate jobs)."""
     def build() -> DataFrame:
-        species, moves, chart, natures = _dims(spark, data_dir)
-        ev = _events(spark, data_dir)
-        excl = evd.item_exclusions(ev, moves, species)
-        speed = evd.infer_speed_item(ev, species, moves, natures)
-        power = evd.infer_power_item(ev, el.attribute_damage(ev),
-                                     mu.damage_matchups(ev, species, moves, chart, states=_states(spark, data_dir)),
-                                     moves, excl)
-        boots = evd.infer_hazard_boots(ev, species)
-        return evd.resolved_beliefs(ev, excl, [speed, power, boots])
-    return shared_table(spark, "item_beliefs", [_path(data_dir, "frames"), _path(data_dir, "dex_files")], build)
+        evidence = [infer_speed_item(spark, data_dir), infer_power_item(spark, data_dir),
+                    infer_hazard_boots(spark, data_dir)]
+        return evd.resolved_beliefs(_events(spark, data_dir), item_exclusions(spark, data_dir), evidence)
+    return shared_table(spark, "item_beliefs", _evidence_inputs(data_dir), build)
 
 
 def resolved_item_beliefs(spark: SparkSession, data_dir: str) -> DataFrame:

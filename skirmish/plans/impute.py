@@ -12,7 +12,7 @@ from skirmish.sources import dex
 from skirmish.plans.records import valid_feed
 from skirmish.sources.samples import set_samples
 from skirmish.sources.tables import read_table
-from skirmish.session import shared_table
+from skirmish.session import shared_table, spread
 from skirmish.sources.usage import report_rows
 
 
@@ -23,7 +23,7 @@ def _path(data_dir: str, table: str) -> str:
 def _usage(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """Entries and species order of the default usage report, written once per session."""
     def build() -> DataFrame:
-        reports = read_table(spark, data_dir, "usage_reports").where(
+        reports = spread(read_table(spark, data_dir, "usage_reports")).where(
             (F.col("tier") == DEFAULT_TIER) & (F.col("month") == DEFAULT_MONTH))
         return report_rows(reports)
     rows = shared_table(spark, "default_report", [_path(data_dir, "usage_reports")], build)
@@ -39,7 +39,7 @@ def _random(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 
     def canon() -> DataFrame:
         species = dex.species(read_table(spark, data_dir, "dex_files"))
-        return sets.canonicalize(set_samples(read_table(spark, data_dir, "set_samples")), species)
+        return sets.canonicalize(set_samples(spread(read_table(spark, data_dir, "set_samples"))), species)
     c = shared_table(spark, "canonical_samples", inputs, canon)
     return (shared_table(spark, "random_set_priors", inputs, lambda: sets.random_set_priors(c)),
             shared_table(spark, "moveset_priors", inputs, lambda: sets.moveset_priors(c)))

@@ -95,13 +95,15 @@ def shared_table(spark: SparkSession, name: str, inputs: list[str], build) -> Da
     """
     key = (spark.sparkContext.applicationId, name, tuple(_fingerprint(spark, p) for p in inputs))
     if key not in _TABLES:
-        _TABLES[key] = materialize(spread(build()))
+        _TABLES[key] = materialize(build())
     return _TABLES[key]
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the cluster's cores when it has fewer partitions than
-    cores (a small table stored as one file); large inputs are left as they are."""
+    """Round-robin a freshly read table over the cluster's cores when it has fewer
+    partitions than cores (a small table stored as one file); large inputs are left
+    as they are. Use it on scans only: on a plan with shuffles, counting partitions
+    would run the shuffles."""
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
