@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from skirmish.operators import priors as pri
 from skirmish.operators import sets
+from skirmish.session import published_path
 from skirmish.sources import dex
 from skirmish.sources.samples import set_samples
 from skirmish.sources.tables import read_table
@@ -115,8 +116,13 @@ def canonicalize_set_samples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_random_set_priors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-species shares of moves, items, abilities and the constant spread from sampled sets."""
-    return sets.random_set_priors(_canon(spark, data_dir))
+    """Per-species shares of moves, items, abilities and the constant spread from sampled sets,
+    published as a Parquet table (replacing the previous one) for the imputation jobs."""
+    from skirmish.plans.impute import _random
+    random, _ = _random(spark, data_dir)
+    path = published_path(spark, "random_set_priors")
+    random.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def build_moveset_priors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -108,3 +108,8 @@ def spread(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
+
+
+def published_path(spark: SparkSession, name: str) -> str:
+    """Stable location of a published table under the checkpoint folder."""
+    return f"{checkpoint_root(spark).rstrip('/')}/published/{name}"

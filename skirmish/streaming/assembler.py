@@ -89,7 +89,12 @@ def assemble_stream(frames: DataFrame, assemble: Callable[[DataFrame], DataFrame
     """Emit one record per finished battle of the frame stream into ``sink_path``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        assemble(batch).write.mode("overwrite").parquet(f"{sink_path}/batch={batch_id}")
+        # The assembler reads the batch several times; keep it so the stateful step runs once.
+        kept = batch.persist()
+        try:
+            assemble(kept).write.mode("overwrite").parquet(f"{sink_path}/batch={batch_id}")
+        finally:
+            kept.unpersist()
 
     writer = (completed_battles(frames, timeout_ms).writeStream.option("checkpointLocation", checkpoint)
               .foreachBatch(write))
