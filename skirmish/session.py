@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -55,14 +56,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def new_run_folder(spark: SparkSession, name: str) -> str:
-    """A fresh sub-folder of the checkpoint root for one run of one job."""
-    root = checkpoint_root(spark)
-    if "://" in root and not root.startswith("file:"):
-        import uuid
-        return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex}"
-    local = root[len("file:"):] if root.startswith("file:") else root
-    os.makedirs(local, exist_ok=True)
-    return tempfile.mkdtemp(prefix=f"{name}-", dir=local)
+    """Path of a fresh sub-folder of the checkpoint root for one run of one job; Spark creates it."""
+    return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
 def materialize(df: DataFrame) -> DataFrame:
