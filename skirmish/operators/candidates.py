@@ -141,8 +141,8 @@ def candidate_sets(evidence: DataFrame, priors: DataFrame, moves: DataFrame, joi
 
 
 def guess_mega_forms(members: DataFrame, species: DataFrame, usage_species: DataFrame) -> DataFrame:
-    """Promote members to their mega form when their item is unknown and their
-    side has shown no mega: ``<name>mega`` if the species table has it, else
+    """Promote members to their mega form when their item is unknown (a null
+    item is known to be none) and their side has shown no mega: ``<name>mega`` if the species table has it, else
     ``<name>megax``. Only where mega evolution exists (generations 6-7 or
     national-dex modes); standard battles also need the form in the priors.
 
@@ -162,7 +162,7 @@ def guess_mega_forms(members: DataFrame, species: DataFrame, usage_species: Data
                          ["battle_id", "form"], "left")
     ok = (F.col("format").contains("random") | F.coalesce("listed", F.lit(False)))
     chosen = in_sets.where(ok).groupBy("battle_id", "side", "nickname").agg(F.min_by("form", "pref").alias("mega_form"))
-    item_unknown = F.col("item").isNull() | (F.col("item") == UNKNOWN_ITEM)
+    item_unknown = F.coalesce(F.col("item") == UNKNOWN_ITEM, F.lit(False))
     out = members.join(chosen, ["battle_id", "side", "nickname"], "left")
     return out.select(*members.columns, F.when(item_unknown & ~F.coalesce("side_mega", F.lit(False)) & allowed,
                                                F.col("mega_form")).alias("mega"))

@@ -77,8 +77,8 @@ def terms(docs: DataFrame, field: str, size: int, order: str = "count", other: b
 
 
 def with_share(panel: DataFrame) -> DataFrame:
-    """Add ``share``: 100 x battles / total battles of the (small) panel."""
-    return panel.withColumn("share", F.col("battles") * 100.0 / F.sum("battles").over(Window.partitionBy()))
+    """Add ``share``: 100 x battles / total battles of the (small) panel; null when there are none."""
+    return panel.withColumn("share", F.try_divide(F.col("battles") * 100.0, F.sum("battles").over(Window.partitionBy())))
 
 
 def cooccurrence_leaders(docs: DataFrame, field: str) -> DataFrame:

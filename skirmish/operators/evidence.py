@@ -186,7 +186,7 @@ def infer_hazard_boots(ev: DataFrame, species: DataFrame) -> DataFrame:
     steel immunities. Skipped when the species may have magic guard.
     """
     opp = _opponent(ev)
-    sw = ev.where(F.col("tag").isin(*el.SWITCH_TAGS) & (F.col("side") == opp)).select(
+    sw = ev.where((F.col("tag") == "switch") & (F.col("side") == opp)).select(
         "battle_id", "frame_no", "seq", "side", member_nick(_arg(0)).alias("nickname"))
     cond = bs.condition_timeline(ev).where(F.col("scope").isin("p1", "p2") & F.col("condition").isin(
         "stealthrock", "spikes", "toxicspikes", "stickyweb")).select(

@@ -92,13 +92,12 @@ def dedupe_spread_array(spreads: Column) -> Column:
 
 
 def distinct_spreads(spread_rows: DataFrame, keys: tuple[str, ...] = ("report_id", "species")) -> DataFrame:
-    """Spread rows left after near-duplicate removal within each list, with their ``ord``."""
+    """Spread rows left after near-duplicate removal within each list, with their ``ord``; of equal rows the first."""
     lists = (spread_rows.groupBy(*keys)
              .agg(F.sort_array(F.collect_list(F.struct("ord", "value"))).alias("l")))
     kept = lists.select(*keys, "l", dedupe_spread_array(F.col("l.value")).alias("kept"))
-    return (kept.select(*keys, F.explode("l").alias("e"), "kept")
-            .where(F.array_contains("kept", F.col("e.value")))
-            .select(*keys, F.col("e.ord").alias("ord"), F.col("e.value").alias("value")))
+    first = F.transform("kept", lambda value: F.get(F.filter("l", lambda e: e.getField("value") == value), F.lit(0)))
+    return kept.select(*keys, F.inline(F.array_distinct(first)))
 
 
 def _walk(rows: DataFrame, keys: tuple[str, ...]) -> tuple[Window, Window]:

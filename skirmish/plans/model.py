@@ -7,6 +7,7 @@ scorers.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark import StorageLevel
@@ -23,9 +24,10 @@ from skirmish.sources.tables import read_table
 _FITTED: dict[tuple[str, str], dict] = {}
 
 
-def model_path(spark: SparkSession) -> str:
-    """Where the tuned outcome model is published for the scorers."""
-    return os.path.join(checkpoint_root(spark), "outcome-model")
+def model_path(spark: SparkSession, data_dir: str) -> str:
+    """Where the tuned outcome model of one folder of input tables is published for the scorers."""
+    folder = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16]
+    return f"{checkpoint_root(spark).rstrip('/')}/outcome-model-{folder}"
 
 
 def _embed_partitions(spark: SparkSession) -> int:
@@ -54,10 +56,10 @@ def fitted(spark: SparkSession, data_dir: str) -> dict:
     default = mdl.evaluate(model, test, 0.5)
     tuned = mdl.evaluate(model, test, threshold)
     mdl.set_threshold(model, threshold)
-    model.write().overwrite().save(model_path(spark))
+    model.write().overwrite().save(model_path(spark, data_dir))
     history = [(i, float(v)) for i, v in enumerate(summary.objectiveHistory)]
     spark.createDataFrame(history, "iteration int, loss double").write.mode("overwrite").parquet(
-        model_path(spark) + "-objective")
+        model_path(spark, data_dir) + "-objective")
     result = {"model": model, "summary": summary, "threshold": threshold, "f1": best_f1, "auc": auc,
               "default": default, "tuned": tuned, "history": history, "rows": rows}
     _FITTED[key] = result
@@ -115,7 +117,7 @@ def tune_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
 def objective_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training loss after each optimizer iteration."""
     fitted(spark, data_dir)
-    return spark.read.parquet(model_path(spark) + "-objective")
+    return spark.read.parquet(model_path(spark, data_dir) + "-objective")
 
 
 def load_model(path: str) -> PipelineModel:

@@ -36,7 +36,7 @@ def relay_battle_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_battle_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the record topic with the saved model into a date-partitioned document store."""
     fitted(spark, data_dir)
-    model = load_model(model_path(spark))
+    model = load_model(model_path(spark, data_dir))
     run = new_run_folder(spark, "score")
     docs, rejects = jobs.score_stream(stream_table(spark, data_dir, "record_feed"), model, f"{run}/store",
                                       f"{run}/rejects", f"{run}/checkpoint")

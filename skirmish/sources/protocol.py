@@ -47,7 +47,7 @@ def member_side(ref: Column) -> Column:
 def member_nick(ref: Column) -> Column:
     """The nickname after ``: `` in a member reference; null when there is none."""
     pos = F.locate(": ", ref)
-    return F.when(pos > 0, F.substring(ref, pos + 2, 100000))
+    return F.when(pos > 0, F.substr(ref, pos + 2))
 
 
 def parse_condition(cond: Column) -> tuple[Column, Column, Column]:

@@ -48,12 +48,22 @@ def test_prefix_match_takes_first_not_longest(spark):
 
 
 def test_likely_moves_walk(spark):
-    members = spark.createDataFrame([(1, 1, "s", ["known"])], "feed_offset long, slot int, entry string, known array<string>")
-    usage = spark.createDataFrame([("s", "moves", v, p, i) for i, (v, p) in enumerate(
-        [("a", 95.0), ("b", 94.0), ("c", 93.0), ("d", 92.0), ("known", 99.0)])],
+    """Two free slots: a chance move takes none, the second expected one ends the walk."""
+    members = spark.createDataFrame([(4, 2, "newt", ["splash", "hum"]), (5, 1, "newt", ["hum", "dig", "spin", "splash"]), (6, 3, "absent", [])],
+                                    "feed_offset long, slot int, entry string, known array<string>")
+    usage = spark.createDataFrame([("newt", "moves", v, p, i) for i, (v, p) in enumerate(
+        [("dig", 71.5), ("nap", 35.0), ("hum", 88.0), ("spin", 60.0), ("bite", 20.0)])],
         "species string, kind string, value string, pct double, ord int")
-    (row,) = imp.likely_moves(members, usage).collect()
-    assert row.expected == ["a", "b", "c"] and row.chance == []
+    rows = {r.feed_offset: (r.expected, r.chance) for r in imp.likely_moves(members, usage).collect()}
+    assert rows == {4: (["dig"], ["spin", "nap"]), 5: ([], []), 6: ([], [])}
+
+
+def test_mega_guess_needs_an_unknown_item(spark):
+    members = spark.createDataFrame([("b", "p2", "one", "toad", "gen7randombattle", "unknown_item", False), ("b", "p2", "two", "toad", "gen7randombattle", None, False)],
+                                    "battle_id string, side string, nickname string, name string, format string, item string, side_mega boolean")
+    listed = spark.createDataFrame([], "battle_id string, species string")
+    forms = spark.createDataFrame([("toadmega",)], "id string")
+    assert {r.nickname: r.mega for r in cands.guess_mega_forms(members, forms, listed).collect()} == {"one": "toadmega", "two": None}
 
 
 def test_subsets(spark):

@@ -57,14 +57,19 @@ def _shares(spark, values):
 
 
 def test_item_and_ability_cuts(spark):
-    got = pri.cut_top_shares(_shares(spark, [("a", 50), ("b", 30), ("c", 20)]), ("species",), pri.REVEALED_ITEMS)
-    assert got.first()["values"] == ["a", "b"]
-    got = pri.cut_top_shares(_shares(spark, [("a", 80), ("b", 20)]), ("species",), pri.REVEALED_ABILITIES)
-    assert got.first()["values"] == ["a"]
-    # An excluded item is skipped but still counts towards the total.
-    got = pri.cut_top_shares(_shares(spark, [("leftovers", 75), ("b", 15), ("c", 10)]), ("species",),
-                             pri.REVEALED_ITEMS)
-    assert got.first()["values"] == ["b"]
+    cut = lambda values, hidden: pri.cut_top_shares(_shares(spark, values), ("species",), hidden).first()
+    # The walk goes by share and stops at the first one below 10, although the total is not reached.
+    assert cut([("pebble", 12.5), ("feather", 44.0), ("spoon", 9.9), ("rope", 10.0)], pri.REVEALED_ITEMS)["values"] == ["feather", "pebble", "rope"]
+    # Rows count as long as those before them total less than 80; equal shares go by their order.
+    assert cut([("dense", 39.9), ("airy", 39.9), ("brisk", 20.1)], pri.REVEALED_ABILITIES)["values"] == ["dense", "airy", "brisk"]
+    # An item that shows itself is left out, yet its share fills the total.
+    assert cut([("focussash", 61.0), ("whistle", 21.0), ("drum", 18.0)], pri.REVEALED_ITEMS)["values"] == ["whistle"]
+
+
+def test_equal_spreads_are_kept_once(spark):
+    rows = _shares(spark, [("calm:4,0,0,0,252,0", 30), ("calm:4,0,0,0,252,0", 20), ("bold:4,0,0,0,252,0", 10)])
+    got = pri.distinct_spreads(rows, ("species",)).collect()
+    assert sorted((r.ord, r.value) for r in got) == [(1, "calm:4,0,0,0,252,0"), (3, "bold:4,0,0,0,252,0")]
 
 
 def test_spread_cut_and_near_duplicates(spark):
@@ -77,5 +82,5 @@ def test_spread_cut_and_near_duplicates(spark):
 
 
 def test_month_rule():
-    assert pri.month_before(dt.date(2019, 1, 5), 2) == "2018-11"
-    assert pri.month_before(dt.date(2026, 4, 10), 1) == "2026-03"
+    assert pri.month_before(dt.date(2024, 3, 31), 1) == "2024-02"
+    assert pri.month_before(dt.date(2027, 12, 1), 12) == "2026-12"
