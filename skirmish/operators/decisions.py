@@ -8,29 +8,37 @@ matrix is reduced in one place after map-side combining.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 CELL = ["game_id", "scenario", "action", "reply"]
 
 
+def _ordered_sum(value: Column, *order: str) -> Column:
+    """Sum of the known values of a small group in a fixed order, so that equal groups give bit-equal sums."""
+    rows = F.array_sort(F.collect_list(F.when(value.isNotNull(), F.struct(*order, value.alias("value")))))
+    return F.when(F.size(rows) > 0, F.aggregate(rows, F.lit(0.0), lambda total, row: total + row["value"]))
+
+
 def expected_payoffs(outcomes: DataFrame) -> DataFrame:
     """Expected score per cell ``(game_id, scenario, action, reply)``.
 
     Outcomes that share a ``state_key`` are first merged into one outcome
     whose probability is the sum of theirs, so equal cells give bit-equal
     expectations (the informative-reply test compares them exactly). Both
-    steps are partial aggregates. A NaN score anywhere in the cell makes the
+    steps add in a fixed order, by ``outcome_id`` if the table has it and then by
+    ``state_key``; a cell has few outcomes. A NaN score anywhere in the cell makes the
     cell NaN.
     """
+    listed = [name for name in ("outcome_id",) if name in outcomes.columns]
     merged = (outcomes.groupBy(*CELL, "state_key")
               .agg(F.min("action_ord").alias("action_ord"), F.min("reply_ord").alias("reply_ord"),
-                   F.sum("probability").alias("p"), F.min("score").alias("s"),
+                   _ordered_sum(F.col("probability"), *listed).alias("p"), F.min("score").alias("s"),
                    F.bool_or(F.isnan("score")).alias("nan")))
     return (merged.groupBy(*CELL)
             .agg(F.min("action_ord").alias("action_ord"), F.min("reply_ord").alias("reply_ord"),
                  F.when(F.bool_or("nan"), F.lit(float("nan")))
-                 .otherwise(F.sum(F.col("p") * F.col("s"))).alias("score"))
+                 .otherwise(_ordered_sum(F.col("p") * F.col("s"), "state_key")).alias("score"))
             .select(*CELL, "action_ord", "reply_ord", "score"))
 
 

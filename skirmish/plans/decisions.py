@@ -36,10 +36,10 @@ def blend_strategies(spark: SparkSession, data_dir: str) -> DataFrame:
 EXPECTED_PAYOFFS_SQL = """
 WITH o AS (SELECT game_id, scenario, action, reply, state_key,
                   min(action_ord) AS action_ord, min(reply_ord) AS reply_ord,
-                  sum(probability) AS p, min(score) AS s, bool_or(isnan(score)) AS has_nan
+                  sum(probability ORDER BY outcome_id) AS p, min(score) AS s, bool_or(isnan(score)) AS has_nan
            FROM turn_outcomes GROUP BY ALL)
 SELECT game_id, scenario, action, reply, min(action_ord) AS action_ord, min(reply_ord) AS reply_ord,
-       CASE WHEN bool_or(has_nan) THEN 'NaN'::DOUBLE ELSE sum(p * s) END AS score
+       CASE WHEN bool_or(has_nan) THEN 'NaN'::DOUBLE ELSE sum(p * s ORDER BY state_key) END AS score
 FROM o GROUP BY game_id, scenario, action, reply
 """
 

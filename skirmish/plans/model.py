@@ -31,7 +31,7 @@ def model_path(spark: SparkSession, data_dir: str) -> str:
 
 
 def _embed_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("skirmish.word2vec.partitions", "1"))
+    return int(spark.conf.get("skirmish.word2vec.partitions", "8"))
 
 
 def split_rows(spark: SparkSession, data_dir: str) -> DataFrame:

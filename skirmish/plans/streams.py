@@ -30,7 +30,7 @@ def relay_battle_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
     run = new_run_folder(spark, "relay")
     q = jobs.relay_envelopes(stream_table(spark, data_dir, "log_envelopes"), f"{run}/topic", f"{run}/checkpoint")
     run_available(q)
-    return _read_sink(spark, f"{run}/topic", "envelope_id bigint, value string")
+    return _read_sink(spark, f"{run}/topic/messages", "envelope_id bigint, value string, batch string").drop("batch")
 
 
 def score_battle_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -78,19 +78,25 @@ def _fingerprint(spark: SparkSession, path: str) -> tuple:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    status = fs.getFileStatus(p)
-    return path, status.getModificationTime(), status.getLen()
+    files, found = fs.listFiles(p, True), []
+    while files.hasNext():
+        status = files.next()
+        found.append((status.getPath().toString(), status.getModificationTime(), status.getLen()))
+    return path, *sorted(found)
 
 
 def shared_table(spark: SparkSession, name: str, inputs: list[str], build) -> DataFrame:
-    """A materialized intermediate table shared by the jobs of one session.
+    """An intermediate table shared by the jobs of one session, stored as Parquet.
 
-    ``build()`` runs once per session and set of inputs; the key holds each
-    input's path, size and modification time, so changed inputs are rebuilt.
+    ``build()`` runs once per session and set of inputs; the key holds the path,
+    size and modification time of every input file, so changed inputs are
+    rebuilt. Readers load only the columns and rows they need.
     """
     key = (spark.sparkContext.applicationId, name, tuple(_fingerprint(spark, p) for p in inputs))
     if key not in _TABLES:
-        _TABLES[key] = materialize(build())
+        table, path = build(), new_run_folder(spark, name)
+        table.write.parquet(path)
+        _TABLES[key] = spark.read.schema(table.schema).parquet(path)
     return _TABLES[key]
 
 

@@ -58,6 +58,11 @@ def is_valid_record(variant_col: str) -> Column:
     return F.expr(_VALID_SQL.format(v=variant_col))
 
 
+def _if_text(record: Column, path: str, value: Column) -> Column:
+    """``value`` if the JSON value at ``path`` is a string; ``from_json`` also turns numbers and booleans into text."""
+    return F.when(F.schema_of_variant(F.variant_get(record, path, "variant")) == "STRING", value)
+
+
 def parse_records(feed: DataFrame, value_col: str = "value", keep: tuple[str, ...] = ("feed_offset",)) -> DataFrame:
     """Decode each message into header fields and the member list.
 
@@ -69,17 +74,20 @@ def parse_records(feed: DataFrame, value_col: str = "value", keep: tuple[str, ..
     """
     staged = feed.select(*keep, F.col(value_col).alias("value"),
                          F.try_parse_json(F.col(value_col)).alias("__record_variant"))
-    staged = staged.select(*keep, "value", is_valid_record("__record_variant").alias("valid"))
+    staged = staged.select(*keep, "value", "__record_variant", is_valid_record("__record_variant").alias("valid"))
     rec = F.when(F.col("valid"), F.from_json("value", RECORD_SCHEMA))
     head = F.get(rec.getField("battle"), 0)
+    parsed = F.col("__record_variant")
+    members = F.zip_with(rec.getField("pokemon"), F.try_variant_get(parsed, "$.pokemon", "array<variant>"), lambda m, v: (
+        m.withField("ability", _if_text(v, "$.ability", m.getField("ability"))).withField("item", _if_text(v, "$.item", m.getField("item")))))
     return staged.select(
         *keep,
         "valid",
         head.getField("bid").alias("bid"),
-        head.getField("player").alias("player"),
-        head.getField("type").alias("format"),
+        _if_text(parsed, "$.battle[0].player", head.getField("player")).alias("player"),
+        _if_text(parsed, "$.battle[0].type", head.getField("type")).alias("format"),
         head.getField("turns").alias("turns"),
-        rec.getField("pokemon").alias("members"),
+        members.alias("members"),
         "value",
     )
 

@@ -5,10 +5,11 @@ Frames are grouped by ``battle_id`` and buffered in per-battle state
 (``applyInPandasWithState``) until the frame with the result has arrived
 together with every earlier frame number, however late or out of order they
 came; redelivered frames are kept once. A battle is bounded by the game's
-turn limit, so its state stays small. Battles that never end are dropped
-after a processing-time timeout. Completed battles leave the state as frame
+turn limit, so its state stays small. Completed battles leave the state as frame
 rows, and each micro-batch of them is assembled into records by the batch
 job, written into a folder named after the batch id so a replay overwrites it.
+Battles without a new frame for as long as a topic keeps its messages can no
+longer be completed: their frames go to a reject folder.
 """
 
 from __future__ import annotations
@@ -24,8 +25,12 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 FRAME_FIELDS = ["frame_id", "frame_no", "observer", "observer_side", "format", "text", "received_at"]
 OUTPUT_SCHEMA = ("battle_id string, frame_id bigint, frame_no bigint, observer string, observer_side string, "
-                 "format string, text string, received_at timestamp")
+                 "format string, text string, received_at timestamp, complete boolean")
 STATE_SCHEMA = "frames string"
+#: State of a battle that has ended, kept so that redelivered frames do not open it again.
+ENDED = ""
+#: A week, for which topics keep their messages.
+TIMEOUT_MS = 7 * 24 * 3_600_000
 RESULT_LINE = re.compile(r"(?m)^\|(win|tie)(\||$)")
 
 
@@ -40,13 +45,25 @@ def _complete(frames: dict) -> tuple[bool, bool]:
     return True, any(k == "win" for n, k in ends if n == last_no)
 
 
+def _frame_rows(battle_id: str, frames: dict, complete: bool) -> pd.DataFrame:
+    out = pd.DataFrame([dict(f, battle_id=battle_id, complete=complete) for f in frames.values()])
+    out["received_at"] = pd.to_datetime(out["received_at"], utc=True, format="ISO8601")
+    return out[["battle_id", *FRAME_FIELDS, "complete"]]
+
+
 def buffer_battles(timeout_ms: int) -> Callable:
     def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         (battle_id,) = key
+        kept = state.get[0] if state.exists else "{}"
         if state.hasTimedOut:
             state.remove()
+            if kept != ENDED:
+                yield _frame_rows(battle_id, json.loads(kept), False)
+            return
+        if kept == ENDED:
+            state.setTimeoutDuration(timeout_ms)
             return
-        frames = json.loads(state.get[0]) if state.exists else {}
+        frames = json.loads(kept)
         for pdf in batches:
             for row in pdf.to_dict("records"):
                 no = str(int(row["frame_no"]))
@@ -56,15 +73,10 @@ def buffer_battles(timeout_ms: int) -> Callable:
                     row["frame_no"] = int(row["frame_no"])
                     frames[no] = {k: row[k] for k in FRAME_FIELDS}
         ended, finished = _complete(frames)
-        if ended:
-            state.remove()
-            if finished:
-                out = pd.DataFrame([dict(f, battle_id=battle_id) for f in frames.values()])
-                out["received_at"] = pd.to_datetime(out["received_at"], utc=True, format="ISO8601")
-                yield out[["battle_id", *FRAME_FIELDS]]
-            return
-        state.update((json.dumps(frames),))
+        state.update((ENDED if ended else json.dumps(frames),))
         state.setTimeoutDuration(timeout_ms)
+        if finished:
+            yield _frame_rows(battle_id, frames, True)
 
     return step
 
@@ -76,8 +88,9 @@ def _ship_by_value() -> None:
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def completed_battles(frames: DataFrame, timeout_ms: int = 3_600_000) -> DataFrame:
-    """Frames of battles that have ended with a win, emitted once per battle."""
+def completed_battles(frames: DataFrame, timeout_ms: int = TIMEOUT_MS) -> DataFrame:
+    """Frames of battles that have ended with a win, emitted once per battle, and, with ``complete``
+    false, those of battles still incomplete ``timeout_ms`` after their last frame."""
     _ship_by_value()
     cols = frames.select("battle_id", *FRAME_FIELDS)
     return cols.groupBy("battle_id").applyInPandasWithState(
@@ -85,14 +98,20 @@ def completed_battles(frames: DataFrame, timeout_ms: int = 3_600_000) -> DataFra
 
 
 def assemble_stream(frames: DataFrame, assemble: Callable[[DataFrame], DataFrame], sink_path: str,
-                    checkpoint: str, available_now: bool = True, timeout_ms: int = 3_600_000):
-    """Emit one record per finished battle of the frame stream into ``sink_path``."""
+                    checkpoint: str, available_now: bool = True, timeout_ms: int = TIMEOUT_MS,
+                    reject_path: str | None = None):
+    """Emit one record per finished battle of the frame stream into ``sink_path``, and the frames of
+    battles that cannot be completed into ``reject_path`` (default: ``sink_path`` with ``-rejects``)."""
+    reject_path = reject_path or f"{sink_path}-rejects"
 
     def write(batch: DataFrame, batch_id: int) -> None:
         # The assembler reads the batch several times; keep it so the stateful step runs once.
         kept = batch.persist()
         try:
-            assemble(kept).write.mode("overwrite").parquet(f"{sink_path}/batch={batch_id}")
+            assemble(kept.where("complete").drop("complete")).write.mode("overwrite").parquet(f"{sink_path}/batch={batch_id}")
+            rejects = kept.where("not complete").drop("complete")
+            if not rejects.isEmpty():
+                rejects.write.mode("overwrite").parquet(f"{reject_path}/batch={batch_id}")
         finally:
             kept.unpersist()
 

@@ -32,9 +32,19 @@ def envelope_messages(envelopes: DataFrame) -> DataFrame:
 
 
 def relay_envelopes(envelopes: DataFrame, topic_path: str, checkpoint: str, available_now: bool = True):
-    """Forward each envelope's message to the record topic (a Parquet folder of ``envelope_id, value``)."""
-    writer = (envelope_messages(envelopes).writeStream.format("parquet").option("path", topic_path)
-              .option("checkpointLocation", checkpoint).outputMode("append"))
+    """Forward each envelope's message to the record topic.
+
+    ``topic_path/lines`` gets one text line per message, ``topic_path/messages`` the same messages as
+    Parquet with their ``envelope_id``. Folders are named after the batch, so a replayed batch
+    overwrites its own output.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        batch.write.mode("overwrite").parquet(f"{topic_path}/messages/batch={batch_id}")
+        batch.select("value").write.mode("overwrite").text(f"{topic_path}/lines/batch={batch_id}")
+        batch.unpersist()
+
+    writer = envelope_messages(envelopes).writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 second")
     return writer.start()
 

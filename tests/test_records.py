@@ -18,6 +18,17 @@ def test_matches_expected_sql(spark, sf001, odd_dir, job, sql):
         assert_same(job(spark, data_dir), data_dir, sql)
 
 
+def test_text_fields_of_another_kind_are_null(spark):
+    from skirmish.sources.records import parse_records
+    # Made-up record: numbers and booleans where text belongs.
+    odd = '{"name":"umbrok","ability":12,"item":false,"types":["dark"],"moves":["snarl"],"win":0}'
+    good = '{"name":"fennick","ability":"levitate","item":"orb","types":["fire"],"moves":["ember"],"win":0}'
+    value = '{"battle":[{"bid":4,"player":31,"type":"gen8ou","turns":9}],"pokemon":[%s]}' % ",".join([odd] + [good] * 5)
+    row = parse_records(spark.createDataFrame([(1, value)], "feed_offset long, value string")).first()
+    assert (row.valid, row.player, row.format, row.turns) == (True, None, "gen8ou", 9)
+    assert [(m.ability, m.item) for m in row.members] == [(None, None)] + [("levitate", "orb")] * 5
+
+
 def test_validity_rules(spark):
     from skirmish.sources.records import parse_records
     six = ",".join(['{"name":"a","types":["x"],"win":1.0}'] + ['{"name":" ","types":" ","moves":" "}'] * 5)
