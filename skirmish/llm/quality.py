@@ -114,7 +114,8 @@ def fit_outlier_model(stats: DataFrame, min_rows: int = 200, core_share: float =
     for _ in range(steps):
         model = stored(estimate.select("group", "center", _precision("covariance").alias("precision")), "outlier-model")
         near = rows.join(model, "group").select("group", "x", distance.alias("d"))
-        bound = near.groupBy("group").agg(quantile("d", core_share).alias("bound"))
+        # Stored, the few bounds are known to be small, and no group's rows move to meet theirs.
+        bound = stored(near.groupBy("group").agg(quantile("d", core_share).alias("bound")), "outlier-bounds")
         estimate = near.join(bound, "group").where("d <= bound").groupBy("group").agg(
             F.array(*(F.avg(x[i]) for i in range(size))).alias("center"),
             F.array(*(F.covar_pop(x[i], x[j]) for i in range(size) for j in range(size))).alias("covariance"))
