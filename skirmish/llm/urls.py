@@ -27,11 +27,11 @@ LOSS_WEIGHT = 4
 START, END = "\u0002", "\u0003"
 
 
-def url_parts(url: Column) -> tuple[Column, Column]:
-    """Host, with A-Z lower-cased, and path; both empty if the URL is null or has no ``://``."""
-    pattern = r"(?s)^.*?://([^/?#]*)([^?#]*)"
+def url_parts(url: Column) -> tuple[Column, Column, Column]:
+    """Host, with A-Z lower-cased, path, and query with its ``?``; all empty if the URL is null or has no ``://``."""
+    pattern = r"(?s)^.*?://([^/?#]*)([^?#]*)(\?[^#]*)?"
     part = lambda i: F.coalesce(F.regexp_extract(url, pattern, i), F.lit(""))
-    return ascii_lower(part(1)), part(2)
+    return ascii_lower(part(1)), part(2), part(3)
 
 
 def matching_rule(host: Column, path: Column, rules: tuple[Rule, ...], value: str) -> Column:
@@ -84,32 +84,33 @@ def filter_urls(pages: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """Verdict for every row of ``pages`` (page_id, url).
 
     URLs that a rule decides are the examples: half of them, chosen by hash, train one character
-    model of accepted and one of rejected URLs, the other half sets the threshold. They read the host
-    without its domain (its last two labels) and the path without the rule's, so that they learn
-    from what the rules leave open. Every URL gets ``score``, the difference of its mean log likelihoods per character; it decides
+    model of accepted and one of rejected URLs, the other half sets the threshold. They read host,
+    path and query without what the rule names (without a rule, the top-level label), so that they
+    learn from what the rules leave open. Every URL gets ``score``, the difference of its mean log likelihoods per character; it decides
     where no rule fits. Without examples of both kinds such URLs are allowed. Null URLs and those
     without ``://`` have an empty host and path and are judged like any other; repeated URLs are
     scored once, an empty table gives an empty result, and other columns are ignored.
     """
-    host, path = url_parts(F.col("url"))
-    rows = pages.select("page_id", host.alias("host"), path.alias("path"))
+    host, path, query = url_parts(F.col("url"))
+    rows = pages.select("page_id", host.alias("host"), path.alias("path"), query.alias("query"))
     rows = rows.select("*", matching_rule(F.col("host"), F.col("path"), rules, "prefix").alias("rule"),
                        matching_rule(F.col("host"), F.col("path"), rules, "verdict").alias("label"))
-    urls = rows.groupBy("host", "path", "rule", "label").count().withColumn("url_id", F.xxhash64("host", "path"))
+    urls = rows.groupBy("host", "path", "query", "rule", "label").count().withColumn("url_id", F.xxhash64("host", "path", "query"))
     labels = F.split("host", "[.]")
-    name = F.array_join(F.slice(labels, F.lit(1), F.greatest(F.size(labels) - 2, F.lit(1))), ".")
-    below = F.substr("path", F.coalesce(F.length(F.regexp_extract("rule", "/.*", 0)), F.lit(0)) + 1)
-    padded = F.concat(F.lit(START * ORDER), name, F.lit("/"), below, F.lit(END))
+    named = F.when(F.col("rule").isNull(), F.least(F.size(labels) - 1, F.lit(1))).otherwise(F.size(F.split(F.regexp_extract("rule", "^[^/]*", 0), "[.]")))
+    name = F.array_join(F.slice(labels, F.lit(1), F.size(labels) - named), ".")
+    below = F.substr("path", F.coalesce(F.length(F.regexp_extract("rule", "/.*", 0)), F.lit(1)) + 1)
+    padded = F.concat(F.lit(START * ORDER), name, F.lit("/"), below, F.col("query"), F.lit(END))
     grams = urls.select("url_id", "label", "count", F.explode(F.transform(F.sequence(F.lit(1), F.length(padded) - ORDER),
                                                                           lambda i: F.substr(padded, i, F.lit(ORDER + 1)))).alias("gram"))
     training = F.pmod("url_id", F.lit(2)) == 0
     times = lambda label: F.sum(F.when(training & (F.col("label") == label), F.col("count")).otherwise(0))
     counts = stored(grams.groupBy("gram").agg(times("allow").alias("accepted"), times("block").alias("rejected")), "url-grams")
     scored = grams.join(_log_ratios(counts), "gram").groupBy("url_id").agg(F.avg("ratio").alias("score"))
-    scored = stored(urls.select("host", "path", "label", "url_id").join(scored, "url_id"), "url-scores")
+    scored = stored(urls.select("host", "path", "query", "label", "url_id").join(scored, "url_id"), "url-scores")
     threshold = _threshold(scored.where(~training))
     verdict = F.coalesce("label", F.when(F.col("score") >= threshold, "allow").otherwise("block"))
-    return rows.join(scored.drop("label", "url_id"), ["host", "path"]).select("page_id", "host", "path", "rule", verdict.alias("verdict"), "score")
+    return rows.join(scored.drop("label", "url_id"), ["host", "path", "query"]).select("page_id", "host", "path", "rule", verdict.alias("verdict"), "score")
 
 
 def page_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

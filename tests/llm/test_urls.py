@@ -44,6 +44,21 @@ def test_models_carry_rules_over_to_other_urls(spark):
     assert right >= 90
 
 
+def test_models_read_site_names_and_queries(spark):
+    """Made-up URLs that differ only in the registered name, or only in the query."""
+    rng = random.Random(2)
+    bad, good = ["casino", "pills", "winner"], ["school", "library", "museum"]
+    name = lambda words: rng.choice(words) + str(rng.randint(1, 99))
+    site, query = (lambda words, end: f"http://www.{name(words)}.{end}"), (lambda words, end: f"http://www.site.{end}?topic={name(words)}")
+    for url in (site, query):
+        urls = [url(bad, "net/") if url is site else url(bad, "net/a") for _ in range(300)]
+        urls += [url(good, "org/fr/") if url is site else url(good, "org/fr/a") for _ in range(300)]
+        held_out = [url(words, "info/a") for words in (bad, good) for _ in range(50)]
+        rows = filter_urls(spark.createDataFrame(list(enumerate(urls + held_out)), "page_id long, url string")).collect()
+        assert len(rows) == 700
+        assert sum(r.verdict == ("block" if r.page_id < 650 else "allow") for r in rows if r.page_id >= 600) >= 90
+
+
 def test_without_examples_urls_are_allowed(spark):
     schema = "page_id long, url string"
     assert filter_urls(spark.createDataFrame([], schema)).count() == 0
