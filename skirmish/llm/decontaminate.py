@@ -1,10 +1,9 @@
-"""Benchmark decontamination: rare word n-grams seed Smith-Waterman alignments with test items."""
+"""Benchmark decontamination: word n-grams seed Smith-Waterman alignments with test items."""
 
 from __future__ import annotations
 
-import math
 import re
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -19,8 +18,6 @@ from skirmish.sources.tables import read_table
 WORD = re.compile(r"\w+")
 #: Words in a seed.
 SEED_WORDS = 3
-#: Share of an item's n-grams, the rarest, that become seeds.
-SEED_SHARE = 0.5
 #: Alignment scores: equal words, different words, a word left out on either side.
 MATCH, MISMATCH, GAP = 2, -1, -1
 #: Share of the item's perfect score from which a passage counts as a copy.
@@ -48,9 +45,9 @@ def align(passage: np.ndarray, item: np.ndarray) -> tuple[int, int]:
 
 
 class Benchmark:
-    """A block of test items with their seeds: word n-grams, chosen by how rare their words are."""
+    """A block of test items with their seeds: all their word n-grams, as an edit can replace any word."""
 
-    def __init__(self, items: Iterable[tuple[int, str]], frequency: dict[str, int]):
+    def __init__(self, items: Iterable[tuple[int, str]]):
         self.number: dict[str, int] = {}
         self.items: dict[int, np.ndarray] = {}
         self.seeds: dict[tuple[int, ...], list[tuple[int, int]]] = defaultdict(list)
@@ -60,10 +57,8 @@ class Benchmark:
                 continue
             ids = [self.number.setdefault(word, len(self.number)) for word in words]
             self.items[item_id] = np.array(ids)
-            rarity = [-math.log(1 + frequency.get(word, 0)) for word in words]
             size = min(SEED_WORDS, len(words))
-            places = sorted(range(len(words) - size + 1), key=lambda i: -sum(rarity[i:i + size]))
-            for i in places[:max(1, math.ceil(SEED_SHARE * len(places)))]:
+            for i in range(len(words) - size + 1):
                 self.seeds[tuple(ids[i:i + size])].append((item_id, i))
         self.sizes = sorted({len(seed) for seed in self.seeds})
 
@@ -94,28 +89,17 @@ class Benchmark:
         return best
 
 
-def word_frequency(docs: DataFrame, words: list[str]) -> dict[str, int]:
-    """How many texts of ``docs`` hold each of the given words."""
-    held = docs.select(F.explode(F.array_intersect(F.regexp_extract_all(F.lower("text"), F.lit(r"(?U)(\w+)"), F.lit(1)), F.lit(words))).alias("word"))
-    return dict(held.groupBy("word").count().collect())  # one row for each word of a block of items
-
-
-def benchmark_blocks(docs: DataFrame, benchmark: DataFrame) -> Iterator[Benchmark]:
+def benchmark_blocks(benchmark: DataFrame) -> Iterator[Benchmark]:
     """The test items (item_id, text) in blocks of at most BLOCK_ITEMS."""
     block: list[tuple[int, str]] = []
     rows = benchmark.where("item_id is not null and text is not null").select("item_id", "text").distinct().toLocalIterator()
     for row in rows:
         block.append((row.item_id, row.text))
         if len(block) == BLOCK_ITEMS:
-            yield _with_seeds(docs, block)
+            yield Benchmark(block)
             block = []
     if block:
-        yield _with_seeds(docs, block)
-
-
-def _with_seeds(docs: DataFrame, items: list[tuple[int, str]]) -> Benchmark:
-    words = Counter(word for _, text in items for word in words_of(text))
-    return Benchmark(items, word_frequency(docs, sorted(words)) if words else {})
+        yield Benchmark(block)
 
 
 def copies_in(text: str, block: Benchmark) -> Column:
@@ -136,7 +120,7 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     nothing, repeated rows of ``docs`` give repeated rows, repeated items count once, and either
     table may be empty. Other columns are ignored.
     """
-    parts = [stored(docs.select("doc_id", F.inline(copies_in("text", block))), "benchmark-copies") for block in benchmark_blocks(docs, benchmark)]
+    parts = [stored(docs.select("doc_id", F.inline(copies_in("text", block))), "benchmark-copies") for block in benchmark_blocks(benchmark)]
     result = parts[0] if parts else docs.sparkSession.createDataFrame([], StructType([StructField("doc_id", docs.schema["doc_id"].dataType), *HITS.elementType.fields]))
     for part in parts[1:]:
         result = result.union(part)
@@ -146,7 +130,7 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``docs`` that hold no copy of a test item, with their columns."""
     kept, (found,) = docs, fresh(docs, "copies")
-    for block in benchmark_blocks(docs, benchmark):
+    for block in benchmark_blocks(benchmark):
         kept = kept.withColumn(found, copies_in("text", block)).where(F.size(found) == 0).drop(found)
     return kept
 

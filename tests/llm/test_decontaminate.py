@@ -45,3 +45,17 @@ def test_edited_copies_are_found_and_clean_texts_kept(spark):
     assert {r.doc_id for r in kept.collect()} == set(range(len(texts))) - {d for d, _ in expected}
     assert contaminated_documents(docs, benchmark.limit(0)).count() == 0
     assert contaminated_documents(docs.limit(0), benchmark).count() == 0
+
+
+def test_copy_without_the_rare_words_is_found(spark):
+    """A made-up item and a paraphrase of it that replaces just the words no other text holds."""
+    rng = random.Random(5)
+    common = [f"c{i}" for i in range(20)]
+    item = list(common)
+    for place in (2, 5, 8, 11):
+        item.insert(place, f"rare{place}")
+    copy = [f"other{i}" if word.startswith("rare") else word for i, word in enumerate(item)]
+    texts = [" ".join(copy)] + [" ".join(rng.sample(common, 20)) for _ in range(30)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = contaminated_documents(docs, spark.createDataFrame([(7, " ".join(item))], "item_id long, text string"))
+    assert [(r.doc_id, r.item_id) for r in found.collect()] == [(0, 7)]
