@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import heapq
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from skirmish.llm.common import stored
+from skirmish.session import new_run_folder
 from skirmish.sources.tables import read_table
 
 #: Virtual slots. Fixed for the life of a data set: only the map from slots to shards changes.
@@ -45,16 +47,36 @@ def slot_map(spark: SparkSession, owners: list[int], version: int) -> DataFrame:
     return spark.range(1).select(F.lit(version).alias("version"), F.posexplode(F.array(*map(F.lit, owners))).alias("virtual_slot", "shard"))
 
 
-def assign_shards(docs: DataFrame, shards: int = 40, slots: int = SLOTS) -> DataFrame:
+def newest_map(spark: SparkSession, folder: str) -> tuple[int, list[int]]:
+    """Number and slot owners of the newest map stored in ``folder``; (0, []) if there is none yet."""
+    try:
+        versions = spark.read.parquet(folder)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return 0, []
+    version = versions.agg(F.max("version")).first()[0]
+    rows = versions.where(F.col("version") == version).orderBy("virtual_slot").collect()  # one row for each virtual slot
+    return version, [row.shard for row in rows]
+
+
+def assign_shards(docs: DataFrame, shards: int = 40, slots: int = SLOTS, map_folder: str | None = None) -> DataFrame:
     """Put every row of ``docs`` (doc_id, text) into one of ``shards`` shards of near-equal bytes.
 
-    A row's id and text checksum decide its virtual slot. Bytes are added up per slot, and the
-    first map, which deals the slots out in turn, is edited once to even out the shards. Both
-    versions are stored; the newest one holds. ``slot`` numbers the rows of a shard from 0 without
+    A row's id and text checksum decide its virtual slot. Bytes are added up per slot, and the newest
+    map in ``map_folder`` is edited to even out the shards, so that few rows move when documents or
+    shards are added; the result is stored there as the next version and holds. Without a stored map,
+    one that deals ``slots`` slots out in turn comes first; later calls keep its number of slots. ``slot`` numbers the rows of a shard from 0 without
     gaps. A null text has no bytes and checksum 0, null ids are hashed like any other, repeated rows
     each get a place, and an empty table gives an empty result. Other columns are ignored.
     """
     spark = docs.sparkSession
+    folder = map_folder or new_run_folder(spark, "slot-map")
+    version, owners = newest_map(spark, folder)
+    if not owners:
+        version, owners = 1, [slot % shards for slot in range(slots)]
+        slot_map(spark, owners, version).write.mode("append").parquet(folder)
+    slots = len(owners)
     text = F.coalesce("text", F.lit(""))
     rows = docs.select("doc_id", (F.octet_length(text) + F.lit(RECORD_BYTES).cast("long")).alias("size"), F.crc32(text).alias("text_crc32"))
     rows = stored(rows.withColumn("virtual_slot", F.pmod(F.xxhash64("doc_id", "text_crc32"), F.lit(slots)).cast("int")), "shard-rows")
@@ -62,9 +84,8 @@ def assign_shards(docs: DataFrame, shards: int = 40, slots: int = SLOTS) -> Data
     loads = [0] * slots
     for row in used.collect():  # at most one row for each virtual slot
         loads[row.virtual_slot] = row.bytes
-    first = [slot % shards for slot in range(slots)]
-    versions = stored(slot_map(spark, first, 1).union(slot_map(spark, rebalance(first, loads, shards), 2)), "slot-map")
-    newest = versions.where(F.col("version") == versions.agg(F.max("version")).first()[0])
+    newest = slot_map(spark, rebalance(owners, loads, shards), version + 1)
+    newest.write.mode("append").parquet(folder)
     before = Window.partitionBy("shard").orderBy("virtual_slot").rowsBetween(Window.unboundedPreceding, -1)
     places = stored(newest.join(used, "virtual_slot").withColumn("start", F.coalesce(F.sum("rows").over(before), F.lit(0))), "slot-starts")
     within = Window.partitionBy("virtual_slot").orderBy("doc_id", "text_crc32")

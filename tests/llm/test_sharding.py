@@ -3,6 +3,8 @@
 import random
 import zlib
 
+from pyspark.sql import functions as F
+
 from skirmish.llm.sharding import assign_shards, rebalance
 
 
@@ -37,6 +39,15 @@ def test_rebalancing_moves_few_slots():
     assert max(shrunk) == 8
 
 
+def test_later_calls_edit_the_stored_map(spark, tmp_path):
+    docs = spark.range(3000).select(F.col("id").alias("doc_id"), F.repeat(F.lit("x"), (F.col("id") % 300).cast("int")).alias("text"))
+    folder = str(tmp_path / "map")
+    before, after = ({r.doc_id: r for r in assign_shards(docs, shards, 512, folder).collect()} for shards in (8, 9))
+    assert {r.map_version for r in before.values()} == {2} and {r.map_version for r in after.values()} == {3}
+    assert {r.shard for r in after.values()} == set(range(9))
+    assert sum(before[i].shard != after[i].shard for i in before) < 0.2 * len(before)  # a new shard needs a share of 1 / 9
+
+
 def test_repeated_rows_and_empty_table(spark):
     schema = "doc_id long, text string"
     assert assign_shards(spark.createDataFrame([], schema)).count() == 0
