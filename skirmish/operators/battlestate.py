@@ -130,16 +130,25 @@ def hp_timeline(ev: DataFrame, species: DataFrame) -> DataFrame:
                          F.coalesce(max_hp_out, last_max).cast("int").alias("max_hp"))
 
 
-_ATTR_FOLD = """
-aggregate(facts, named_struct('item', CASE WHEN size(facts) >= 0 THEN '{unknown}' ELSE CAST(NULL AS string) END,
-                              'ability', CAST(NULL AS string)),
-  (s, f) -> CASE
-    WHEN f.kind = 'item' THEN named_struct('item', f.value, 'ability', s.ability)
-    WHEN f.kind = 'item_if_held' AND s.item IS NOT NULL THEN named_struct('item', f.value, 'ability', s.ability)
-    WHEN f.kind = 'ability' THEN named_struct('item', s.item, 'ability', f.value)
-    WHEN f.kind = 'forget_ability' THEN named_struct('item', s.item, 'ability', CAST(NULL AS string))
-    ELSE s END)
-""".format(unknown=UNKNOWN_ITEM)
+# Item and ability after every fact, in order.
+_ATTR_STATES = f"""
+aggregate(facts, named_struct('item', '{UNKNOWN_ITEM}', 'ability', CAST(NULL AS string),
+                              'out', CAST(array() AS array<struct<seq:bigint,item:string,ability:string>>)),
+  (s, f) -> named_struct('item', {{item}}, 'ability', {{ability}},
+    'out', concat(s.out, array(named_struct('seq', f.seq, 'item', {{item}}, 'ability', {{ability}})))), s -> s.out)
+""".format(item="CASE WHEN f.kind = 'item' OR f.kind = 'item_if_held' AND s.item IS NOT NULL THEN f.value ELSE s.item END",
+           ability="CASE f.kind WHEN 'ability' THEN f.value WHEN 'forget_ability' THEN CAST(NULL AS string) ELSE s.ability END")
+
+
+def _attribute_history(facts: DataFrame) -> DataFrame:
+    ordered = facts.groupBy("battle_id", "side", "nickname").agg(
+        F.sort_array(F.collect_list(F.struct("seq", "kind", "value"))).alias("facts"))
+    return ordered.select("battle_id", "side", "nickname", F.expr(_ATTR_STATES).alias("states"))
+
+
+def attribute_states(facts: DataFrame) -> DataFrame:
+    """``battle_id, side, nickname, seq, item, ability`` after every fact of ``attribute_facts``."""
+    return _attribute_history(facts).select("battle_id", "side", "nickname", F.inline("states"))
 
 
 def attribute_facts(ev: DataFrame) -> DataFrame:
@@ -189,10 +198,8 @@ def attribute_facts(ev: DataFrame) -> DataFrame:
 def revealed_attributes(ev: DataFrame) -> DataFrame:
     """Latest item and ability of every member seen: ``item`` is ``unknown_item``
     until revealed, null once known to be gone; ``ability`` null until revealed."""
-    facts = attribute_facts(ev)
-    folded = facts.groupBy("battle_id", "side", "nickname").agg(
-        F.sort_array(F.collect_list(F.struct("seq", "kind", "value"))).alias("facts")).select(
-        "battle_id", "side", "nickname", F.expr(_ATTR_FOLD).alias("s"))
+    folded = _attribute_history(attribute_facts(ev)).select(
+        "battle_id", "side", "nickname", F.element_at("states", -1).alias("s"))
     members = roster(ev).select("battle_id", "side", "nickname", "species")
     return members.join(folded, ["battle_id", "side", "nickname"], "left").select(
         "battle_id", "side", "nickname", "species",

@@ -207,14 +207,14 @@ def request_snapshots(ev: DataFrame) -> DataFrame:
     ``|``). ``force_switch`` is true when ``forceSwitch`` holds any true value.
     """
     req = ev.where(F.col("tag") == "request").select(
-        "battle_id", "frame_no", F.array_join("args", "|").alias("json"))
+        "battle_id", "frame_no", "seq", F.col("observer_side").alias("side"), F.array_join("args", "|").alias("json"))
     v = F.try_parse_json("json")
-    staged = req.select("battle_id", "frame_no", F.from_json("json", REQUEST_TYPE).alias("r"), v.alias("v"))
+    staged = req.select("battle_id", "frame_no", "seq", "side", F.from_json("json", REQUEST_TYPE).alias("r"), v.alias("v"))
     force_arr = F.expr("try_variant_get(v, '$.forceSwitch', 'array<boolean>')")
     force_one = F.expr("try_variant_get(v, '$.forceSwitch', 'boolean')")
     force = F.coalesce(F.exists(force_arr, lambda x: F.coalesce(x, F.lit(False))), force_one, F.lit(False))
     ok = staged.where(F.col("v").isNotNull() & F.col("r").isNotNull() & ~F.coalesce(F.col("r.wait"), F.lit(False)))
-    members = ok.select("battle_id", "frame_no", F.col("r.rqid").alias("rqid"), force.alias("force_switch"),
+    members = ok.select("battle_id", "frame_no", "seq", "side", F.col("r.rqid").alias("rqid"), force.alias("force_switch"),
                         F.posexplode("r.side.pokemon").alias("pos", "m"))
     hp, max_hp, status = parse_condition(F.col("m.condition"))
     return members.select(
@@ -222,7 +222,7 @@ def request_snapshots(ev: DataFrame) -> DataFrame:
         details_species(F.col("m.details")).alias("species"), hp.alias("hp"), max_hp.alias("max_hp"),
         status.alias("status"), F.col("m.active").alias("active"), F.nullif(F.col("m.item"), F.lit("")).alias("item"),
         F.col("m.baseAbility").alias("ability"), F.col("m.moves").alias("moves"), "force_switch",
-        member_nick(F.col("m.ident")).alias("nickname"), F.col("m.stats").alias("stats"))
+        member_nick(F.col("m.ident")).alias("nickname"), F.col("m.stats").alias("stats"), "seq", "side")
 
 
 def move_keys(frames: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from skirmish.functions.keys import to_key
 from skirmish.operators import battlestate as bs
 from skirmish.operators import eventlog as el
 from skirmish.operators.game import stat_value
-from skirmish.operators.matchups import as_of, stage_multiplier
+from skirmish.operators.snapshots import carried, stage_multiplier
 from skirmish.sources.protocol import member_nick, member_side
 
 CHOICE_ITEMS = ["choicescarf", "choiceband", "choicespecs"]
@@ -115,16 +115,16 @@ def infer_speed_item(ev: DataFrame, species: DataFrame, moves: DataFrame, nature
     cand = cand.join(sp, ["battle_id", "side", "nickname"], "left").where(
         ~F.exists(F.coalesce("abilities", F.array().cast("array<string>")), lambda a: a == "prankster"))
     cond = bs.condition_timeline(ev)
-    trick = as_of(cand.select("battle_id", "seq"), cond.where(F.col("condition") == "trickroom").select(
+    trick = carried(cand.select("battle_id", "seq"), cond.where(F.col("condition") == "trickroom").select(
         "battle_id", "seq", F.col("value").alias("trick")), ["battle_id"], ["trick"])
     boosts = el.boost_timeline(ev).where(F.col("stat") == "spe").select("battle_id", "side", "seq", "stage")
     switches = ev.where(F.col("tag").isin(*el.SWITCH_TAGS) & F.col("side").isNotNull()).select(
         "battle_id", "side", "seq", F.lit(0).alias("stage"))
-    stage = as_of(cand.select("battle_id", "side", "seq"), boosts.unionByName(switches), ["battle_id", "side"], ["stage"])
+    stage = carried(cand.select("battle_id", "side", "seq"), boosts.unionByName(switches), ["battle_id", "side"], ["stage"])
     req = el.request_snapshots(ev).where(F.col("active")).select(
         "battle_id", "frame_no", F.col("stats").getItem("spe").alias("own_spe"))
     own = req.withColumn("seq", F.col("frame_no")).drop("frame_no")
-    own_at = as_of(cand.select("battle_id", F.col("frame_no").alias("seq")), own, ["battle_id"], ["own_spe"])
+    own_at = carried(cand.select("battle_id", F.col("frame_no").alias("seq")), own, ["battle_id"], ["own_spe"])
     nat = natures.select("nature", "plus", "minus")
     c = (cand.join(trick, ["battle_id", "seq"], "left").join(stage, ["battle_id", "side", "seq"], "left")
          .join(own_at.withColumnRenamed("seq", "frame_no"), ["battle_id", "frame_no"], "left"))
@@ -196,7 +196,7 @@ def infer_hazard_boots(ev: DataFrame, species: DataFrame) -> DataFrame:
                     .alias("condition"))
     # The hazards in place just before the switch line.
     before = per.withColumn("seq", F.col("seq") - 1)
-    haz = as_of(before, cond, ["battle_id", "side", "condition"], ["counter"]).withColumn("seq", F.col("seq") + 1)
+    haz = carried(before, cond, ["battle_id", "side", "condition"], ["counter"]).withColumn("seq", F.col("seq") + 1)
     layers = haz.groupBy("battle_id", "side", "seq").agg(
         F.map_from_entries(F.collect_list(F.struct("condition", F.coalesce("counter", F.lit(0))))).alias("h"))
     sp = species_abilities(ev, species).select("battle_id", "side", "nickname", "abilities", "types")

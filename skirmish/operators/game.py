@@ -87,26 +87,24 @@ def with_stats(members: DataFrame, species: DataFrame, natures: DataFrame,
 
 # Species fields that per-generation patches replace, with their JSON types.
 SPECIES_PATCH_FIELDS = {"types": "array<string>", "baseStats": "map<string,bigint>",
-                        "abilities": "map<string,string>"}
+                        "abilities": "map<string,string>", "most_likely_ability": "string"}
 
 
-def species_as_of(entries: DataFrame, patches: DataFrame, gen: int) -> DataFrame:
-    """Species entries as of generation ``gen``: ``id, ord, types, baseStats, abilities``.
+def species_as_of(entries: DataFrame, patches: DataFrame, gens: tuple[int, int] = (OLDEST_GEN, NEWEST_GEN)) -> DataFrame:
+    """The species table as of each generation in ``gens`` (inclusive range): ``gen, id, ord`` and the fields.
 
-    ``entries``: ``id, ord, entry`` (JSON text); ``patches``: ``gen, id, field,
-    value`` (JSON text). For each field the patch of the lowest generation at
-    or above ``gen`` replaces the whole value; generation 3 takes no species
-    patches; patches of ids missing from the entries are ignored.
+    ``entries``: ``id, ord, entry`` (JSON text); ``patches``: ``gen, id, field, value`` (JSON text, strings
+    without quotes). For each field the patch of the lowest generation at or above the target replaces the
+    whole value; generation 3 takes no species patches; patches of ids missing from the entries are ignored.
     """
-    fields = list(SPECIES_PATCH_FIELDS)
-    base = entries.select("id", "ord", *[F.from_json(F.get_json_object("entry", f"$.{f}"), t).alias(f)
-                                         for f, t in SPECIES_PATCH_FIELDS.items()])
-    if gen <= 3:
-        return base
-    winning = (patches.where((F.col("gen") >= gen) & F.col("field").isin(*fields))
-               .groupBy("id", "field").agg(F.min_by("value", "gen").alias("value")))
-    wide = winning.groupBy("id").agg(*[F.max(F.when(F.col("field") == f, F.col("value"))).alias(f"p_{f}")
-                                       for f in fields])
-    joined = base.join(wide, "id", "left")
-    return joined.select("id", "ord", *[F.coalesce(F.from_json(F.col(f"p_{f}"), t), F.col(f)).alias(f)
-                                        for f, t in SPECIES_PATCH_FIELDS.items()])
+    lo, hi = gens
+    parsed = lambda text, kind: text if kind == "string" else F.from_json(text, kind)
+    fanned = patches.where(F.col("gen").between(4, hi) & F.col("field").isin(*SPECIES_PATCH_FIELDS)).select(
+        F.explode(F.sequence(F.lit(4), "gen")).alias("g"), "gen", "id", "field", "value")
+    winning = fanned.groupBy("g", "id", "field").agg(F.min_by("value", "gen").alias("value"))
+    wide = winning.groupBy("g", "id").agg(
+        *[F.max(F.when(F.col("field") == f, F.col("value"))).alias(f"p_{f}") for f in SPECIES_PATCH_FIELDS])
+    base = entries.select(F.explode(F.sequence(F.lit(lo), F.lit(hi))).alias("g"), "id", "ord", "entry")
+    return base.join(wide, ["g", "id"], "left").select(F.col("g").cast("int").alias("gen"), "id", "ord", *[
+        F.coalesce(parsed(F.col(f"p_{f}"), kind), parsed(F.get_json_object("entry", f"$.{f}"), kind)).alias(f)
+        for f, kind in SPECIES_PATCH_FIELDS.items()])

@@ -1,13 +1,5 @@
-"""Matchup arithmetic over battle snapshots: who moves first, damage rolls,
-the strongest move and a position score.
-
-A snapshot is the state at each ``turn`` event. State that changes over the
-battle (HP, status, boosts, weather, side conditions) is attached with an
-as-of join: snapshot rows and fact rows are unioned and the latest fact at
-or before each snapshot is carried forward by a window per key, so no
-range join is needed. Stats of both sides are computed from base stats,
-level and the default spread (IV 31, 85 EVs, neutral nature).
-"""
+"""Matchup arithmetic over the snapshots of every turn: damage factors and rolls, the strongest move,
+who acts first, and a position score."""
 
 from __future__ import annotations
 
@@ -15,190 +7,146 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skirmish.functions.keys import to_key
-from skirmish.operators import battlestate as bs
 from skirmish.operators import eventlog as el
-from skirmish.operators.game import stat_value
-
+from skirmish.operators.snapshots import BOOSTS, effective_speeds, stage_multiplier
 
-BOOST_STATS = ["atk", "def", "spa", "spd", "spe"]
 # Damage rolls as fractions of the maximum: the three summary rolls, or all sixteen.
 ROLLS_3 = [0.85, 0.925, 1.0]
 ROLLS_16 = [0.85, 0.86, 0.87, 0.88, 0.89, 0.90, 0.91, 0.92, 0.93, 0.94, 0.95, 0.96, 0.97, 0.98, 0.99, 1.0]
-# Moves whose damage does not follow the formula: fixed by level or by HP.
-LEVEL_DAMAGE = {"seismictoss": "ghost", "nightshade": "normal"}
-HALF_HP_MOVES = ["superfang", "naturesmadness"]
-# Speed doubling abilities and the weather or terrain that triggers them.
-SPEED_ABILITIES = {"chlorophyll": "sunnyday", "swiftswim": "raindance", "sandrush": "sandstorm",
-                   "slushrush": "hail", "surgesurfer": "electricterrain"}
+# Moves whose damage does not follow the formula, and the type that is immune to each.
+FIXED_DAMAGE_IMMUNE = {"seismictoss": "ghost", "nightshade": "normal", "superfang": "ghost", "naturesmadness": None,
+                       "finalgambit": "ghost", "endeavor": "ghost"}
+# Damage factors of a move's type in each weather.
+WEATHER_FACTORS = {("sunnyday", "fire"): 1.5, ("sunnyday", "water"): 0.5, ("raindance", "water"): 1.5, ("raindance", "fire"): 0.5,
+                   ("desolateland", "water"): 0.0}
+# The move type that each terrain strengthens for grounded attackers.
+TERRAIN_TYPES = {"electricterrain": "electric", "grassyterrain": "grass", "psychicterrain": "psychic"}
 # Position score weights.
 ALIVE_POINTS = 75
 ALIVE_POINTS_RANDOM = 30
 HP_POINTS = 100
+TEAM_SIZE = 6
 BOOST_WEIGHTS = {"atk": 15, "def": 15, "spa": 15, "spd": 15, "spe": 25, "accuracy": 3, "evasion": 3}
 # Diminishing value of a stat stage from -6 to +6.
 BOOST_VALUE = {-6: -3.3, -5: -3.15, -4: -3, -3: -2.5, -2: -2, -1: -1, 0: 0, 1: 1, 2: 2, 3: 2.5, 4: 3, 5: 3.15,
                6: 3.3}
-STATUS_POINTS = {"frz": -40, "slp": -25, "par": -25, "tox": -30, "psn": -10, "brn": -25}
+STATUS_POINTS = {"frz": -40, "slp": -25, "par": -25, "tox": -30, "psn": -10}
+# A burn counts once for each physical move, up to four, and is welcome with these abilities.
+BURN_POINTS = -25
+BURN_LOVERS = ["guts", "marvelscale", "quickfeet"]
 VOLATILE_POINTS = {"leechseed": -30, "substitute": 40, "confusion": -20}
 SIDE_POINTS = {"reflect": 20, "stickyweb": -25, "lightscreen": 20, "auroraveil": 40, "safeguard": 5, "tailwind": 7}
 HAZARD_POINTS = {"stealthrock": -10, "spikes": -7, "toxicspikes": -7}
 
 
-def as_of(snapshots: DataFrame, facts: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
-    """For each snapshot row (``*keys, seq``), the latest ``values`` of ``facts``
-    (``*keys, seq, *values``) at or before its ``seq``."""
-    snap = snapshots.select(*keys, "seq", F.lit(1).alias("__snap"), *[F.lit(None).alias(v) for v in values])
-    snap = snap.select(*keys, "seq", "__snap", *[F.col(v).cast(facts.schema[v].dataType) for v in values])
-    both = facts.select(*keys, "seq", F.lit(0).alias("__snap"), *values).unionByName(snap)
-    w = Window.partitionBy(*keys).orderBy("seq", "__snap").rowsBetween(Window.unboundedPreceding, 0)
-    carried = both.select(*keys, "seq", "__snap", *[F.last(v, ignorenulls=True).over(w).alias(v) for v in values])
-    return carried.where("__snap = 1").drop("__snap")
-
-
-def snapshots(ev: DataFrame) -> DataFrame:
-    """One row per ``turn`` event: ``battle_id, seq, turn, observer_side, format, active_p1, active_p2``."""
-    act = bs.with_active(ev)
-    return act.where(F.col("tag") == "turn").select(
-        "battle_id", "seq", F.get(F.col("args"), 0).try_cast("int").alias("turn"), "observer_side", "format",
-        "active_p1", "active_p2")
-
-
-def member_stats(ev: DataFrame, species: DataFrame) -> DataFrame:
-    """Computed stats and types of every member: ``battle_id, side, nickname, dex_id, level, types, hp..spe``."""
-    members = bs.species_for_members(bs.roster(ev), species)
-    dim = species.select(F.col("id").alias("dex_id"), "types", F.col("hp").alias("b_hp"), F.col("attack").alias("b_atk"),
-                         F.col("defense").alias("b_def"), F.col("spa").alias("b_spa"), F.col("spd").alias("b_spd"),
-                         F.col("spe").alias("b_spe"))
-    j = members.join(dim, "dex_id", "left")
-    none = F.lit(None).cast("string")
-    stats = [stat_value(s, F.col(f"b_{s}"), F.lit(85), F.col("level"), F.col("dex_id"), none, none).alias(s)
-             for s in ["hp", "atk", "def", "spa", "spd", "spe"]]
-    return j.select("battle_id", "side", "nickname", "dex_id", "level", "types", *stats)
-
-
-def stage_multiplier(stage: Column) -> Column:
-    """Stat multiplier of a boost stage: (2 + n) / 2 upward, 2 / (2 - n) downward."""
-    n = F.coalesce(stage, F.lit(0))
-    return F.when(n >= 0, (n + 2) / 2.0).otherwise(2.0 / (2 - n))
-
-
-def active_states(ev: DataFrame, species: DataFrame) -> DataFrame:
-    """Per snapshot and side: the active member with stats, boosts, status, HP, weather and side conditions."""
-    snaps = snapshots(ev)
-    sides = snaps.select("battle_id", "seq", "turn", "observer_side", "format", F.inline(F.array(
-        F.struct(F.lit("p1").alias("side"), F.col("active_p1").alias("nickname")),
-        F.struct(F.lit("p2").alias("side"), F.col("active_p2").alias("nickname"))))).where(F.col("nickname").isNotNull())
-    stats = member_stats(ev, species)
-    st = sides.join(stats, ["battle_id", "side", "nickname"], "left")
-    # Boost stages per side, one column per stat: changes and resets, and zeros at every switch-in.
-    boosts = el.boost_timeline(ev).select("battle_id", "side", "seq", *[
-        F.when(F.col("stat") == s, F.col("stage")).alias(s) for s in BOOST_STATS])
-    switches = ev.where(F.col("tag").isin(*el.SWITCH_TAGS) & F.col("side").isNotNull()).select(
-        "battle_id", "side", "seq", *[F.lit(0).alias(s) for s in BOOST_STATS])
-    stage_at = as_of(st.select("battle_id", "side", "seq"), boosts.unionByName(switches), ["battle_id", "side"],
-                     BOOST_STATS).select("battle_id", "side", "seq", F.create_map(
-                         *[x for s in BOOST_STATS for x in (F.lit(s), F.col(s))]).alias("boosts"))
-    # HP and major status of the active member, carried together.
-    status_facts = bs.status_timeline(ev).where(F.col("kind") == "major").select(
-        "battle_id", "side", "nickname", "seq", F.coalesce("status", F.lit("")).alias("status"),
-        F.lit(None).cast("double").alias("cur_hp"), F.lit(None).cast("int").alias("max_hp"))
-    hp_facts = bs.hp_timeline(ev, species).select("battle_id", "side", "nickname", "seq",
-                                                  F.lit(None).cast("string").alias("status"),
-                                                  F.col("hp").alias("cur_hp"), "max_hp")
-    member_at = as_of(st.select("battle_id", "side", "nickname", "seq"), status_facts.unionByName(hp_facts),
-                      ["battle_id", "side", "nickname"], ["status", "cur_hp", "max_hp"])
-    # Weather, terrain and trick room, carried together.
-    cond = bs.condition_timeline(ev)
-    field_facts = cond.where(F.col("scope") == "field").select(
-        "battle_id", "seq",
-        F.when(F.col("condition") == "weather", F.coalesce("value", F.lit(""))).alias("weather"),
-        F.when(F.col("condition") == "terrain", F.coalesce("value", F.lit(""))).alias("terrain"),
-        F.when(F.col("condition") == "trickroom", F.col("value")).alias("trick"))
-    field_at = as_of(snaps.select("battle_id", "seq"), field_facts, ["battle_id"], ["weather", "terrain", "trick"])
-    side_cond = cond.where(F.col("scope").isin("p1", "p2")).select(
-        "battle_id", F.col("scope").alias("side"), "condition", "seq", "counter")
-    conds = sides.select("battle_id", "side", "seq").join(
-        side_cond.select("battle_id", "side", "condition").distinct(), ["battle_id", "side"])
-    cond_at = as_of(conds, side_cond, ["battle_id", "side", "condition"], ["counter"]).groupBy(
-        "battle_id", "side", "seq").agg(F.map_from_entries(F.collect_list(F.struct("condition", "counter")))
-                                        .alias("side_conditions"))
-    out = (st.join(stage_at, ["battle_id", "side", "seq"], "left")
-           .join(member_at, ["battle_id", "side", "nickname", "seq"], "left")
-           .join(field_at, ["battle_id", "seq"], "left")
-           .join(cond_at, ["battle_id", "side", "seq"], "left"))
-    return out.withColumn("status", F.nullif(F.col("status"), F.lit("")))
-
-
-def _boosted(stat: str) -> Column:
-    return F.floor(F.col(stat) * stage_multiplier(F.col("boosts").getItem(stat))).cast("int")
-
-
-def damage_matchups(ev: DataFrame, species: DataFrame, moves: DataFrame, chart: DataFrame,
-                    rolls: list[float] = ROLLS_3, states: DataFrame | None = None) -> DataFrame:
-    """Damage rolls of every revealed move of each active member against the
-    other side's active member at every turn.
-
-    ``int(int((int(2L/5)+2) * power * A / D) / 50) + 2`` times type, weather,
-    same-type, burn, terrain and screen factors, then each roll (truncated).
-    Level- and HP-based moves use their fixed amounts; status moves give null.
+def _literal_map(values: dict) -> Column:
+    return F.create_map(*[F.lit(x) for pair in values.items() for x in pair])
+
+
+def _has(conditions: str, name: str) -> Column:
+    return F.exists(conditions, lambda c: c["name"] == name)
+
+
+def facing_pairs(states: DataFrame) -> DataFrame:
+    """Each side's active member with the one it faces: ``battle_id, turn, side`` and structs ``own`` and ``target``."""
+    rows = states.select("battle_id", "turn", "side", F.struct(*[c for c in states.columns if c not in ("battle_id", "turn", "side")]).alias("s"))
+    both = rows.groupBy("battle_id", "turn").agg(F.max(F.when(F.col("side") == "p1", F.col("s"))).alias("p1"),
+                                                 F.max(F.when(F.col("side") == "p2", F.col("s"))).alias("p2"))
+    return both.where("p1 is not null and p2 is not null").select("battle_id", "turn", F.inline(F.array(
+        F.struct(F.lit("p1").alias("side"), F.col("p1").alias("own"), F.col("p2").alias("target")),
+        F.struct(F.lit("p2").alias("side"), F.col("p2").alias("own"), F.col("p1").alias("target")))))
+
+
+def known_moves(states: DataFrame, history: DataFrame) -> DataFrame:
+    """Moves each active member knows at each turn: ``battle_id, turn, side, move, ord``.
+
+    The observer's are those of the request, in its order; the opponent's those used so far (``history`` from
+    ``move_history``), in the order of first use.
     """
-    st = active_states(ev, species) if states is None else states
-    shared = ("battle_id", "seq", "turn", "weather", "terrain", "trick", "observer_side", "format")
-    att = st.select(*[F.col(c).alias(f"a_{c}") if c not in shared else F.col(c) for c in st.columns])
-    dfn = st.select("battle_id", "seq", *[F.col(c).alias(f"d_{c}") for c in st.columns if c not in shared])
-    pairs = att.join(dfn, ["battle_id", "seq"]).where(F.col("a_side") != F.col("d_side"))
-    known = el.move_history(ev, moves).select("battle_id", F.col("side").alias("a_side"),
-                                              F.col("nickname").alias("a_nickname"), "move", "first_seq", "ord")
-    mv = moves.select(F.col("id").alias("move"), F.col("type").alias("m_type"), F.col("category").alias("cat"),
-                      F.col("base_power").alias("power"))
-    cand = pairs.join(known, ["battle_id", "a_side", "a_nickname"]).where(F.col("first_seq") <= F.col("seq")).join(
-        mv, "move")
-    eff = cand.select("*", F.explode_outer(F.array_distinct("d_types")).alias("d_type"))
-    eff = eff.join(chart.select(F.col("attack").alias("m_type"), F.col("defend").alias("d_type"), "mult"),
-                   ["m_type", "d_type"], "left")
-    keys = ["battle_id", "seq", "turn", "a_side", "a_nickname", "d_side", "d_nickname", "move", "ord"]
-    typed = eff.groupBy(*keys).agg(F.product(F.coalesce("mult", F.lit(1.0))).alias("type_mult"),
-                                   *[F.first(c).alias(c) for c in cand.columns if c not in keys])
-    physical = F.col("cat") == "physical"
-    a_stat = F.when(physical, _boosted_col("a", "atk")).otherwise(_boosted_col("a", "spa"))
-    d_stat = F.when(physical, _boosted_col("d", "def")).otherwise(_boosted_col("d", "spd"))
-    d_stat = F.when(~physical & (F.col("weather") == "sandstorm") & F.array_contains("d_types", "rock"),
-                    F.floor(d_stat * 1.5)).otherwise(d_stat)
-    base = F.floor(F.floor(F.floor(F.col("a_level") * 2 / 5 + 2) * F.col("power") * a_stat / d_stat) / 50) + 2
-    weather = (F.when((F.col("weather") == "sunnyday") & (F.col("m_type") == "fire"), 1.5)
-               .when((F.col("weather") == "sunnyday") & (F.col("m_type") == "water"), 0.5)
-               .when((F.col("weather") == "raindance") & (F.col("m_type") == "water"), 1.5)
-               .when((F.col("weather") == "raindance") & (F.col("m_type") == "fire"), 0.5).otherwise(1.0))
-    stab = F.when(F.array_contains("a_types", F.col("m_type")), 1.5).otherwise(1.0)
-    burn = F.when((F.col("a_status") == "brn") & physical, 0.5).otherwise(1.0)
-    terrain = (F.when((F.col("terrain") == "electricterrain") & (F.col("m_type") == "electric"), 1.3)
-               .when((F.col("terrain") == "grassyterrain") & (F.col("m_type") == "grass"), 1.3)
-               .when((F.col("terrain") == "psychicterrain") & (F.col("m_type") == "psychic"), 1.3)
-               .when((F.col("terrain") == "mistyterrain") & (F.col("m_type") == "dragon"), 0.5).otherwise(1.0))
-    screens = F.coalesce(F.col("d_side_conditions"), F.create_map().cast("map<string,int>"))
-    screen = (F.when(physical & (F.coalesce(screens.getItem("reflect"), F.lit(0)) > 0), 0.5).otherwise(1.0)
-              * F.when(~physical & (F.coalesce(screens.getItem("lightscreen"), F.lit(0)) > 0), 0.5).otherwise(1.0)
-              * F.when(F.coalesce(screens.getItem("auroraveil"), F.lit(0)) > 0, 0.5).otherwise(1.0))
-    damage = base * F.col("type_mult") * weather * stab * burn * terrain * screen
-    d_hp = F.coalesce(F.col("d_cur_hp"), F.col("d_max_hp").cast("double"))
-    fixed = F.lit(None).cast("double")
-    for mname, immune in LEVEL_DAMAGE.items():
-        fixed = F.when((F.col("move") == mname) & ~F.array_contains("d_types", immune), F.col("a_level").cast("double")) \
-            .when(F.col("move") == mname, F.lit(0.0)).otherwise(fixed)
-    fixed = F.when(F.col("move").isin(*HALF_HP_MOVES), F.floor(d_hp / 2)).otherwise(fixed)
-    roll_values = F.array(*[F.lit(r) for r in rolls])
-    formula = F.transform(roll_values, lambda r: F.floor(damage * r).cast("int"))
-    value = (F.when(~F.col("cat").isin("physical", "special"), F.lit(None).cast("array<int>"))
-             .when(F.col("move").isin(*LEVEL_DAMAGE, *HALF_HP_MOVES), F.array(fixed.cast("int")))
-             .when(F.col("power") == 0, F.array(F.lit(0)))
-             .otherwise(formula))
-    return typed.select("battle_id", "seq", "turn", F.col("a_side").alias("attacker_side"),
-                        F.col("a_nickname").alias("attacker"), F.col("d_nickname").alias("defender"), "move", "ord",
-                        value.alias("rolls"), F.col("d_max_hp").alias("defender_max_hp"))
-
-
-def _boosted_col(prefix: str, stat: str) -> Column:
-    return F.floor(F.col(f"{prefix}_{stat}") * stage_multiplier(F.col(f"{prefix}_boosts").getItem(stat))).cast("int")
+    own = states.where(F.col("side") == F.col("observer_side")).select(
+        "battle_id", "turn", "side", F.posexplode(F.array_distinct("moves")).alias("ord", "move"))
+    theirs = states.where(F.col("side") != F.col("observer_side")).select("battle_id", "turn", "side", "nickname", "seq").join(
+        history.select("battle_id", "side", "nickname", "move", "ord", "first_seq"), ["battle_id", "side", "nickname"])
+    return own.select("battle_id", "turn", "side", "move", (F.col("ord") + 1).alias("ord")).unionByName(
+        theirs.where("first_seq < seq").select("battle_id", "turn", "side", "move", "ord"))
+
+
+def with_effects(moves: DataFrame, chart: DataFrame) -> DataFrame:
+    """Add ``effects`` to the move table: the multiplier of the move's type against each defending type."""
+    effects = chart.groupBy(F.col("attack").alias("type")).agg(F.map_from_entries(F.collect_list(F.struct("defend", "mult"))).alias("effects"))
+    return moves.join(effects, "type", "left").withColumnRenamed("id", "move")
+
+
+def _grounded(member: str) -> Column:
+    return ~(F.array_contains(F.coalesce(f"{member}.types", F.array().cast("array<string>")), "flying")
+             | F.coalesce(F.col(f"{member}.ability") == "levitate", F.lit(False)) | F.coalesce(F.col(f"{member}.item") == "airballoon", F.lit(False)))
+
+
+def damage_modifiers(states: DataFrame, known: DataFrame, moves: DataFrame, chart: DataFrame) -> DataFrame:
+    """Factor that types, weather, terrain, screens and statuses put on each known move's damage, at every turn.
+
+    ``moves`` is the move table by generation; moves it lacks give no row, and status moves a null factor.
+    Keeps the members (``own``, ``target``) and the move's fields for further arithmetic.
+    """
+    pairs = facing_pairs(states).withColumn("gen", F.col("own.gen"))
+    rows = pairs.join(known, ["battle_id", "turn", "side"]).join(with_effects(moves, chart), ["gen", "move"])
+    physical, special, kind = F.col("category") == "physical", F.col("category") == "special", F.col("type")
+    typed = F.aggregate(F.array_distinct("target.types"), F.lit(1.0), lambda acc, t: acc * F.coalesce(F.try_element_at("effects", t), F.lit(1.0)))
+    stab = F.array_contains("own.types", kind)
+    weather = F.coalesce(F.try_element_at(_literal_map({f"{w} {t}": x for (w, t), x in WEATHER_FACTORS.items()}),
+                                          F.concat_ws(" ", "own.weather", kind)), F.lit(1.0))
+    screened = (physical & _has("target.conditions", "reflect") | special & _has("target.conditions", "lightscreen"))
+    open_to = F.coalesce(F.col("own.ability") != "infiltrator", F.lit(True))
+    at = F.col("own.terrain")
+    boosted = F.coalesce(F.try_element_at(_literal_map(TERRAIN_TYPES), F.coalesce(at, F.lit(""))) == kind, F.lit(False)) & _grounded("own")
+    terrain = (F.when(boosted, F.when(F.col("gen") < 8, 1.5).otherwise(1.3))
+               .when((at == "grassyterrain") & (F.col("move") == "earthquake"), 0.5)
+               .when((at == "mistyterrain") & (kind == "dragon") & _grounded("target"), 0.5)
+               .when((at == "psychicterrain") & (F.col("priority") > 0) & _grounded("target"), 0.0).otherwise(1.0))
+    factor = typed * weather * terrain
+    for holds, times in ((stab, 1.5), (physical & (F.col("own.status") == "brn"), 0.5), (screened & open_to, 0.5),
+                         (_has("target.conditions", "auroraveil") & open_to, 0.5),
+                         ((kind == "ground") & F.array_contains("target.volatiles", "magnetrise"), 0.0),
+                         ((kind == "fire") & F.array_contains("own.volatiles", "flashfire"), 1.5),
+                         ((kind == "fire") & F.array_contains("target.volatiles", "tarshot"), 2.0)):
+        factor = factor * F.when(holds, times).otherwise(1.0)
+    return rows.select("battle_id", "turn", "side", "move", F.when(physical | special, factor).alias("factor"),
+                       "ord", "own", "target", "category", "base_power")
+
+
+def _boosted(member: str, stat: str, ignored: Column) -> Column:
+    stage = F.when(ignored, F.lit(0)).otherwise(F.col(f"{member}.boosts.{stat}"))
+    return F.floor(F.col(f"{member}.{stat}") * stage_multiplier(stage))
+
+
+def damage_matchups(modifiers: DataFrame, rolls: list[float] = ROLLS_3) -> DataFrame:
+    """Damage rolls of every known move of each active member against the member it faces, at every turn.
+
+    ``int(int((int(2L/5)+2) * power * A / D) / 50) + 2`` times the factor of ``damage_modifiers``, then each roll,
+    cut to whole numbers. An unaware member ignores the other's boosts. Moves of fixed damage use their
+    own amounts; status moves give null.
+    """
+    physical = F.col("category") == "physical"
+    unaware = {m: F.coalesce(F.col(f"{m}.ability") == "unaware", F.lit(False)) for m in ("own", "target")}
+    stat = lambda member, stats, ignored: F.when(physical, _boosted(member, stats[0], ignored)).otherwise(_boosted(member, stats[1], ignored))
+    attack, defense = stat("own", ("atk", "spa"), unaware["target"]), stat("target", ("def", "spd"), unaware["own"])
+    in_sand = ~physical & (F.col("own.weather") == "sandstorm") & F.array_contains("target.types", "rock")
+    defense = F.when(in_sand, F.floor(defense * 1.5)).otherwise(defense)
+    base = F.floor(F.floor((F.floor(F.col("own.level") * 2 / 5) + 2) * F.col("base_power") * attack / defense) / 50) + 2
+    formula = F.transform(F.array(*[F.lit(r) for r in rolls]), lambda r: F.floor(base * F.col("factor") * r).cast("int"))
+    own_hp, target_hp, move = F.col("own.hp"), F.col("target.hp"), F.col("move")
+    fixed = (F.when(move.isin("seismictoss", "nightshade"), F.col("own.level").cast("double"))
+             .when(move.isin("superfang", "naturesmadness"), target_hp / 2).when(move == "finalgambit", own_hp)
+             .when(move == "endeavor", F.greatest(target_hp - own_hp, F.lit(0.0))))
+    for name, immune in FIXED_DAMAGE_IMMUNE.items():
+        if immune:
+            fixed = F.when((move == name) & F.array_contains("target.types", immune), 0.0).otherwise(fixed)
+    value = (F.when(F.col("factor").isNull(), F.lit(None).cast("array<int>"))
+             .when(move.isin(*FIXED_DAMAGE_IMMUNE), F.array(F.floor(fixed).cast("int")))
+             .when(F.col("base_power") == 0, F.array(F.lit(0))).otherwise(formula))
+    return modifiers.select("battle_id", F.col("own.seq").alias("seq"), "turn", F.col("side").alias("attacker_side"),
+                            F.col("own.nickname").alias("attacker"), F.col("target.nickname").alias("defender"), "move", "ord",
+                            value.alias("rolls"), F.col("target.max_hp").alias("defender_max_hp"))
 
 
 def strongest_move(matchups: DataFrame) -> DataFrame:
@@ -213,127 +161,93 @@ def strongest_move(matchups: DataFrame) -> DataFrame:
     return best.select(*keys, F.col("b.move").alias("move"), F.col("b.avg_damage").alias("avg_damage"))
 
 
-def speed_order(ev: DataFrame, species: DataFrame, moves: DataFrame, attrs: DataFrame,
-                states: DataFrame | None = None) -> DataFrame:
-    """Which side acts first in each turn, from the actions the sides took.
+def chosen_actions(ev: DataFrame) -> DataFrame:
+    """The action each side chose in a turn: ``battle_id, turn, side, act_seq, kind, move``.
 
-    Switches go first (unless the other side uses pursuit), then higher
-    priority, then higher effective speed: stat x stage multiplier, x 2 for
-    a weather or terrain speed ability in its condition, x 1.5 for a choice
-    scarf, x 0.5 when paralysed; trick room reverses the speed test; a tie
-    goes to the opponent. ``actual_first`` is the side whose action came first.
+    It is the side's first move or switch before the turn's upkeep. Moves that another effect calls are no
+    choice, nor is the replacement of a member that has just fainted: that side had no chance to act.
+    """
+    turns = el.assign_turns(ev).select("battle_id", "seq", "turn")
+    tag = F.col("tag")
+    rows = ev.where(tag.isin("move", "switch", "faint", "upkeep")).join(turns, ["battle_id", "seq"]).where("turn > 0")
+    w = Window.partitionBy("battle_id", "turn").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
+    called = F.coalesce(F.try_element_at("args", F.lit(-1)), F.lit("")).contains("[from]") & (tag == "move")
+    over = F.coalesce(F.bool_or(tag == "upkeep").over(w), F.lit(False))
+    rows = rows.select("battle_id", "turn", "side", "seq", "tag", "args", over.alias("over")).where(
+        F.col("side").isNotNull() & ~F.col("over") & ~called)
+    first = rows.groupBy("battle_id", "turn", "side").agg(F.min(F.struct("seq", "tag", to_key(F.get("args", F.lit(1))).alias("move"))).alias("a"))
+    return first.where("a.tag <> 'faint'").select("battle_id", "turn", "side", F.col("a.seq").alias("act_seq"), F.col("a.tag").alias("kind"),
+                                                  F.when(F.col("a.tag") == "move", F.col("a.move")).alias("move"))
+
+
+def speed_order(ev: DataFrame, states: DataFrame, moves: DataFrame) -> DataFrame:
+    """Which side acts first in each turn, from the actions both sides chose, against which side did.
+
+    A switch goes first unless the other side uses pursuit; then the higher priority, with what prankster,
+    gale wings, triage and grassy glide add to it; then speed (``effective_speeds``). ``moves`` is the move
+    table by generation with the moves' ``flags``.
     """
-    st = active_states(ev, species) if states is None else states
-    act = ev.where(F.col("tag").isin("move", "switch") & F.col("side").isNotNull())
-    turn_of = el.assign_turns(ev).select("battle_id", "seq", F.col("turn").alias("at_turn"))
-    act = act.join(turn_of, ["battle_id", "seq"]).select(
-        "battle_id", F.col("at_turn").alias("turn"), "side", "seq", "tag",
-        F.when(F.col("tag") == "move", to_key(F.get(F.col("args"), 1))).alias("move"))
-    first_act = act.groupBy("battle_id", "turn", "side").agg(F.min(F.struct("seq", "tag", "move")).alias("a"))
-    mv = moves.select(F.col("id").alias("move"), F.col("priority").alias("prio"))
-    chosen = first_act.select("battle_id", "turn", "side", F.col("a.seq").alias("act_seq"),
-                              F.col("a.tag").alias("kind"), F.col("a.move").alias("move")).join(mv, "move", "left")
-    items = attrs.select("battle_id", "side", "nickname", "item", "ability")
-    s = st.join(items, ["battle_id", "side", "nickname"], "left").join(chosen, ["battle_id", "turn", "side"])
-    speed = _boosted("spe")
-    doubled = F.lit(False)
-    for ability, cond in SPEED_ABILITIES.items():
-        doubled = doubled | ((F.col("ability") == ability) & ((F.col("weather") == cond) | (F.col("terrain") == cond)))
-    eff_speed = (speed * F.when(doubled, 2.0).otherwise(1.0) * F.when(F.col("item") == "choicescarf", 1.5).otherwise(1.0)
-                 * F.when(F.col("status") == "par", 0.5).otherwise(1.0))
-    s = s.select("battle_id", "turn", "seq", "side", "observer_side", "trick", "kind", "move",
-                 F.coalesce("prio", F.lit(0)).alias("prio"), eff_speed.alias("speed"), "act_seq")
-    p1 = s.where(F.col("side") == "p1").select("battle_id", "turn", "seq", "observer_side", "trick",
-                                              *[F.col(c).alias(f"p1_{c}") for c in ("kind", "move", "prio", "speed", "act_seq")])
-    p2 = s.where(F.col("side") == "p2").select("battle_id", "turn",
-                                              *[F.col(c).alias(f"p2_{c}") for c in ("kind", "move", "prio", "speed", "act_seq")])
-    both = p1.join(p2, ["battle_id", "turn"])
-    opp = F.when(F.col("observer_side") == "p1", "p2").otherwise("p1")
-    faster = F.when(F.col("trick") == "true", F.col("p1_speed") < F.col("p2_speed")).otherwise(
-        F.col("p1_speed") > F.col("p2_speed"))
-    slower = F.when(F.col("trick") == "true", F.col("p1_speed") > F.col("p2_speed")).otherwise(
-        F.col("p1_speed") < F.col("p2_speed"))
-    first = (F.when((F.col("p1_kind") == "switch") & (F.col("p2_kind") != "switch") & (F.col("p2_move") != "pursuit"), "p1")
-             .when((F.col("p2_kind") == "switch") & (F.col("p1_kind") != "switch") & (F.col("p1_move") != "pursuit"), "p2")
-             .when(F.col("p1_prio") > F.col("p2_prio"), "p1").when(F.col("p2_prio") > F.col("p1_prio"), "p2")
-             .when(faster, "p1").when(slower, "p2").otherwise(opp))
-    actual = F.when(F.col("p1_act_seq") < F.col("p2_act_seq"), "p1").otherwise("p2")
-    return both.select("battle_id", "turn", F.concat_ws(" ", "p1_kind", "p1_move").alias("p1_action"),
-                       F.concat_ws(" ", "p2_kind", "p2_move").alias("p2_action"), "p1_speed", "p2_speed",
-                       first.alias("first_side"), actual.alias("actual_first"))
-
-
-def _member_score(alive_points: Column) -> Column:
-    boost_pts = F.lit(0.0)
-    for stat in BOOST_STATS:
-        stage = F.coalesce(F.col("boosts").getItem(stat), F.lit(0))
-        value = F.lit(0.0)
-        for n, v in BOOST_VALUE.items():
-            value = F.when(stage == n, F.lit(float(v))).otherwise(value)
-        boost_pts = boost_pts + value * BOOST_WEIGHTS[stat]
-    status_pts = F.lit(0.0)
-    for name, pts in STATUS_POINTS.items():
-        status_pts = F.when(F.col("status") == name, F.lit(float(pts))).otherwise(status_pts)
-    frac = F.coalesce(F.try_divide(F.col("hp"), F.col("max_hp").cast("double")), F.lit(1.0))
-    score = alive_points + HP_POINTS * frac + F.coalesce(boost_pts, F.lit(0.0)) + status_pts
-    return F.when(F.coalesce(F.col("hp"), F.lit(1.0)) <= 0, F.lit(0.0)).otherwise(F.rint(score))
-
-
-def position_advantage(ev: DataFrame, species: DataFrame, states: DataFrame | None = None) -> DataFrame:
-    """Observer's position score minus the opponent's at every turn.
-
-    Each living member scores 75 (30 in random battles) plus 100 x HP
-    fraction plus weighted boosts (active member) and status; side
-    conditions add their weight, hazards once per living reserve (unseen
-    opponents count as alive). ``terminal`` is -1 when the observer has no
-    living member, +1 when all six opponents are out, else 0.
+    speeds = effective_speeds(states).select("battle_id", "turn", "side", "speed", "moves_first")
+    rows = states.join(speeds, ["battle_id", "turn", "side"]).join(chosen_actions(ev), ["battle_id", "turn", "side"])
+    rows = rows.drop("moves").join(moves.withColumnRenamed("id", "move"), ["gen", "move"], "left")
+    ability, move = F.col("ability"), F.col("move")
+    extra = (F.when((ability == "prankster") & (F.col("category") == "status"), 1)
+             .when((ability == "galewings") & (F.col("hp") == F.col("max_hp")) & (F.col("type") == "flying"), 1)
+             .when((ability == "triage") & F.map_contains_key("flags", "heal"), 3)
+             .when((F.col("terrain") == "grassyterrain") & (move == "grassyglide"), 1).otherwise(0))
+    fields = {"kind": F.col("kind"), "move": move, "prio": F.coalesce("priority", F.lit(0)) + extra, "speed": F.col("speed"), "act_seq": F.col("act_seq"),
+              "side": F.col("side"), "faster": F.col("moves_first")}
+    rows = rows.select("battle_id", "turn", (F.col("side") == F.col("observer_side")).alias("is_own"),
+                       F.struct(*[c.alias(n) for n, c in fields.items()]).alias("a"))
+    both = rows.groupBy("battle_id", "turn").agg(F.max(F.when(F.col("is_own"), F.col("a"))).alias("own"),
+                                                 F.max(F.when(~F.col("is_own"), F.col("a"))).alias("opp")).where("own is not null and opp is not null")
+    own_switch, opp_switch = F.col("own.kind") == "switch", F.col("opp.kind") == "switch"
+    own_first = (F.when(own_switch & opp_switch, F.col("own.speed") > F.col("opp.speed"))
+                 .when(own_switch, F.col("opp.move") != "pursuit").when(opp_switch, F.col("own.move") == "pursuit")
+                 .when(F.col("own.prio") != F.col("opp.prio"), F.col("own.prio") > F.col("opp.prio")).otherwise(F.col("own.faster")))
+    of = lambda side, field: F.when(F.col("own.side") == side, F.col(f"own.{field}")).otherwise(F.col(f"opp.{field}"))
+    return both.select("battle_id", "turn", *[F.concat_ws(" ", of(s, "kind"), of(s, "move")).alias(f"{s}_action") for s in ("p1", "p2")],
+                       *[of(s, "speed").alias(f"{s}_speed") for s in ("p1", "p2")],
+                       F.when(own_first, F.col("own.side")).when(~own_first, F.col("opp.side")).alias("first_side"),
+                       F.when(F.col("own.act_seq") < F.col("opp.act_seq"), F.col("own.side")).otherwise(F.col("opp.side")).alias("actual_first"))
+
+
+def _points(weights: dict, key: Column) -> Column:
+    return F.coalesce(F.try_element_at(_literal_map({k: float(v) for k, v in weights.items()}), key), F.lit(0.0))
+
+
+def position_advantage(teams: DataFrame, states: DataFrame, known: DataFrame, moves: DataFrame, random: DataFrame) -> DataFrame:
+    """The observer's position score minus the opponent's at every turn, reserves included.
+
+    Each living member scores 75 (30 in random battles) plus 100 x its share of HP and its status; the active
+    one also its boosts and volatile statuses. Side conditions add their weight, hazards once for each living
+    reserve; opponents not yet known count as alive. ``terminal`` is -1 when the observer has no living
+    member, +1 when all six opponents are out, else 0. ``random`` tells for each battle whether sets are random.
     """
-    snaps = snapshots(ev)
-    seen = bs.roster(ev).select("battle_id", "side", "nickname", "first_seq")
-    members = snaps.select("battle_id", "seq", "observer_side", "format", "active_p1", "active_p2").join(
-        seen, "battle_id").where(F.col("first_seq") <= F.col("seq"))
-    hp_facts = bs.hp_timeline(ev, species).select("battle_id", "side", "nickname", "seq", "hp", "max_hp")
-    hp = as_of(members.select("battle_id", "side", "nickname", "seq"), hp_facts, ["battle_id", "side", "nickname"],
-               ["hp", "max_hp"])
-    status_facts = bs.status_timeline(ev).where(F.col("kind") == "major").select(
-        "battle_id", "side", "nickname", "seq", F.coalesce("status", F.lit("")).alias("status"))
-    status = as_of(members.select("battle_id", "side", "nickname", "seq"), status_facts,
-                   ["battle_id", "side", "nickname"], ["status"])
-    active = (active_states(ev, species) if states is None else states).select(
-        "battle_id", "side", "nickname", "seq", "boosts", "side_conditions")
-    m = (members.join(hp, ["battle_id", "side", "nickname", "seq"], "left")
-         .join(status, ["battle_id", "side", "nickname", "seq"], "left")
-         .join(active.select("battle_id", "side", "nickname", "seq", "boosts"),
-               ["battle_id", "side", "nickname", "seq"], "left"))
-    alive_points = F.when(F.col("format").contains("random"), F.lit(ALIVE_POINTS_RANDOM)).otherwise(F.lit(ALIVE_POINTS))
-    m = m.select("*", _member_score(alive_points).alias("score"),
-                 (F.coalesce(F.col("hp"), F.lit(1.0)) > 0).alias("alive"),
-                 (F.col("nickname") == F.when(F.col("side") == "p1", F.col("active_p1"))
-                  .otherwise(F.col("active_p2"))).alias("is_active"))
-    per_side = m.groupBy("battle_id", "seq", "side", "observer_side").agg(
-        F.sum("score").alias("members_score"), F.count(F.lit(1)).alias("revealed"),
-        F.count_if(F.col("alive") & ~F.col("is_active")).alias("alive_reserves"),
-        F.count_if(F.col("alive")).alias("alive"))
-    conds = active.groupBy("battle_id", "side", "seq").agg(F.first("side_conditions").alias("sc"))
-    s = per_side.join(conds, ["battle_id", "side", "seq"], "left")
+    physical = known.join(moves.where(F.col("category") == "physical").select("gen", F.col("id").alias("move")), "move").join(
+        states.select("battle_id", "turn", "side", "gen"), ["battle_id", "turn", "side", "gen"]).groupBy("battle_id", "turn", "side").agg(
+        F.count("*").alias("n_physical"))
+    extras = states.select("battle_id", "turn", "side", "boosts", "volatiles", "conditions", "atk", "spa").join(
+        physical, ["battle_id", "turn", "side"], "left")
+    rows = teams.join(extras, ["battle_id", "turn", "side"], "left").join(random, "battle_id")
+    on_field = F.col("active")
+    boosts = sum((_points(BOOST_VALUE, F.col(f"boosts.{s}")) * BOOST_WEIGHTS[s] for s in BOOSTS), F.lit(0.0))
+    volatile = F.aggregate("volatiles", F.lit(0.0), lambda acc, v: acc + _points(VOLATILE_POINTS, v))
+    n = F.least(F.lit(4), F.coalesce("n_physical", F.lit(0)))
+    burn = F.when(F.col("ability").isin(*BURN_LOVERS), -2).when(on_field & (F.col("spa") > F.col("atk")), F.floor(n / 2)).when(on_field, n).otherwise(1)
+    status = F.when(F.col("status") == "brn", burn * BURN_POINTS).otherwise(_points(STATUS_POINTS, F.coalesce("status", F.lit(""))))
+    alive = F.coalesce("hp", F.lit(1.0)) > 0
+    score = F.when(F.col("random"), ALIVE_POINTS_RANDOM).otherwise(ALIVE_POINTS) + status + HP_POINTS * F.coalesce(
+        F.try_divide("hp", "max_hp"), F.lit(1.0)) + F.when(on_field, F.coalesce(boosts + volatile, F.lit(0.0))).otherwise(0.0)
+    sides = rows.withColumn("alive", alive).groupBy("battle_id", "turn", "side", "observer_side", "seq").agg(
+        F.sum(F.when(alive, F.rint(score)).otherwise(0.0)).alias("score"), F.count("*").alias("members"),
+        F.count_if("alive").alias("alive"), F.count_if(F.col("alive") & ~on_field).alias("reserves"), F.first("conditions").alias("conditions"))
     own = F.col("side") == F.col("observer_side")
-    reserves = F.when(own, F.col("alive_reserves")).otherwise(F.col("alive_reserves") + 6 - F.col("revealed"))
-    sc = F.coalesce(F.col("sc"), F.create_map().cast("map<string,int>"))
-    cond_pts = F.lit(0.0)
-    for name, pts in SIDE_POINTS.items():
-        cond_pts = cond_pts + F.coalesce(sc.getItem(name), F.lit(0)) * pts
-    for name, pts in HAZARD_POINTS.items():
-        cond_pts = cond_pts + F.coalesce(sc.getItem(name), F.lit(0)) * pts * reserves
-    s = s.select("battle_id", "seq", own.alias("own"), (F.col("members_score") + cond_pts).alias("side_score"),
-                 "alive", "revealed")
-    agg = s.groupBy("battle_id", "seq").agg(
-        F.sum(F.when(F.col("own"), F.col("side_score")).otherwise(-F.col("side_score"))).alias("advantage"),
-        F.max(F.when(F.col("own"), F.col("alive"))).alias("own_alive"),
-        F.max(F.when(~F.col("own"), F.col("alive") + 6 - F.col("revealed"))).alias("opp_alive"))
-    terminal = F.when(F.coalesce("own_alive", F.lit(1)) == 0, -1).when(F.coalesce("opp_alive", F.lit(6)) == 0, 1) \
-        .otherwise(0)
-    turn = snaps.select("battle_id", "seq", "turn")
-    return agg.join(turn, ["battle_id", "seq"]).select("battle_id", "seq", "turn", "advantage",
-                                                       terminal.alias("terminal"))
-
-
+    unknown = F.when(own, 0).otherwise(F.greatest(F.lit(0), TEAM_SIZE - F.col("members")))
+    conditions = F.aggregate(F.coalesce("conditions", F.expr("CAST(array() AS array<struct<name:string,count:int>>)")), F.lit(0.0), lambda acc, c: acc + c["count"] * (
+        _points(SIDE_POINTS, c["name"]) + _points(HAZARD_POINTS, c["name"]) * F.col("standing")))
+    sides = sides.withColumn("left", F.col("alive") + unknown).withColumn("standing", F.col("reserves") + unknown).withColumn(
+        "total", F.col("score") + conditions)
+    return sides.groupBy("battle_id", "seq", "turn").agg(
+        F.sum(F.when(own, F.col("total")).otherwise(-F.col("total"))).alias("advantage"),
+        F.when(F.max(F.when(own, F.col("left"))) == 0, -1).when(F.max(F.when(~own, F.col("left"))) == 0, 1).otherwise(0).alias("terminal"))

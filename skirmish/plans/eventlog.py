@@ -8,6 +8,8 @@ from skirmish.operators import battlestate as bs
 from skirmish.operators import eventlog as el
 from skirmish.operators import evidence as evd
 from skirmish.operators import matchups as mu
+from skirmish.operators import snapshots as sn
+from skirmish.operators.game import moves_as_of
 from skirmish.session import shared_table
 from skirmish.sources import dex
 from skirmish.sources.protocol import events
@@ -23,10 +25,29 @@ def _events(spark: SparkSession, data_dir: str) -> DataFrame:
                         lambda: events(read_table(spark, data_dir, "frames")))
 
 
-def _states(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-turn state of both active members, shared by the matchup jobs."""
-    return shared_table(spark, "turn_states", [_path(data_dir, "frames"), _path(data_dir, "dex_files")],
-                        lambda: mu.active_states(_events(spark, data_dir), _species(spark, data_dir)))
+def _turn_states(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The active members at every turn, shared by the jobs that read them."""
+    return shared_table(spark, "active_members", [_path(data_dir, "frames"), _path(data_dir, "dex_files")],
+                        lambda: sn.turn_states(_events(spark, data_dir), _species_by_gen(spark, data_dir)))
+
+
+def _team_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sn.team_snapshots(_events(spark, data_dir), _species_by_gen(spark, data_dir), _turn_states(spark, data_dir))
+
+
+def turn_states(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The state a bot decides on at every turn: both active members and the conditions around them."""
+    return _turn_states(spark, data_dir).select(*sn.TURN_STATE_COLUMNS)
+
+
+def team_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both whole teams at every turn, reserves included."""
+    return _team_snapshots(spark, data_dir).select(*sn.TEAM_COLUMNS)
+
+
+def effective_speeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Effective speed of both active members at every turn, and which acts first at equal priority."""
+    return sn.effective_speeds(_turn_states(spark, data_dir))
 
 
 def ingest_protocol_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +63,7 @@ def decode_event_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_request_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The observer's own team from every request snapshot, one row per member."""
-    return el.request_snapshots(_events(spark, data_dir)).drop("nickname", "stats")
+    return el.request_snapshots(_events(spark, data_dir)).drop("nickname", "stats", "seq", "side")
 
 
 def normalize_move_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,6 +106,10 @@ def _species(spark: SparkSession, data_dir: str) -> DataFrame:
     return dex.species(read_table(spark, data_dir, "dex_files"))
 
 
+def _species_by_gen(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dex.species_by_generation(read_table(spark, data_dir, "dex_files"))
+
+
 def track_roster(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stints of every member: who was active on each side from which event to which."""
     return bs.track_roster(_events(spark, data_dir))
@@ -115,15 +140,30 @@ def form_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     return bs.form_timeline(_events(spark, data_dir), _species(spark, data_dir))
 
 
-def _moves(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dex.moves(read_table(spark, data_dir, "dex_files"))
+def _moves_by_gen(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The move table of every generation, with the flags of the newest."""
+    files = read_table(spark, data_dir, "dex_files")
+    moves = dex.moves(files)
+    return moves_as_of(moves, dex.move_patches(files)).join(moves.select("id", "flags"), "id")
+
+
+def _known_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    return mu.known_moves(_turn_states(spark, data_dir), move_history(spark, data_dir))
+
+
+def _damage_modifiers(spark: SparkSession, data_dir: str) -> DataFrame:
+    chart = dex.type_chart(read_table(spark, data_dir, "dex_files"))
+    return mu.damage_modifiers(_turn_states(spark, data_dir), _known_moves(spark, data_dir), _moves_by_gen(spark, data_dir), chart)
+
+
+def damage_modifiers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Factor on each known move's damage between the active members at every turn."""
+    return _damage_modifiers(spark, data_dir).select("battle_id", "turn", "side", "move", "factor")
 
 
 def damage_matchups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Damage rolls of every revealed move of each active member against the other active member, per turn."""
-    files = read_table(spark, data_dir, "dex_files")
-    return mu.damage_matchups(_events(spark, data_dir), dex.species(files), dex.moves(files), dex.type_chart(files),
-                              states=_states(spark, data_dir))
+    """Damage rolls of every known move of each active member against the member it faces, per turn."""
+    return mu.damage_matchups(_damage_modifiers(spark, data_dir))
 
 
 def strongest_move(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,14 +173,14 @@ def strongest_move(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def speed_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which side should act first each turn, against which side did."""
-    ev = _events(spark, data_dir)
-    return mu.speed_order(ev, _species(spark, data_dir), _moves(spark, data_dir), bs.revealed_attributes(ev),
-                          states=_states(spark, data_dir))
+    return mu.speed_order(_events(spark, data_dir), _turn_states(spark, data_dir), _moves_by_gen(spark, data_dir))
 
 
 def position_advantage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The observer's position score minus the opponent's at every turn."""
-    return mu.position_advantage(_events(spark, data_dir), _species(spark, data_dir), states=_states(spark, data_dir))
+    random = el.battle_headers(_events(spark, data_dir)).select("battle_id", "random")
+    return mu.position_advantage(_team_snapshots(spark, data_dir), _turn_states(spark, data_dir), _known_moves(spark, data_dir),
+                                 _moves_by_gen(spark, data_dir), random)
 
 
 def _dims(spark: SparkSession, data_dir: str):

@@ -222,10 +222,10 @@ s AS (SELECT *,
 e AS (SELECT report_id, tier, month, block_no, n, section AS kind, content,
              {_KEY.format(x="title")} AS species,
              regexp_extract(content, '^(\\S+)', 1) AS tok,
-             {_KEY.format(x="trim(regexp_extract(content, '^(.*?)(\\d+\\.\\d+)%', 1))")} AS k,
-             CAST(regexp_extract(content, '(\\d+\\.\\d+)%', 1) AS DOUBLE) AS pct
+             {_KEY.format(x="trim(regexp_extract(content, '^(.*?)(\\d+(?:\\.\\d+)?)%', 1))")} AS k,
+             CAST(regexp_extract(content, '(\\d+(?:\\.\\d+)?)%', 1) AS DOUBLE) AS pct
       FROM s
-      WHERE section IN ('abilities', 'items', 'spreads', 'moves') AND regexp_matches(content, '\\d+\\.\\d+%')
+      WHERE section IN ('abilities', 'items', 'spreads', 'moves') AND regexp_matches(content, '\\d+(?:\\.\\d+)?%')
         AND content NOT IN ('Abilities', 'Items', 'Spreads', 'Moves')),
 v AS (SELECT *, CASE WHEN kind = 'spreads'
                      THEN {_KEY.format(x="split_part(tok, ':', 1)")} || ':' || replace(split_part(tok, ':', 2), '/', ',')

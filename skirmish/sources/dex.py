@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from skirmish.operators.game import species_as_of
+
 POKEDEX = "data/pokedex.json"
 MOVES = "data/moves.json"
 TYPECHART = "data/typechart.json"
@@ -89,3 +91,12 @@ def move_patches(dex_files: DataFrame) -> DataFrame:
     """Per-generation move patches in long form: ``gen, id, field, value`` (value as JSON text)."""
     e = file_entries(dex_files, path_like="data/mods/gen%_move_mods.json")
     return e.select("gen", "id", F.explode(F.from_json("entry", "map<string,string>")).alias("field", "value"))
+
+
+def species_by_generation(dex_files: DataFrame) -> DataFrame:
+    """The species file as it stood in each generation: ``gen, id, ord, types, hp..spe, abilities, most_likely_ability``."""
+    patches = file_entries(dex_files, path_like="data/mods/gen%_pokedex_mods.json").select(
+        "gen", "id", F.explode(F.from_json("entry", "map<string,string>")).alias("field", "value"))
+    rows = species_as_of(file_entries(dex_files, POKEDEX), patches)
+    stats = [F.try_element_at("baseStats", F.lit(src)).cast("int").alias(dst) for dst, src in STAT_FIELDS]
+    return rows.select("gen", "id", "ord", "types", *stats, F.map_values("abilities").alias("abilities"), "most_likely_ability")

@@ -17,7 +17,7 @@ from skirmish.functions.keys import to_key
 SECTIONS = {"Abilities": "abilities", "Items": "items", "Spreads": "spreads", "Moves": "moves"}
 RULE = r"^\s*\+-+\+\s*$"
 BLOCK_SPLIT = r"\n\s*\+-+\+\s*\n\s*\+-+\+\s*(?=\n|$)"
-PCT = r"(\d+\.\d+)%"
+PCT = r"(\d+(?:\.\d+)?)%"
 
 
 def report_entries(reports: DataFrame) -> DataFrame:

@@ -38,8 +38,8 @@ def test_species_patches(spark):
     patches = spark.createDataFrame([(5, "foo", "types", '["water"]'), (7, "foo", "types", '["grass"]'),
                                      (6, "foo", "baseStats", '{"hp":2}'), (6, "bar", "types", '["ice"]')],
                                     "gen int, id string, field string, value string")
-    as5 = game.species_as_of(base, patches, 5).collect()
-    assert len(as5) == 1 and as5[0].types == ["water"] and as5[0].baseStats == {"hp": 2}
-    as7 = game.species_as_of(base, patches, 7).first()
-    assert as7.types == ["grass"] and as7.baseStats == {"hp": 1}
-    assert game.species_as_of(base, patches, 3).first().types == ["fire"]
+    rows = game.species_as_of(base, patches).collect()
+    found = {row.gen: (row.types, row.baseStats) for row in rows}
+    assert len(rows) == 6 and found[5] == (["water"], {"hp": 2})
+    assert found[7] == (["grass"], {"hp": 1})
+    assert found[3] == found[8] == (["fire"], {"hp": 1})
