@@ -18,6 +18,7 @@ from skirmish.functions.keys import to_key
 from skirmish.operators import battlestate as bs
 from skirmish.operators import eventlog as el
 from skirmish.operators.impute import resolve_prefix
+from skirmish.operators.snapshots import opponent_teams
 from skirmish.operators.priors import REVEALED_ABILITIES, REVEALED_ITEMS, UNKNOWN_ITEM, mode_tier
 from skirmish.sources.records import PADDING_NAME
 from skirmish.sources.usage import report_rows
@@ -38,28 +39,17 @@ def _battle_reports(battles: DataFrame, reports: DataFrame) -> DataFrame:
 
 def opponent_members(ev: DataFrame, headers: DataFrame) -> DataFrame:
     """Opponent members of finished battles in record order: ``battle_id, pos, nickname, name``."""
-    done = headers.where(F.col("finished")).select("battle_id", "opponent_side", "preview")
-    seen = bs.roster(ev).join(done.select("battle_id", F.col("opponent_side").alias("side")), ["battle_id", "side"])
-    last_in = F.max("last_in_seq").over(Window.partitionBy("battle_id"))
-    seen = seen.select("battle_id", "nickname", "species_key", "last_in_seq", "last_out_seq",
-                       (F.col("last_in_seq") == last_in).alias("is_active"))
-    preview = done.select("battle_id", F.posexplode("preview").alias("ppos", "pspecies")).select(
-        "battle_id", "ppos", to_key("pspecies").alias("pkey"))
-    pairs = preview.join(seen.select("battle_id", F.col("species_key").alias("skey")), "battle_id")
-    matched = pairs.where(F.col("skey").startswith(F.col("pkey")) | F.col("pkey").startswith(F.col("skey"))).select(
-        "battle_id", "ppos").distinct()
-    unseen = preview.join(matched, ["battle_id", "ppos"], "left_anti").select(
-        "battle_id", F.lit(None).cast("string").alias("nickname"), F.col("pkey").alias("name"),
-        F.struct(F.lit(1).alias("group"), F.col("ppos").cast("bigint").alias("k")).alias("order"))
-    seen_rows = seen.select(
-        "battle_id", "nickname", F.col("species_key").alias("name"),
-        F.when(F.col("is_active"), F.struct(F.lit(0).alias("group"), F.lit(0).cast("bigint").alias("k")))
-        .otherwise(F.struct(F.lit(2).alias("group"), F.coalesce("last_out_seq", F.col("last_in_seq")).alias("k")))
-        .alias("order"))
-    members = seen_rows.unionByName(unseen)
+    done = headers.where(F.col("finished")).select("battle_id", F.col("opponent_side").alias("side"))
+    seen = bs.roster(ev).join(done, ["battle_id", "side"])
+    is_active = F.col("last_in_seq") == F.max("last_in_seq").over(Window.partitionBy("battle_id"))
+    seen = seen.select("battle_id", "nickname", F.col("species_key").alias("name"), F.when(is_active, F.struct(
+        F.lit(0).alias("group"), F.lit(0).cast("bigint").alias("k"))).otherwise(F.struct(
+            F.lit(2).alias("group"), F.coalesce("last_out_seq", "last_in_seq").alias("k"))).alias("order"))
+    unseen = opponent_teams(ev).where("nickname is null").join(done, ["battle_id", "side"]).select(
+        "battle_id", "nickname", F.col("preview_form").alias("name"),
+        F.struct(F.lit(1).alias("group"), F.col("slot").cast("bigint").alias("k")).alias("order"))
     pos = F.row_number().over(Window.partitionBy("battle_id").orderBy("order"))
-    ranked = members.select("battle_id", "nickname", "name", pos.alias("pos"))
-    return ranked.where(F.col("pos") <= TEAM_SIZE)
+    return seen.unionByName(unseen).select("battle_id", "nickname", "name", pos.alias("pos"))
 
 
 def assemble_records(ev: DataFrame, battle_start: DataFrame, moves_dim: DataFrame, species: DataFrame,

@@ -159,7 +159,7 @@ def attribute_damage(ev: DataFrame) -> DataFrame:
     """Link each targeted move to the first damage on its target before the next
     move, switch, upkeep or empty-tag event in the frame.
 
-    Returns ``battle_id, seq, attacker, defender, move, percent_damage, crit``
+    Returns ``battle_id, seq, attacker, defender, move, percent_damage, crit, hp_left``
     where the damage is the drop in the target's HP fraction (previous
     fraction from its latest earlier HP-bearing event, else 1).
     """
@@ -191,7 +191,7 @@ def attribute_damage(ev: DataFrame) -> DataFrame:
                        ["battle_id", "hit_seq"])
     return joined.select("battle_id", "seq", "attacker", "defender", "move",
                          F.round(F.col("prev") - F.col("frac"), 4).alias("percent_damage"),
-                         F.exists("crits", lambda c: c < F.col("hit_seq")).alias("crit"))
+                         F.exists("crits", lambda c: c < F.col("hit_seq")).alias("crit"), F.col("frac").alias("hp_left"))
 
 
 REQUEST_TYPE = """struct<rqid:bigint, wait:boolean,

@@ -179,22 +179,24 @@ def computed_stat(stat: str) -> Column:
     return stat_value(stat, F.col(f"base_{stat}"), F.lit(bs.DEFAULT_EV), F.col("level"), F.col("species"), none, none)
 
 
-def turn_states(ev: DataFrame, species: DataFrame) -> DataFrame:
+def turn_states(ev: DataFrame, species: DataFrame, stints: DataFrame | None = None, members: DataFrame | None = None) -> DataFrame:
     """Both sides' active members at every turn, with the field and their side's conditions.
 
     ``species`` is the species table by generation. The observer's member has the stats of the latest
     request, null before the first; the opponent's are computed. An item is ``unknown_item`` until revealed
     and null once known to be gone. Redelivered and late frames change nothing, as events are ordered by frame.
+    ``stints`` and ``members`` are the ``stint_facts`` and ``member_facts`` of the events, where they are stored.
     """
+    stints = stint_facts(ev) if stints is None else stints
+    members = member_facts(ev, own_teams(ev)) if members is None else members
     sides = turn_marks(ev).withColumn("side", F.explode(F.array(F.lit("p1"), F.lit("p2"))))
-    rows = carried(sides, stint_facts(ev), ["battle_id", "side"], STINT_VALUES).where("nickname is not null")
+    rows = carried(sides, stints, ["battle_id", "side"], STINT_VALUES).where("nickname is not null")
     conditions = ev.where(F.col("tag").isin("-sidestart", "-sideend") & F.col("side").isNotNull()).select(
         "battle_id", "side", "seq", F.when(F.col("tag") == "-sidestart", "start").otherwise("end").alias("kind"),
         _condition(_arg(1)).alias("name"))
     rows = carried(rows, started(conditions), ["battle_id", "side"], ["names"])
     rows = carried(rows, field_facts(ev), ["battle_id"], ["weather", "terrain", "trick_room"])
-    own = own_teams(ev)
-    rows = carried(rows.withColumn("member", F.col("nickname")), member_facts(ev, own), ["battle_id", "side", "member"], MEMBER_VALUES)
+    rows = carried(rows.withColumn("member", F.col("nickname")), members, ["battle_id", "side", "member"], MEMBER_VALUES)
     rows = with_species(rows, species, "stint_form")
     is_own = F.col("side") == F.col("observer_side")
     max_hp = F.when(is_own, F.col("max_hp")).otherwise(computed_stat("hp"))
@@ -224,7 +226,8 @@ def opponent_teams(ev: DataFrame) -> DataFrame:
 
     Previewed members come first, in preview order, then others by first appearance. Each nickname takes one
     previewed member of its species that no earlier one has taken, an exact name before one that merely
-    begins alike; members never sent out have no nickname.
+    begins alike. As a preview names the whole team, nicknames left over take the members left over, so a
+    team never outgrows its preview. Members never sent out have no nickname.
     """
     theirs = ev.where(F.col("side") != F.col("observer_side"))
     preview = theirs.where(F.col("tag") == "poke").groupBy("battle_id", "side").agg(F.sort_array(F.collect_list(F.struct(
@@ -244,6 +247,10 @@ def opponent_teams(ev: DataFrame) -> DataFrame:
             WHEN array_contains(taken, i + 1) THEN NULL WHEN p.form = s.form THEN i + 1
             WHEN s.other AND (startswith(s.form, p.form) OR startswith(p.form, s.form)) THEN i + 1 END),
           place -> place IS NOT NULL)), 0))))"""))
+    matched = matched.withColumn("free", F.expr("filter(transform(preview, (p, i) -> i + 1), place -> NOT array_contains(taken, place))"))
+    matched = matched.withColumn("taken", F.expr("""
+        transform(taken, (place, i) -> CASE WHEN place > 0 THEN place ELSE coalesce(get(free, size(filter(
+          arrays_zip(seen, taken), z -> z.taken = 0 AND z.seen.seq < seen[i].seq))), 0) END)"""))
     previewed = matched.select("battle_id", "side", F.posexplode("preview").alias("i", "p"), "seen", "taken")
     previewed = previewed.withColumn("at", F.array_position("taken", F.col("i") + 1).cast("int")).select(
         "battle_id", "side", (F.col("i") + 1).alias("slot"), F.expr("get(seen, at - 1)").alias("s"), F.col("p.form").alias("preview_form"),
@@ -255,14 +262,14 @@ def opponent_teams(ev: DataFrame) -> DataFrame:
     return previewed.select(*columns, "preview_form", "preview_level").unionByName(others.select(*columns), allowMissingColumns=True)
 
 
-def team_snapshots(ev: DataFrame, species: DataFrame, states: DataFrame | None = None) -> DataFrame:
+def team_snapshots(ev: DataFrame, species: DataFrame, states: DataFrame, own: DataFrame, members: DataFrame) -> DataFrame:
     """Every member of both teams at every turn: the observer's from its latest request, the opponent's as known by then.
 
-    ``states`` are the ``turn_states`` of the same events; active members take their values from there. A
-    fainted member has 0 HP, its last known maximum and no status.
+    ``states``, ``own`` and ``members`` are the ``turn_states``, ``own_teams`` and ``member_facts`` of the same
+    events; active members take their values from the states. A fainted member has 0 HP, its last known
+    maximum and no status.
     """
-    states = turn_states(ev, species) if states is None else states
-    marks, own = turn_marks(ev), own_teams(ev)
+    marks = turn_marks(ev)
     requests = own.groupBy("battle_id", "seq").agg(F.collect_list(F.struct(
         "slot", "nickname", "member", to_key("species").alias("team_form"), F.col("hp").alias("r_hp"), "seq")).alias("team"))
     mine = carried(marks, requests, ["battle_id"], ["team"]).withColumn("side", F.col("observer_side"))
@@ -271,7 +278,7 @@ def team_snapshots(ev: DataFrame, species: DataFrame, states: DataFrame | None =
     theirs = marks.join(opponent_teams(ev), "battle_id").where("preview_form is not null or first_seq < seq").select(
         *marks.columns, "side", "slot", "preview_form", "preview_level",
         F.when(F.col("first_seq") < F.col("seq"), F.col("nickname")).alias("nickname")).withColumn("member", F.col("nickname"))
-    rows = carried(mine.unionByName(theirs, allowMissingColumns=True), member_facts(ev, own), ["battle_id", "side", "member"], MEMBER_VALUES)
+    rows = carried(mine.unionByName(theirs, allowMissingColumns=True), members, ["battle_id", "side", "member"], MEMBER_VALUES)
     # Members never sent out share the null nickname, for which the log holds no facts.
     rows = rows.withColumn("form", F.coalesce("team_form", "form", "preview_form")).withColumn("level", F.coalesce("level", "preview_level"))
     rows = with_species(rows, species, "form")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from skirmish.operators import battlestate as bs
+from skirmish.operators import boxscores as box
 from skirmish.operators import eventlog as el
 from skirmish.operators import evidence as evd
 from skirmish.operators import matchups as mu
@@ -25,14 +26,33 @@ def _events(spark: SparkSession, data_dir: str) -> DataFrame:
                         lambda: events(read_table(spark, data_dir, "frames")))
 
 
+def _snapshot_table(spark: SparkSession, data_dir: str, name: str, build) -> DataFrame:
+    """A step of the turn snapshots, stored for the jobs that share it."""
+    return shared_table(spark, name, [_path(data_dir, "frames"), _path(data_dir, "dex_files")], build)
+
+
+def _own_teams(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _snapshot_table(spark, data_dir, "own_teams", lambda: sn.own_teams(_events(spark, data_dir)))
+
+
+def _member_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _snapshot_table(spark, data_dir, "member_facts",
+                           lambda: sn.member_facts(_events(spark, data_dir), _own_teams(spark, data_dir)))
+
+
 def _turn_states(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The active members at every turn, shared by the jobs that read them."""
-    return shared_table(spark, "active_members", [_path(data_dir, "frames"), _path(data_dir, "dex_files")],
-                        lambda: sn.turn_states(_events(spark, data_dir), _species_by_gen(spark, data_dir)))
+    """The active members at every turn."""
+    def build() -> DataFrame:
+        ev = _events(spark, data_dir)
+        stints = _snapshot_table(spark, data_dir, "stint_facts", lambda: sn.stint_facts(ev))
+        return sn.turn_states(ev, _species_by_gen(spark, data_dir), stints, _member_facts(spark, data_dir))
+    return _snapshot_table(spark, data_dir, "active_members", build)
 
 
 def _team_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sn.team_snapshots(_events(spark, data_dir), _species_by_gen(spark, data_dir), _turn_states(spark, data_dir))
+    return _snapshot_table(spark, data_dir, "team_snapshots", lambda: sn.team_snapshots(
+        _events(spark, data_dir), _species_by_gen(spark, data_dir), _turn_states(spark, data_dir), _own_teams(spark, data_dir),
+        _member_facts(spark, data_dir)))
 
 
 def turn_states(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,7 +119,18 @@ def boost_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attribute_damage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each move linked to the damage it did and whether it was a critical hit."""
-    return el.attribute_damage(_events(spark, data_dir))
+    return el.attribute_damage(_events(spark, data_dir)).drop("hp_left")
+
+
+def battle_box_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each member of either side did in every battle, from turns on the field to knockouts."""
+    ev = _events(spark, data_dir)
+    return box.box_scores(ev, el.attribute_damage(ev), _turn_states(spark, data_dir), _species(spark, data_dir))
+
+
+def incomplete_battles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Battles whose stored frames have gaps or no winner."""
+    return box.incomplete_battles(read_table(spark, data_dir, "frames"), _events(spark, data_dir))
 
 
 def _species(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -292,6 +323,18 @@ SELECT observer, CAST(count(*) AS BIGINT) AS battles,
 FROM h WHERE finished OR tie GROUP BY observer
 """
 
+INCOMPLETE_BATTLES_SQL = f"""
+WITH e AS ({INGEST_PROTOCOL_LOG_SQL}),
+r AS (SELECT battle_id, CASE WHEN bool_or(tag = 'win') THEN 'win' WHEN bool_or(tag = 'tie') THEN 'tie' ELSE 'open' END AS result
+      FROM e GROUP BY battle_id),
+f AS (SELECT battle_id, max(frame_no) AS last_frame, list(DISTINCT frame_no) AS found, max(received_at) AS last_received
+      FROM frames GROUP BY battle_id)
+SELECT battle_id, last_frame, list_filter(range(last_frame + 1), lambda n: NOT list_contains(found, n)) AS missing,
+       coalesce(result, 'open') AS result, last_received
+FROM f LEFT JOIN r USING (battle_id)
+WHERE coalesce(result, 'open') <> 'win' OR len(found) <= last_frame
+"""
+
 DECODE_EVENT_FIELDS_SQL = f"""
 WITH e AS ({INGEST_PROTOCOL_LOG_SQL}),
 d AS (SELECT battle_id, frame_no, line_no, tag, args,

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from skirmish.operators import matchups as mu
 from skirmish.operators import snapshots as sn
+from skirmish.operators.boxscores import box_scores
+from skirmish.operators.eventlog import attribute_damage
 from skirmish.plans import eventlog
 from skirmish.session import materialize
 from skirmish.sources.protocol import events
@@ -167,11 +169,15 @@ def made_up_species(spark):
     return spark.createDataFrame(rows, "gen int, id string, ord int, types array<string>, hp int, attack int, defense int, spa int, spd int, spe int")
 
 
-def made_up_states(spark, *lines, turns=1):
+def made_up_events(spark, *lines, turns=1):
     # A made-up battle: the opponent p1 sends out a copycat, the observer p2 its leaf.
     frames = [REQUEST, "\n".join(["|switch|p1a: Cat|Copycat, L50|100/100", "|switch|p2a: Own|Leaf, L50|100/100", *lines, f"|turn|{turns}"])]
-    ev = materialize(events(_frames(spark, "made-up", frames)))
-    return ev, sn.turn_states(ev, made_up_species(spark))
+    return materialize(events(_frames(spark, "made-up", frames)))
+
+
+def made_up_states(spark, *lines, turns=1):
+    ev = made_up_events(spark, *lines, turns=turns)
+    return ev, materialize(sn.turn_states(ev, made_up_species(spark)))
 
 
 def test_transform_typechange_and_form_last_until_the_switch(spark):
@@ -191,26 +197,34 @@ def test_transform_typechange_and_form_last_until_the_switch(spark):
     assert (rows[3, "p2"].spe, rows[3, "p2"].item, rows[3, "p2"].ability) == (90, "choicescarf", None)
 
 
-@pytest.mark.parametrize("line, speeds, own_first", [
+SPEED_CASES = [
     ("|", (135, 131), True),
     ("|-fieldstart|move: Trick Room", (135, 131), False),
     ("|-sidestart|p1: foe|move: Tailwind", (135, 262), False),
     ("|-status|p2a: Own|par", (67, 131), False),
     ("|-boost|p1a: Cat|spe|1", (135, 196), False),
     ("|-enditem|p2a: Own|Choice Scarf", (90, 131), False),
-])
-def test_effective_speeds(spark, line, speeds, own_first):
-    _, states = made_up_states(spark, line)
-    rows = {r.side: r for r in sn.effective_speeds(states.withColumn("spe", F.when(F.col("side") == "p1", 131).otherwise(F.col("spe")))).collect()}
-    assert (rows["p2"].speed, rows["p1"].speed) == speeds
-    assert (rows["p2"].moves_first, rows["p1"].moves_first) == (own_first, not own_first)
+]
+
+
+def test_effective_speeds(spark):
+    # One turn for each case, after which fresh members come in and the field is cleared.
+    undo = ["|-fieldend|move: Trick Room", "|-sideend|p1: foe|move: Tailwind", "|-curestatus|p2a: Own|par", "|switch|p1a: Cat|Copycat, L50|100/100",
+            "|-item|p2a: Own|Choice Scarf"]
+    lines = [line for i, case in enumerate(SPEED_CASES, 1) for line in (case[0], f"|turn|{i}", *undo)]
+    _, states = made_up_states(spark, *lines, turns=99)
+    states = states.withColumn("spe", F.when(F.col("side") == "p1", 131).otherwise(F.col("spe")))
+    rows = {(r.turn, r.side): r for r in sn.effective_speeds(states).collect()}
+    for i, (_, speeds, own_first) in enumerate(SPEED_CASES, 1):
+        assert (rows[i, "p2"].speed, rows[i, "p1"].speed) == speeds
+        assert (rows[i, "p2"].moves_first, rows[i, "p1"].moves_first) == (own_first, not own_first)
 
 
 def test_each_nickname_takes_one_previewed_member(spark):
     frames = ["\n".join(f"|poke|p1|{s}, L50|" for s in ("Leaf", "Cat-*", "Leaf", "Dog")),
               "|switch|p1a: A|Cat-Red|100/100\n|switch|p1a: B|Leaf|100/100\n|switch|p1a: C|Bird|100/100\n|switch|p1a: D|Leaf|100/100\n|switch|p1a: E|Leaf|9/100"]
     rows = sn.opponent_teams(events(_frames(spark, "made-up", frames))).orderBy("slot").collect()
-    assert [(r.slot, r.nickname) for r in rows] == [(1, "B"), (2, "A"), (3, "D"), (4, None), (5, "C"), (6, "E")]
+    assert [(r.slot, r.nickname) for r in rows] == [(1, "B"), (2, "A"), (3, "D"), (4, "C"), (5, "E")]
 
 
 def test_damage_factors_and_rolls(spark):
@@ -230,7 +244,16 @@ def test_damage_factors_and_rolls(spark):
 
 
 def test_only_chosen_actions_count(spark):
-    ev, _ = made_up_states(spark, "|turn|1", "|move|p1a: Cat|Quake|p2a: Own", "|faint|p2a: Own", "|switch|p2a: Two|Leaf|100/100", "|turn|2",
+    ev = made_up_events(spark, "|turn|1", "|move|p1a: Cat|Quake|p2a: Own", "|faint|p2a: Own", "|switch|p2a: Two|Leaf|100/100", "|turn|2",
                            "|switch|p2a: Own|Leaf|100/100", "|move|p1a: Cat|Quake|p2a: Own|[from]Dancer", "|upkeep", "|switch|p1a: Dog|Leaf|1/100", turns=3)
     rows = mu.chosen_actions(ev).orderBy("turn", "side").collect()
     assert [(r.turn, r.side, r.kind, r.move) for r in rows] == [(1, "p1", "move", "quake"), (2, "p2", "switch", None)]
+
+
+def test_box_scores(spark):
+    ev, states = made_up_states(spark, "|player|p1|foe", "|player|p2|bot", "|turn|1", "|move|p2a: Own|Quake|p1a: Cat", "|-damage|p1a: Cat|40/100",
+                                "|move|p1a: Cat|Unheard|p1a: Cat", "|-damage|p1a: Cat|30/100", "|upkeep", "|turn|2", "|move|p2a: Own|Quake|p1a: Cat",
+                                "|-damage|p1a: Cat|0 fnt", "|faint|p1a: Cat", "|move|p2a: Own|Quake|p1a: Cat|[from]Dancer", "|win|bot", turns=3)
+    rows = box_scores(ev, attribute_damage(ev), states, made_up_species(spark).where("gen = 8")).orderBy("side").collect()
+    assert [(r.species, r.turns, r.moves, round(r.damage, 4), r.knockouts, r.fainted, r.won) for r in rows] == [
+        ("copycat", 3, 1, 0.0, 0, True, False), ("leaf", 3, 2, 0.9, 1, False, True)]
