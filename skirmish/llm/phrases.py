@@ -2,8 +2,9 @@
 
 A sample proposes phrases. A full pass then counts, exactly, the proposed phrases and their border: phrases
 that are not proposed themselves though both their parts without the last and without the first word are.
-Every frequent phrase that no pass has counted yet contains a frequent one of the border, so while border
-phrases turn out frequent, another pass extends the proposal by them; without any, nothing is missing.
+Every frequent phrase that this pass did not count contains a frequent one of the border. Without any, nothing
+is missing. Otherwise an expansion pass adds them to the proposal and counts all phrases made of parts that are
+frequent or not yet counted, which closes the set.
 """
 
 from __future__ import annotations
@@ -59,7 +60,8 @@ def _held(proposal: np.ndarray, hashes: np.ndarray) -> np.ndarray:
 def _phrase_counts(lang: str, texts: list[bytes], hashes: Hashes, new: np.ndarray | None, old: np.ndarray | None) -> Iterator[pa.RecordBatch]:
     """Counts in some texts of one language: of all phrases, or of those that ``new`` adds to what ``old`` has counted.
 
-    The first counting pass, without ``old``, also counts every word, and the empty phrase once for each word.
+    The full pass, without ``old``, also counts every word, and the empty phrase once for each word. The
+    expansion pass takes parts that it counts itself for frequent, so that no longer phrase is left for another.
     """
     words = b"\xff".join(texts).translate(_PLAIN).replace(b"\xff", b" \xff ").split()
     seed = np.frombuffer(xxhash.xxh3_128_digest(lang.encode()), dtype=np.uint64)[:, None]
@@ -81,6 +83,8 @@ def _phrase_counts(lang: str, texts: list[bytes], hashes: Hashes, new: np.ndarra
             else:
                 border = [part[:-1] & part[1:] for part in parts]
                 named, wanted = held[0], whole & ~held[1] & (held[0] | border[0] & ~border[1])
+            if old is not None:
+                named, held[0] = whole, held[0] | wanted
             parts = held
         at = np.flatnonzero(wanted)
         at = at[np.argsort(phrase[0, at])]
@@ -96,7 +100,7 @@ def _phrase_counts(lang: str, texts: list[bytes], hashes: Hashes, new: np.ndarra
 
 
 def _counted(docs: DataFrame, new: np.ndarray | None = None, old: np.ndarray | None = None) -> DataFrame:
-    """(lang, phrase, a, b, n): exact counts by the phrases' hashes; only proposed phrases and words carry their text."""
+    """(lang, phrase, a, b, n): exact counts by the phrases' hashes; in the full pass only proposed phrases and words carry their text."""
     tables = docs.sparkSession.sparkContext.broadcast((new, old))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,16 +141,12 @@ def frequent_phrases(docs: DataFrame, least: int = 100, sample: float = SAMPLE)
     """
     docs = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
     few = docs.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < int(sample * (1 << 20)))
-    new, old = _proposal(_counted(few).where(F.col("n") >= max(2, least * sample * LENIENCE))), None
-    found = None
-    while True:
-        counts = stored(_counted(docs, new, old).where(F.col("n") >= least), "phrases")
-        named = counts.where("phrase is not null")
-        found = named if found is None else found.union(named)
-        place = _proposal(counts)
-        if not (place & ~new).any():
-            return found.select("lang", F.col("phrase").cast("string").alias("phrase"), "n")
-        new, old = new | place, new
+    proposed = _proposal(_counted(few).where(F.col("n") >= max(2, least * sample * LENIENCE)))
+    counts = stored(_counted(docs, proposed).where(F.col("n") >= least), "phrases")
+    found, frequent = counts.where("phrase is not null"), _proposal(counts)
+    if (frequent & ~proposed).any():
+        found = found.union(stored(_counted(docs, proposed | frequent, proposed).where(F.col("n") >= least), "phrases"))
+    return found.select("lang", F.col("phrase").cast("string").alias("phrase"), "n")
 
 
 def collocations(docs: DataFrame, least: int = 100, top: int = 2000, sample: float = SAMPLE) -> DataFrame:
