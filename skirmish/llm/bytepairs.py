@@ -11,6 +11,7 @@ import base64
 import os
 import struct
 from collections.abc import Iterable, Iterator
+from itertools import accumulate, chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,7 @@ from skirmish.sources.tables import read_table
 #: Pre-tokens, which no merge crosses: contractions, words, numbers and signs with a space before them, and white space.
 PRETOKEN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Bytes of pre-tokens and their ids that a task remembers at most; beyond that it starts afresh.
-MEMORY = 32 << 20
+MEMORY = 16 << 20
 
 
 def read_ranks(ranks_file: str) -> dict[bytes, int]:
@@ -72,17 +73,26 @@ class BytePairs:
     def __init__(self, ranks: dict[bytes, int]):
         self.model = sentencepiece.SentencePieceProcessor(model_proto=serialized_model(ranks))
         self.ids = np.array(sorted(ranks.values()), dtype=np.int32)
-        self.ranks, self.known, self.held = ranks, {}, 0
+        self.known, self.held = {}, 0
         self.split = regex.compile(PRETOKEN).findall
+        # A pre-token that is in the vocabulary is one token, even where merges do not lead to it.
+        tokens = list(ranks)
+        self.whole = {token: np.int32(ranks[token]).tobytes() for token, ids in zip(tokens, self._merged(tokens)) if len(ids) > 4}
+
+    def _merged(self, words: list[bytes]) -> Iterator[bytes]:
+        found = self.model.encode([_characters(word) for word in words], num_threads=1)
+        data = self.ids[np.fromiter(chain.from_iterable(found), dtype=np.int64)].tobytes()
+        ends = [0, *accumulate(4 * len(places) for places in found)]
+        return (data[start:end] for start, end in pairwise(ends))
 
     def learn(self, words: Iterable[str]) -> None:
         new = list(words)
-        for word, places in zip(new, self.model.encode([_characters(word.encode()) for word in new], num_threads=1)):
-            # A pre-token that is in the vocabulary is one token, even where merges do not lead to it.
-            whole = self.ranks.get(word.encode()) if len(places) > 1 else None
-            ids = self.ids[places] if whole is None else np.array([whole], dtype=np.int32)
-            self.known[word] = ids.tobytes()
-            self.held += len(word) + ids.nbytes
+        data = [word.encode() for word in new]
+        ids = list(self._merged(data))
+        if self.whole:
+            ids = [self.whole.get(word, merged) for word, merged in zip(data, ids)]
+        self.known.update(zip(new, ids))
+        self.held += sum(map(len, data)) + sum(map(len, ids))
 
     def encode(self, text: str) -> bytes:
         out = []
