@@ -20,6 +20,8 @@ from skirmish.sources.tables import read_table
 PRETOKEN = re.compile(r" *[^ \n]+| +|\n")
 #: Pre-tokens whose results a task remembers at most; beyond that it starts afresh.
 MEMORY = 600_000
+#: Edges of the lattices that a task remembers, 16 bytes each; beyond that it starts afresh.
+EDGES = 8_000_000
 #: Marks, above any piece id, a character that is written as several byte pieces.
 SPELLED = 1 << 24
 
@@ -138,12 +140,24 @@ class Lattices:
     Words share a trie whose nodes are the states; the root is state 0. A state's edges lead back to
     the starts of the pieces that end there, with probabilities from forward filtering. ``upto``
     holds the state's number plus the running sum of those probabilities, so that one search in a
-    sorted array draws an edge for any state.
+    sorted array draws an edge for any state. The sums are whole multiples of 2 ** -24, like the random
+    numbers, and thus exact for any state's number: a draw never depends on the words seen before.
     """
 
     def __init__(self, pieces: Pieces):
-        self.pieces, self.last, self.states = pieces, {}, 1
-        self.ids, self.back, self.upto = np.array([-1]), np.array([0]), np.array([1.0])
+        self.pieces, self.last, self.states, self.edges = pieces, {}, 1, 1
+        self.ids, self.back, self.upto = np.array([-1], dtype=np.int32), np.array([0], dtype=np.int32), np.array([1.0])
+
+    def _store(self, *columns: list) -> None:
+        """Append edges to the arrays, which grow by half when full, and empty the lists."""
+        end = self.edges + len(columns[0])
+        for name, column in zip(("ids", "back", "upto"), columns):
+            if end > len(array := getattr(self, name)):
+                array = np.resize(array, end + end // 2)
+                setattr(self, name, array)
+            array[self.edges:end] = column
+            column.clear()
+        self.edges = end
 
     def add(self, words: Iterable[str]) -> None:
         ids, back, upto, forward, path = [], [], [], [0.0], [0]
@@ -154,19 +168,19 @@ class Lattices:
             total = sum(math.exp(edge[2] - top) for edge in edges)
             forward.append(top + math.log(total))
             path.append(self.states)
-            reached = float(self.states)
+            reached = 0.0
             for start, piece, weight in edges:
                 reached += math.exp(weight - top) / total
                 ids.append(piece)
                 back.append(path[start])
-                upto.append(reached)
+                upto.append(self.states + round(reached * (1 << 24)) / (1 << 24))
             self.states += 1
             upto[-1] = float(self.states)
             if end == len(word):
                 self.last[word] = path[-1]
-        self.ids = np.concatenate((self.ids, np.array(ids, dtype=np.int64)))
-        self.back = np.concatenate((self.back, np.array(back, dtype=np.int64)))
-        self.upto = np.concatenate((self.upto, np.array(upto)))
+            if len(ids) > 100_000:
+                self._store(ids, back, upto)
+        self._store(ids, back, upto)
 
     def sample(self, words: list[str], keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Pieces of all words, one after the other, and their number for each word."""
@@ -174,7 +188,7 @@ class Lattices:
         state = np.fromiter(map(self.last.__getitem__, words), dtype=np.int64, count=len(words))
         active, steps, length = np.arange(len(words)), [], np.zeros(len(words), dtype=np.int64)
         while len(active):
-            edge = np.searchsorted(self.upto, state + _uniform(keys[active] + np.uint64(len(steps))), side="right")
+            edge = np.searchsorted(self.upto[:self.edges], state + _uniform(keys[active] + np.uint64(len(steps))), side="right")
             steps.append((active, self.ids[edge]))
             length[active] += 1
             state = self.back[edge]
@@ -219,7 +233,7 @@ def sample_pieces(docs: DataFrame, model_file: str, key: str = "doc_id", seed: i
             for start, end in _portions(texts):
                 split = [PRETOKEN.findall(text) for text in texts[start:end]]
                 lengths = np.array([len(words) for words in split])
-                if len(lattices.last) > MEMORY:
+                if lattices.edges > EDGES:
                     lattices = Lattices(pieces)
                 first = np.repeat(np.cumsum(lengths) - lengths, lengths)
                 place = (np.arange(lengths.sum()) - first).astype(np.uint64) << np.uint64(20)
