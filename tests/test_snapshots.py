@@ -1,7 +1,6 @@
 """Snapshots of every turn: a plain replay of whole battles, and small made-up battles for rare events."""
 
 import json
-import os
 import re
 from collections import Counter, defaultdict
 
@@ -10,12 +9,13 @@ from pyspark.sql import functions as F
 
 from skirmish.operators import matchups as mu
 from skirmish.operators import snapshots as sn
-from skirmish.operators.boxscores import box_scores
+from skirmish.operators.boxscores import box_scores, incomplete_battles
 from skirmish.operators.eventlog import attribute_damage
 from skirmish.plans import eventlog
 from skirmish.session import materialize
 from skirmish.sources.protocol import events
 from skirmish.sources.tables import read_table
+from skirmish.sources.usage import report_rows
 from tests.test_battle_state import _frames
 
 STATS = ["atk", "def", "spa", "spd", "spe"]
@@ -257,3 +257,22 @@ def test_box_scores(spark):
     rows = box_scores(ev, attribute_damage(ev), states, made_up_species(spark).where("gen = 8")).orderBy("side").collect()
     assert [(r.species, r.turns, r.moves, round(r.damage, 4), r.knockouts, r.fainted, r.won) for r in rows] == [
         ("copycat", 3, 1, 0.0, 0, True, False), ("leaf", 3, 2, 0.9, 1, False, True)]
+
+
+def test_incomplete_battles(spark):
+    # Made-up logs: one whole battle, one with a gap, one tie and one that never ended.
+    logs = {"whole": {0: "|turn|1", 1: "|win|bot"}, "gap": {1: "|c|bot|win", 4: "|win|bot"}, "tied": {0: "|tie"}, "open": {0: "|c|bot|win"}}
+    frames = None
+    for battle, parts in logs.items():
+        rows = _frames(spark, battle, [parts.get(i, "") for i in range(5)]).where(F.col("frame_no").isin(*parts))
+        frames = rows if frames is None else frames.union(rows)
+    found = {r.battle_id: (r.last_frame, r.missing, r.result) for r in incomplete_battles(frames, events(frames)).collect()}
+    assert found == {"gap": (4, [0, 2, 3], "win"), "tied": (0, [], "tie"), "open": (0, [], "open")}
+
+
+def test_whole_number_shares_are_read(spark):
+    # A made-up usage report with one species.
+    rule = " +-----+ "
+    text = "\n".join(["", rule, rule, " | Leaf | ", rule, " | Abilities | ", " | Levitate 100% | ", rule, " | Items | ", " | Leftovers 61.5% | ", rule])
+    reports = spark.createDataFrame([(1, "gen8ou", "2026-03", text)], "report_id long, tier string, month string, text string")
+    assert [(r.value, r.pct) for r in report_rows(reports).orderBy("kind").collect()] == [("levitate", 100.0), ("leftovers", 61.5)]
