@@ -4,8 +4,8 @@ item, ability and unseen moves that the decision engine considers.
 Members are first reduced to their distinct evidence (priors entry, known
 item, ability and moves, excluded items); the lists are cut from the priors
 and expanded once per distinct evidence, then joined back to the members.
-The expansion is a product of short lists within one row (the cuts bound
-them) and subsets of the chance moves built by an ordered fold.
+The sets are the product of short lists within one row (the cuts bound
+them); lists that do not fit together are dropped before they are multiplied.
 """
 
 from __future__ import annotations
@@ -19,6 +19,9 @@ CHOICE_ITEMS = ["choicescarf", "choiceband", "choicespecs"]
 # A status move that still fits a choice item.
 CHOICE_FRIENDLY_STATUS_MOVES = ["trick"]
 MOVE_SLOTS = 4
+PRIOR_KINDS = ["spreads", "items", "abilities", "moves"]
+# Stands in for the spread of a species without priors.
+NEUTRAL_SPREAD = "serious:85,85,85,85,85,85"
 # Generations in which mega evolution exists, and modes that allow it in any generation.
 MEGA_GENERATIONS = ["gen6", "gen7"]
 MEGA_MODES = ["nationaldex"]
@@ -32,10 +35,22 @@ def subsets(items: Column, k: Column) -> Column:
     return F.filter(grown, lambda c: F.size(c) == k)
 
 
-def _ordered_values(rows: DataFrame, keys: list[str], name: str) -> DataFrame:
-    order = Window.partitionBy(*keys).orderBy(F.desc("pct"), F.asc("ord"))
-    ranked = rows.select(*keys, "value", "pct", F.row_number().over(order).alias("rn"))
-    return ranked.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("rn", "value", "pct"))).alias(name))
+def _prior_lists(priors: DataFrame) -> DataFrame:
+    """One row per priors species (``entry``) with a list ``__<kind>`` of its values, most frequent first."""
+    value = F.struct((-F.col("pct")).alias("rank"), "ord", "value", "pct")
+    return priors.groupBy(F.col("species").alias("entry")).agg(*[
+        F.sort_array(F.collect_list(F.when(F.col("kind") == kind, value))).alias(f"__{kind}") for kind in PRIOR_KINDS])
+
+
+def _or_else(values: Column, value: Column) -> Column:
+    """The list, or one holding only ``value`` where it is null or empty."""
+    return F.when(F.size(values) > 0, values).otherwise(F.array(value))
+
+
+def _choice_blockers(moves: DataFrame) -> list[str]:
+    """Moves that a choice item is never used with; the game's move list bounds them."""
+    status = moves.where(~F.col("category").isin("physical", "special") & ~F.col("id").isin(*CHOICE_FRIENDLY_STATUS_MOVES))
+    return sorted(r.id for r in status.select("id").distinct().collect())
 
 
 _ITEM_CUT = """
@@ -76,68 +91,60 @@ def candidate_sets(evidence: DataFrame, priors: DataFrame, moves: DataFrame, joi
     ``known`` the revealed moves, ``excluded`` items ruled out by evidence and
     ``compatible`` the random-battle move pool. ``priors``: ``species, kind,
     value, pct, ord``. Returns the evidence columns plus ``spread, cand_item,
-    cand_ability, cand_moves``; a row whose candidates all fail the
-    choice-item check keeps one candidate without that check.
+    cand_ability, cand_moves``.
+
+    The sets stay short lists in the evidence's row until the last step:
+    spreads, abilities, and the pairs of item and moves that fit together. A
+    row that no set fits (a choice item with a status move, or fewer likely
+    moves than free slots) keeps what is known of it: its own item, ability
+    and moves, and no spread. A species without priors gets one set of what is
+    known and a neutral spread.
     """
-    keys = ["species", "kind"]
-    lists = _ordered_values(priors.where(F.col("kind").isin("spreads", "items", "abilities", "moves")), keys, "l")
-    wide = lists.groupBy("species").agg(*[F.max(F.when(F.col("kind") == k, F.col("l"))).alias(k)
-                                          for k in ("spreads", "items", "abilities", "moves")])
-    ev = evidence.join(wide.withColumnRenamed("species", "entry"), "entry", "left")
-    empty_l = F.array().cast("array<struct<rn:int,value:string,pct:double>>")
-    for k in ("spreads", "items", "abilities", "moves"):
-        ev = ev.withColumn(k, F.coalesce(k, empty_l))
-    excluded = F.array_union(F.coalesce("excluded", F.array().cast("array<string>")),
-                             F.array(*[F.lit(i) for i in REVEALED_ITEMS]))
-    ev = ev.withColumn("__excl", excluded)
-    item_cut = F.expr(_ITEM_CUT.format(lst="items", excluded="__excl"))
-    ability_cut = F.expr(_ITEM_CUT.format(lst="abilities", excluded="array({})".format(
+    rows = evidence.join(_prior_lists(priors), "entry", "left")
+    names = F.array().cast("array<string>")
+    known, compatible = F.coalesce("known", names), F.coalesce("compatible", names)
+    rows = rows.withColumns({
+        "__known": known,
+        "__excluded": F.array_union(F.coalesce("excluded", names), F.lit(REVEALED_ITEMS))})
+    item_cut = F.expr(_ITEM_CUT.format(lst="__items", excluded="__excluded"))
+    ability_cut = F.expr(_ITEM_CUT.format(lst="__abilities", excluded="array({})".format(
         ", ".join(f"'{a}'" for a in REVEALED_ABILITIES))))
-    item_unknown = F.col("item").isNull() | (F.col("item") == UNKNOWN_ITEM)
-    items = F.when(item_unknown, F.when(F.size(item_cut) > 0, item_cut).otherwise(F.array(F.lit(UNKNOWN_ITEM)))) \
-        .otherwise(F.array("item"))
-    abilities = F.when(F.col("ability").isNull(), F.when(F.size(ability_cut) > 0, ability_cut)
-                       .otherwise(F.array(F.lit(None).cast("string")))).otherwise(F.array("ability"))
-    spreads = dedupe_spread_array(F.expr(_SPREAD_CUT.format(lst="spreads")))
-    spreads = F.when(F.size(spreads) > 0, spreads).otherwise(F.array(F.lit("serious:85,85,85,85,85,85")))
-    known = F.coalesce("known", F.array().cast("array<string>"))
-    ev = ev.withColumn("__known", known)
-    cut = F.expr(_MOVE_CUT.format(lst="moves", free=f"{MOVE_SLOTS} - size(__known)", known="__known"))
-    expected = F.when(F.col("random") | (F.size("__known") >= MOVE_SLOTS), F.array().cast("array<string>")) \
-        .otherwise(cut.getField("expected"))
-    chance = F.when(F.size("__known") >= MOVE_SLOTS, F.array().cast("array<string>")).when(
-        F.col("random"), F.array_except(F.coalesce("compatible", F.array().cast("array<string>")), F.col("__known"))) \
-        .otherwise(cut.getField("chance"))
-    staged = ev.select(*evidence.columns, spreads.alias("c_spreads"), items.alias("c_items"),
-                       abilities.alias("c_abilities"), expected.alias("expected"), chance.alias("chance"))
-    k = F.greatest(F.lit(MOVE_SLOTS) - F.size(F.coalesce("known", F.array())) - F.size("expected"), F.lit(0))
-    combos = F.array(F.col("chance")) if join_moves else subsets(F.col("chance"), k)
-    staged = staged.withColumn("c_moves", F.when(F.size(combos) > 0, combos)
-                               .otherwise(F.array(F.array().cast("array<string>"))))
-    # Non-damaging moves (other than trick) that a choice item cannot be used with.
-    staged = staged.withColumn("__pool", F.array_distinct(F.concat(F.coalesce("known", F.array().cast(
-        "array<string>")), "expected", "chance")))
-    pool = staged.select("__pool").distinct().select("__pool", F.explode("__pool").alias("move"))
-    status = moves.where(~F.col("category").isin("physical", "special")).select(F.col("id").alias("move"))
-    blockers = pool.join(status, "move").where(~F.col("move").isin(*CHOICE_FRIENDLY_STATUS_MOVES)).groupBy(
-        "__pool").agg(F.collect_set("move").alias("blockers"))
-    staged = staged.join(blockers, "__pool", "left").drop("__pool")
-    out = (staged.select("*", F.explode("c_spreads").alias("spread"))
-           .select("*", F.explode("c_items").alias("cand_item"))
-           .select("*", F.explode("c_abilities").alias("cand_ability"))
-           .select("*", F.explode("c_moves").alias("combo")))
-    all_moves = F.concat(F.coalesce("known", F.array()), "expected", "combo")
-    blocked = F.col("cand_item").isin(*CHOICE_ITEMS) & F.exists(
-        all_moves, lambda m: F.array_contains(F.coalesce("blockers", F.array().cast("array<string>")), m))
-    out = out.select(*evidence.columns, "spread", "cand_item", "cand_ability", all_moves.alias("cand_moves"),
-                     (F.lit(join_moves) | ~blocked).alias("ok"))
-    ranked = out.withColumn("__any_ok", F.bool_or("ok").over(Window.partitionBy(*[c for c in evidence.columns])))
-    # Keep the sensible sets; a row with none keeps its first candidate unchecked.
-    first = F.row_number().over(Window.partitionBy(*[c for c in evidence.columns]).orderBy(
-        "spread", "cand_item", "cand_ability"))
-    ranked = ranked.withColumn("__first", first)
-    return ranked.where(F.col("ok") | (~F.col("__any_ok") & (F.col("__first") == 1))).drop("ok", "__any_ok",
-                                                                                         "__first")
+    move_cut = F.expr(_MOVE_CUT.format(lst="__moves", free=f"{MOVE_SLOTS} - size(__known)", known="__known"))
+    rows = rows.select(
+        *evidence.columns, "__known", F.col("__moves").isNull().alias("__unlisted"),
+        _or_else(dedupe_spread_array(F.expr(_SPREAD_CUT.format(lst="__spreads"))), F.lit(NEUTRAL_SPREAD)).alias("__spreads"),
+        F.when(F.coalesce(F.col("item") != UNKNOWN_ITEM, F.lit(False)), F.array("item"))
+        .otherwise(_or_else(item_cut, F.lit(UNKNOWN_ITEM))).alias("__items"),
+        F.when(F.col("ability").isNotNull(), F.array("ability"))
+        .otherwise(_or_else(ability_cut, F.lit(None).cast("string"))).alias("__abilities"),
+        F.when(F.col("random"), names).otherwise(F.coalesce(move_cut.getField("expected"), names)).alias("__expected"),
+        F.when(F.size("__known") >= MOVE_SLOTS, names).when(F.col("random"), F.array_except(compatible, F.col("__known")))
+        .otherwise(F.coalesce(move_cut.getField("chance"), names)).alias("__chance"))
+    free = F.greatest(F.lit(MOVE_SLOTS) - F.size("__known") - F.size("__expected"), F.lit(0))
+    combos = F.array("__chance") if join_moves else subsets(F.col("__chance"), free)
+    rows = rows.withColumn("__combos", F.when(F.col("__unlisted"), F.array(names)).otherwise(combos))
+    move_lists = F.transform("__combos", lambda combo: F.concat("__known", "__expected", combo))
+    rows = rows.withColumn("__move_lists", move_lists)
+    fitting = F.col("__move_lists")
+    if not join_moves:
+        fitting = F.filter(fitting, lambda names: ~F.arrays_overlap(names, F.lit(_choice_blockers(moves))))
+
+    def paired(item: Column) -> Column:
+        lists = F.when(F.coalesce(item.isin(*CHOICE_ITEMS), F.lit(False)), F.col("__fitting")).otherwise(F.col("__move_lists"))
+        return F.transform(lists, lambda names: F.struct(item.alias("item"), names.alias("moves")))
+
+    rows = rows.withColumn("__fitting", fitting).withColumn("__pairs", F.flatten(F.transform("__items", paired)))
+    # What is known of a member that no set fits.
+    fits = F.size("__pairs") > 0
+    rows = rows.select(
+        *evidence.columns,
+        F.when(fits, F.col("__spreads")).otherwise(F.array(F.lit(None).cast("string"))).alias("__spreads"),
+        F.when(fits, F.col("__abilities")).otherwise(F.array("ability")).alias("__abilities"),
+        F.when(fits, F.col("__pairs")).otherwise(F.array(F.struct("item", F.col("__known").alias("moves")))).alias("__pairs"))
+    return (rows.withColumn("spread", F.explode("__spreads")).withColumn("cand_ability", F.explode("__abilities"))
+            .withColumn("__pair", F.explode("__pairs"))
+            .select(*evidence.columns, "spread", F.col("__pair.item").alias("cand_item"), "cand_ability",
+                    F.col("__pair.moves").alias("cand_moves")))
 
 
 def guess_mega_forms(members: DataFrame, species: DataFrame, usage_species: DataFrame) -> DataFrame:

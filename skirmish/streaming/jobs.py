@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from skirmish.operators.model import predict
 from skirmish.operators.records import slot_columns, stamp, term_columns, training_rows
 from skirmish.sources.records import first_win, parse_records, team_sentence
+from skirmish.streaming.archive import append_new
 
 SCORED_COLUMNS = (["feed_offset", "pokemon", "win", "opponent", "turns", "timestamp", "date"]
                   + [f"{f}{j}" for j in range(1, 7) for f in ("p", "ability", "item", "type")]
@@ -49,15 +50,25 @@ def relay_envelopes(envelopes: DataFrame, topic_path: str, checkpoint: str, avai
     return writer.start()
 
 
-def scored_documents(feed: DataFrame, model: PipelineModel) -> DataFrame:
-    """Valid records flattened, stamped with processing time (UTC, to the second) and scored."""
-    parsed = parse_records(feed).where("valid")
+def wide_documents(feed: DataFrame, keep: tuple[str, ...]) -> DataFrame:
+    """Valid records as flat documents: the ``keep`` columns, the team sentence, header, slots and terms."""
+    parsed = parse_records(feed, keep=keep).where("valid")
     members = F.col("members")
     base = parsed.select(
-        "feed_offset", team_sentence(members).alias("pokemon"), first_win(members).alias("win"),
+        *keep, team_sentence(members).alias("pokemon"), first_win(members).alias("win"),
         F.col("player").alias("opponent"), F.coalesce("turns", F.lit(0).cast("bigint")).alias("turns"), "members")
-    wide = stamp(base.select("*", *slot_columns(members), *term_columns(members)).drop("members"))
-    return predict(model, wide).select(*SCORED_COLUMNS)
+    return base.select("*", *slot_columns(members), *term_columns(members)).drop("members")
+
+
+def scored_documents(feed: DataFrame, model: PipelineModel) -> DataFrame:
+    """Valid records flattened, stamped with processing time (UTC, to the second) and scored."""
+    return predict(model, stamp(wide_documents(feed, ("feed_offset",)))).select(*SCORED_COLUMNS)
+
+
+def battle_documents(records: DataFrame, ended: DataFrame, model: PipelineModel) -> DataFrame:
+    """Scored documents of rebuilt records (``battle_id, value``), dated by the end of their battle (``battle_id, ended``)."""
+    wide = wide_documents(records.join(ended, "battle_id"), ("battle_id", "ended"))
+    return predict(model, stamp(wide, F.col("ended"))).select("battle_id", *SCORED_COLUMNS[1:])
 
 
 def score_stream(feed: DataFrame, model: PipelineModel, store_path: str, reject_path: str, checkpoint: str,
@@ -78,6 +89,20 @@ def score_stream(feed: DataFrame, model: PipelineModel, store_path: str, reject_
     return docs.start(), rejects.start()
 
 
+def archive_topic(messages: DataFrame, archive_path: str, checkpoint: str, key: tuple[str, ...] = ("feed_offset",),
+                  available_now: bool = True):
+    """Keep every message of the topic, whatever its value, in a folder partitioned by its day of arrival.
+
+    A message read again, after a restart or from a replay of the whole topic, is not written twice.
+    ``key`` identifies a message; name ``feed_partition`` too where offsets are counted per partition.
+    """
+    dated = messages.select("feed_offset", "feed_partition", "arrived_at", "msg_key", "value", F.to_date("arrived_at").alias("date"))
+    writer = (dated.writeStream.option("checkpointLocation", checkpoint)
+              .foreachBatch(lambda batch, _: append_new(batch, archive_path, key)))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
+
+
 def training_increments(feed: DataFrame) -> DataFrame:
     """Training rows of the valid records on the stream: ``feed_offset, pokemon, win``."""
     parsed = parse_records(feed).where("valid")

@@ -72,17 +72,42 @@ def test_subsets(spark):
     assert sorted(map(tuple, row.s)) == [("a", "b"), ("a", "c"), ("a", "d"), ("b", "c"), ("b", "d"), ("c", "d")]
 
 
-def test_candidates_drop_choice_with_status_move(spark):
-    evidence = spark.createDataFrame([("s", False, None, "abil", ["tackle"], [], None)],
+def _candidates(spark, members, **options):
+    """Candidate sets per made-up member ``(entry, item, known moves)`` over one species' priors."""
+    evidence = spark.createDataFrame([(entry, False, item, None, known, [], None) for entry, item, known in members],
                                      "entry string, random boolean, item string, ability string, "
                                      "known array<string>, excluded array<string>, compatible array<string>")
     priors = spark.createDataFrame([("s", "items", "choiceband", 60.0, 1), ("s", "items", "lifeorb", 30.0, 2),
-                                    ("s", "moves", "swordsdance", 70.0, 1), ("s", "moves", "tackle", 90.0, 2),
-                                    ("s", "spreads", "jolly:0,0,0,0,0,252", 90.0, 1)],
+                                    ("s", "abilities", "guts", 90.0, 1), ("s", "moves", "tackle", 90.0, 1),
+                                    ("s", "moves", "swordsdance", 50.0, 2), ("s", "moves", "crunch", 40.0, 3),
+                                    ("s", "moves", "trick", 30.0, 4), ("s", "moves", "rest", 20.0, 5),
+                                    ("s", "spreads", "jolly:0,0,0,0,0,252", 60.0, 1),
+                                    ("s", "spreads", "adamant:0,252,0,0,0,0", 30.0, 2),
+                                    ("t", "moves", "tackle", 90.0, 1)],
                                    "species string, kind string, value string, pct double, ord int")
-    moves = spark.createDataFrame([("swordsdance", "status"), ("tackle", "physical")], "id string, category string")
-    got = {(r.cand_item, tuple(r.cand_moves)) for r in cands.candidate_sets(evidence, priors, moves).collect()}
-    assert got == {("lifeorb", ("tackle", "swordsdance"))}
+    moves = spark.createDataFrame([("swordsdance", "status"), ("trick", "status"), ("rest", "status"), ("tackle", "physical"),
+                                   ("crunch", "physical"), ("bite", "physical")], "id string, category string")
+    return [(r.spread, r.cand_item, r.cand_ability, tuple(r.cand_moves))
+            for r in cands.candidate_sets(evidence, priors, moves, **options).collect()]
+
+
+def test_candidates_drop_choice_with_status_move(spark):
+    got = _candidates(spark, [("s", None, ["bite"])])
+    with_dance = [("bite", "tackle", "swordsdance", "crunch"), ("bite", "tackle", "swordsdance", "trick")]
+    without = ("bite", "tackle", "crunch", "trick")
+    expected = [("choiceband", without)] + [("lifeorb", m) for m in (*with_dance, without)]
+    assert sorted(got) == sorted((spread, item, "guts", m) for item, m in expected
+                                 for spread in ("jolly:0,0,0,0,0,252", "adamant:0,252,0,0,0,0"))
+
+
+def test_candidates_keep_a_member_that_no_set_fits(spark):
+    full = ["bite", "tackle", "crunch", "swordsdance"]
+    assert _candidates(spark, [("s", "choiceband", full)]) == [(None, "choiceband", None, tuple(full))]
+    # Joined moves are not checked against the item.
+    assert {(item, m) for _, item, _, m in _candidates(spark, [("s", "choiceband", full)], join_moves=True)} == {("choiceband", tuple(full))}
+    # One likely move cannot fill three free slots.
+    assert _candidates(spark, [("t", None, ["bite"])]) == [(None, None, None, ("bite",))]
+    assert _candidates(spark, [(None, None, ["bite"])]) == [("serious:85,85,85,85,85,85", "unknown_item", None, ("bite",))]
 
 
 def test_team_sheet_layouts(spark):
