@@ -3,7 +3,7 @@
 import random
 import re
 
-from skirmish.llm.licenses import BASE_PHRASES, scan_licenses
+from skirmish.llm.licenses import BASE_PHRASES, MIN_SHARE, NOTICES, scan_licenses
 
 
 def plain_scan(text):
@@ -40,5 +40,35 @@ def test_notices(spark):
     assert {r.doc_id: r.labels for r in scan_licenses(docs).collect()} == {label: label for label in texts}
 
 
+def plain_notices(text):
+    """Every notice tried at every place."""
+    words, found = text.split(), {}
+    for notice in NOTICES:
+        wanted, key = notice.text.split(), notice.key.split()
+        at = next(i for i in range(len(wanted)) if wanted[i:i + len(key)] == key)
+        for start in range(-len(wanted), len(words)):
+            if start + at >= 0 and words[start + at:start + at + len(key)] == key:
+                same = sum(0 <= start + i < len(words) and words[start + i] == word for i, word in enumerate(wanted))
+                found[notice.label] = max(found.get(notice.label, 0), same / len(wanted))
+    return {label for label, share in found.items() if share >= MIN_SHARE}, max(found.values(), default=0)
+
+
+def test_edited_notices_match_search_at_every_place(spark):
+    rng = random.Random(4)
+    vocabulary = sorted({word for notice in NOTICES for word in notice.text.split()})
+    texts = []
+    for notice in NOTICES * 12:  # words replaced by others of the notices, added or cut at the ends
+        words = [rng.choice(vocabulary) if rng.random() < 0.15 else word for word in notice.text.split()]
+        texts.append(" ".join(rng.choices(vocabulary, k=rng.randint(0, 9)) + words[rng.choice([0, 0, 1, 3]):] + rng.choices(vocabulary, k=rng.randint(0, 9))))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    labelled = 0
+    for row in scan_licenses(docs).collect():
+        labels, score = plain_notices(texts[row.doc_id])
+        assert set(filter(None, row.labels.split(","))) - set(row.base_labels.split(",")) == labels, texts[row.doc_id]
+        assert abs(row.score - score) < 1e-9 or score < MIN_SHARE
+        labelled += bool(labels)
+    assert labelled > 50
+
+
 def test_empty_table(spark):
     assert scan_licenses(spark.createDataFrame([], "doc_id long, text string")).count() == 0
