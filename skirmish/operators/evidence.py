@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from skirmish.functions.keys import to_key
 from skirmish.operators import battlestate as bs
 from skirmish.operators import eventlog as el
-from skirmish.operators.game import stat_value
-from skirmish.operators.snapshots import carried, stage_multiplier
+from skirmish.operators.game import BASE_COLUMNS, stat_value
+from skirmish.operators.snapshots import carried, effective_speeds
 from skirmish.sources.protocol import member_nick, member_side
 
 CHOICE_ITEMS = ["choicescarf", "choiceband", "choicespecs"]
@@ -26,10 +26,10 @@ IMMUNE_TO_POISON_ABILITIES = ["immunity", "pastelveil"]
 # Moves whose power depends on weight or speed, which the damage bounds cannot model.
 WEIGHT_BASED_MOVES = ["heavyslam", "heatcrash", "lowkick", "grassknot"]
 SPEED_BASED_MOVES = ["gyroball", "electroball"]
-# Best-case speed spreads the speed test assumes: (nature, speed EVs).
-FASTEST = ("jolly", 252)
-SLOWEST = ("quiet", 0)
-RANDOM_SPREAD = ("serious", 85)
+# Stats for which the tests assume the opponent's best spread, with its effort values; random battles have fixed ones.
+EXTREME_STATS = ["spe", "atk", "spa"]
+MOST_EVS = 252
+RANDOM_EVS = 85
 ABOVE_MAX_ROLL = 1.2
 BELOW_MIN_ROLL = 0.8
 POWER_ITEM_BOOST = 1.5
@@ -90,55 +90,72 @@ def item_exclusions(ev: DataFrame, moves: DataFrame, species: DataFrame) -> Data
                         F.col("f.rule").alias("rule"))
 
 
-def infer_speed_item(ev: DataFrame, species: DataFrame, moves: DataFrame, natures: DataFrame) -> DataFrame:
+def while_unknown(rows: DataFrame, ev: DataFrame) -> DataFrame:
+    """The rows (``battle_id, side, nickname, seq`` and others) at which the log had not told the member's item yet."""
+    told = bs.attribute_states(bs.attribute_facts(ev)).select(
+        "battle_id", "side", "nickname", "seq", F.coalesce("item", F.lit("")).alias("told_item"))
+    latest = carried(rows, told, ["battle_id", "side", "nickname"], ["told_item"])
+    return latest.where(F.coalesce("told_item", F.lit(bs.UNKNOWN_ITEM)) == bs.UNKNOWN_ITEM).select(*rows.columns)
+
+
+def extreme_states(states: DataFrame, species: DataFrame) -> DataFrame:
+    """Turn states (with ``format``) whose opponent has the speed, attack and special attack of the spread that explains most.
+
+    That is the greatest value its species can have, under trick room the least speed. Random battles have a
+    fixed neutral spread. ``species`` is the species table by generation; adds the ``abilities`` a species can have.
+    """
+    dim = species.select("gen", F.col("id").alias("species"), *[F.col(BASE_COLUMNS[s]).alias(f"base_{s}") for s in EXTREME_STATS],
+                         F.transform("abilities", lambda a: to_key(a)).alias("abilities"))
+    rows = states.join(dim, ["gen", "species"], "left")
+    random = F.col("format").contains("random")
+
+    def extreme(stat: str) -> Column:
+        slowest = F.col("trick_room") if stat == "spe" else F.lit(False)
+        evs = F.when(random, RANDOM_EVS).when(slowest, 0).otherwise(MOST_EVS)
+        return stat_value(stat, F.col(f"base_{stat}"), evs, F.col("level"), F.col("species"),
+                          F.when(~random & ~slowest, stat), F.when(~random & slowest, stat))
+    ours = F.col("side") == F.col("observer_side")
+    return rows.withColumns({s: F.when(ours, F.col(s)).otherwise(extreme(s)) for s in EXTREME_STATS}).select(*states.columns, "abilities")
+
+
+def infer_speed_item(ev: DataFrame, extremes: DataFrame, moves: DataFrame) -> DataFrame:
     """A choice scarf when the opponent moved first in a frame of exactly two
-    equal-priority moves although its best-case speed is below ours.
+    equal-priority moves although its best-case effective speed is below ours
+    (trick room reverses the test).
 
-    Best case is a speed-raising nature with 252 EVs (random battles: the
-    fixed neutral spread; trick room: the slowest spread and a reversed
-    test). Our speed is the active member's stat from the latest request.
-    Skipped when the species may have prankster.
+    ``extremes`` are the ``extreme_states`` of the same events. Skipped when the
+    item is known, when the species may have prankster, and when another
+    member than at the start of the turn moves.
     """
-    frame_moves = ev.where(F.col("tag") == "move").select(
-        "battle_id", "frame_no", "seq", "side", "observer_side", "format", member_nick(_arg(0)).alias("nickname"),
-        to_key(_arg(1)).alias("move"))
-    mv = moves.select(F.col("id").alias("move"), F.coalesce("priority", F.lit(0)).alias("prio"))
-    fm = frame_moves.join(mv, "move", "left").withColumn("prio", F.coalesce("prio", F.lit(0)))
-    per = fm.groupBy("battle_id", "frame_no").agg(
-        F.count(F.lit(1)).alias("n"), F.sort_array(F.collect_list(F.struct("seq", "side", "nickname", "prio")))
-        .alias("m"), F.first("observer_side").alias("observer_side"), F.first("format").alias("format"))
-    cand = per.where((F.col("n") == 2) & (F.col("m")[0]["side"] != F.col("observer_side"))
-                     & (F.col("m")[0]["prio"] == F.col("m")[1]["prio"])).select(
-        "battle_id", "frame_no", F.col("m")[0]["seq"].alias("seq"), F.col("m")[0]["side"].alias("side"),
-        F.col("m")[0]["nickname"].alias("nickname"), F.col("m")[1]["nickname"].alias("own_nick"), "format")
-    sp = species_abilities(ev, species)
-    cand = cand.join(sp, ["battle_id", "side", "nickname"], "left").where(
-        ~F.exists(F.coalesce("abilities", F.array().cast("array<string>")), lambda a: a == "prankster"))
-    cond = bs.condition_timeline(ev)
-    trick = carried(cand.select("battle_id", "seq"), cond.where(F.col("condition") == "trickroom").select(
-        "battle_id", "seq", F.col("value").alias("trick")), ["battle_id"], ["trick"])
-    boosts = el.boost_timeline(ev).where(F.col("stat") == "spe").select("battle_id", "side", "seq", "stage")
-    switches = ev.where(F.col("tag").isin(*el.SWITCH_TAGS) & F.col("side").isNotNull()).select(
-        "battle_id", "side", "seq", F.lit(0).alias("stage"))
-    stage = carried(cand.select("battle_id", "side", "seq"), boosts.unionByName(switches), ["battle_id", "side"], ["stage"])
-    req = el.request_snapshots(ev).where(F.col("active")).select(
-        "battle_id", "frame_no", F.col("stats").getItem("spe").alias("own_spe"))
-    own = req.withColumn("seq", F.col("frame_no")).drop("frame_no")
-    own_at = carried(cand.select("battle_id", F.col("frame_no").alias("seq")), own, ["battle_id"], ["own_spe"])
-    nat = natures.select("nature", "plus", "minus")
-    c = (cand.join(trick, ["battle_id", "seq"], "left").join(stage, ["battle_id", "side", "seq"], "left")
-         .join(own_at.withColumnRenamed("seq", "frame_no"), ["battle_id", "frame_no"], "left"))
-    tr = F.coalesce(F.col("trick"), F.lit("false")) == "true"
-    rnd = F.col("format").contains("random")
-    nature = F.when(rnd, F.lit(RANDOM_SPREAD[0])).when(tr, F.lit(SLOWEST[0])).otherwise(F.lit(FASTEST[0]))
-    evs = F.when(rnd, F.lit(RANDOM_SPREAD[1])).when(tr, F.lit(SLOWEST[1])).otherwise(F.lit(FASTEST[1]))
-    c = c.withColumn("nature", nature).join(nat, "nature", "left")
-    opp = stat_value("spe", F.col("base_spe"), evs, F.col("level"), F.col("dex_id"), F.col("plus"), F.col("minus"))
-    opp_speed = F.floor(opp * stage_multiplier(F.col("stage")))
-    scarf = F.when(tr, opp_speed > F.col("own_spe")).otherwise(F.col("own_spe") > opp_speed)
-    return c.where(scarf).select("battle_id", "side", "nickname", "seq", F.lit("choicescarf").alias("item"),
-                                 F.lit("inferred").alias("verdict"), opp_speed.alias("opponent_speed"),
-                                 F.col("own_spe").alias("own_speed"))
+    turns = el.assign_turns(ev).select("battle_id", "seq", "turn")
+    used = ev.where(F.col("tag") == "move").select(
+        "battle_id", "frame_no", "seq", "side", "observer_side", member_nick(_arg(0)).alias("nickname"), to_key(_arg(1)).alias("move"))
+    priorities = moves.select(F.col("id").alias("move"), "priority")
+    frames = used.join(priorities, "move", "left").groupBy("battle_id", "frame_no").agg(
+        F.sort_array(F.collect_list(F.struct("seq", "side", "nickname", F.coalesce("priority", F.lit(0)).alias("priority")))).alias("m"),
+        F.first("observer_side").alias("observer_side"))
+    first, second = F.get("m", F.lit(0)), F.get("m", F.lit(1))
+    pairs = frames.where((F.size("m") == 2) & (first.side != F.col("observer_side")) & (second.side == F.col("observer_side"))
+                         & (first.priority == second.priority)).select(
+        "battle_id", first.seq.alias("seq"), first.side.alias("side"), first.nickname.alias("nickname"), second.nickname.alias("own_nickname"))
+    speeds = extremes.select("battle_id", "turn", "side", "nickname", "trick_room", "abilities").join(
+        effective_speeds(extremes).select("battle_id", "turn", "side", "speed"), ["battle_id", "turn", "side"])
+    theirs = speeds.withColumnRenamed("speed", "opponent_speed")
+    ours = speeds.select("battle_id", "turn", F.col("side").alias("own_side"), F.col("nickname").alias("own_nickname"), F.col("speed").alias("own_speed"))
+    compared = (pairs.join(turns, ["battle_id", "seq"]).join(theirs, ["battle_id", "turn", "side", "nickname"])
+                .join(ours, ["battle_id", "turn", "own_nickname"]).where("side <> own_side"))
+    prankster = F.coalesce(F.array_contains("abilities", "prankster"), F.lit(False))
+    outsped = F.when(F.col("trick_room"), F.col("opponent_speed") > F.col("own_speed")).otherwise(F.col("own_speed") > F.col("opponent_speed"))
+    return while_unknown(compared.where(outsped & ~prankster), ev).select(
+        "battle_id", "side", "nickname", "seq", F.lit("choicescarf").alias("item"), F.lit("inferred").alias("verdict"),
+        "opponent_speed", "own_speed")
+
+
+def moves_that_hit(ev: DataFrame, damage: DataFrame) -> DataFrame:
+    """Moves that did damage in each turn, ``battle_id, turn, side, move, ord``, also those never seen before."""
+    hits = damage.join(el.assign_turns(ev).select("battle_id", "seq", "turn"), ["battle_id", "seq"])
+    return hits.select("battle_id", "turn", member_side(F.col("attacker")).alias("side"), to_key(F.col("move")).alias("move"),
+                       F.lit(1).alias("ord")).distinct()
 
 
 def infer_power_item(ev: DataFrame, damage: DataFrame, matchups: DataFrame, moves: DataFrame,
@@ -146,10 +163,10 @@ def infer_power_item(ev: DataFrame, damage: DataFrame, matchups: DataFrame, move
     """Choice band or specs from damage above 1.2 x the largest roll without
     the item; ruled out by damage below 0.8 x the smallest roll with it
     (x 1.5) when more than 1 HP is left. Skips crits, weight- and
-    speed-based moves and members whose choice items are already excluded.
+    speed-based moves, known items and members whose choice items were excluded before.
 
     ``damage`` is the damage attribution (share of the defender's max HP),
-    ``matchups`` the damage rolls (in HP) at the turn of the move.
+    ``matchups`` the damage rolls (in HP) of the ``moves_that_hit`` for the ``extreme_states``.
     """
     turn_of = el.assign_turns(ev).select("battle_id", "seq", "turn")
     d = damage.where(~F.col("crit")).join(turn_of, ["battle_id", "seq"]).select(
@@ -164,17 +181,17 @@ def infer_power_item(ev: DataFrame, damage: DataFrame, matchups: DataFrame, move
                             F.array_min("rolls").alias("lo"), F.array_max("rolls").alias("hi"))
     j = d.join(rolls, ["battle_id", "turn", "side", "nickname", "defender", "move"])
     mv = moves.select(F.col("id").alias("move"), "category")
-    excluded = exclusions.where(F.col("item").isin("choiceband", "choicespecs")).select(
-        "battle_id", "side", "nickname", F.lit(True).alias("excluded")).distinct()
+    excluded = exclusions.where(F.col("item").isin("choiceband", "choicespecs")).groupBy("battle_id", "side", "nickname").agg(
+        F.min("seq").alias("excluded_seq"))
     j = j.join(mv, "move", "left").join(excluded, ["battle_id", "side", "nickname"], "left").where(
-        F.col("excluded").isNull() & F.col("category").isin("physical", "special"))
+        (F.col("excluded_seq").isNull() | (F.col("excluded_seq") > F.col("seq"))) & F.col("category").isin("physical", "special"))
     dealt = F.col("percent_damage") * F.col("defender_max_hp")
     left = F.col("defender_max_hp") * (1 - F.col("percent_damage"))
     verdict = (F.when(dealt > F.col("hi") * ABOVE_MAX_ROLL, F.lit("inferred"))
                .when((dealt < F.col("lo") * POWER_ITEM_BOOST * BELOW_MIN_ROLL) & (left > 1), F.lit("ruled_out")))
     item = F.when(F.col("category") == "physical", F.lit("choiceband")).otherwise(F.lit("choicespecs"))
-    return j.select("battle_id", "side", "nickname", "seq", item.alias("item"), verdict.alias("verdict")).where(
-        F.col("verdict").isNotNull())
+    found = j.select("battle_id", "side", "nickname", "seq", item.alias("item"), verdict.alias("verdict"))
+    return while_unknown(found.where(F.col("verdict").isNotNull()), ev)
 
 
 def infer_hazard_boots(ev: DataFrame, species: DataFrame) -> DataFrame:
@@ -183,7 +200,7 @@ def infer_hazard_boots(ev: DataFrame, species: DataFrame) -> DataFrame:
 
     Only the first applicable hazard is tested, in the order stealth rock,
     spikes, toxic spikes, sticky web, honouring flying, levitate, poison and
-    steel immunities. Skipped when the species may have magic guard.
+    steel immunities. Skipped when the item is known or the species may have magic guard.
     """
     opp = _opponent(ev)
     sw = ev.where((F.col("tag") == "switch") & (F.col("side") == opp)).select(
@@ -215,6 +232,7 @@ def infer_hazard_boots(ev: DataFrame, species: DataFrame) -> DataFrame:
               .when((h.getItem("stickyweb") > 0) & grounded, F.lit("stickyweb")))
     s = s.where(~F.array_contains(abil, "magicguard")).select("battle_id", "frame_no", "seq", "side", "nickname",
                                                              hazard.alias("hazard")).where(F.col("hazard").isNotNull())
+    s = while_unknown(s, ev)
     seg_end = F.col("tag").isin(*el.SEGMENT_END_TAGS)
     later = ev.select("battle_id", "frame_no", F.col("seq").alias("e_seq"), "tag", "args", "side",
                       seg_end.alias("is_end"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skirmish.operators import battlestate as bs
 from skirmish.operators import boxscores as box
@@ -231,21 +232,28 @@ def item_exclusions(spark: SparkSession, data_dir: str) -> DataFrame:
     return shared_table(spark, "item_exclusions", _evidence_inputs(data_dir), build)
 
 
+def _extreme_states(spark: SparkSession, data_dir: str) -> DataFrame:
+    formats = _events(spark, data_dir).groupBy("battle_id").agg(F.min("format").alias("format"))
+    return evd.extreme_states(_turn_states(spark, data_dir).join(formats, "battle_id"), _species_by_gen(spark, data_dir))
+
+
 def infer_speed_item(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choice scarves inferred from opponents outspeeding their best possible speed."""
     def build() -> DataFrame:
-        species, moves, _, natures = _dims(spark, data_dir)
-        return evd.infer_speed_item(_events(spark, data_dir), species, moves, natures)
+        _, moves, _, _ = _dims(spark, data_dir)
+        return evd.infer_speed_item(_events(spark, data_dir), _extreme_states(spark, data_dir), moves)
     return shared_table(spark, "speed_items", _evidence_inputs(data_dir), build)
 
 
 def infer_power_item(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choice band or specs inferred or ruled out from damage against computed bounds."""
     def build() -> DataFrame:
-        _, moves, _, _ = _dims(spark, data_dir)
+        _, moves, chart, _ = _dims(spark, data_dir)
         ev = _events(spark, data_dir)
-        return evd.infer_power_item(ev, el.attribute_damage(ev), damage_matchups(spark, data_dir), moves,
-                                    item_exclusions(spark, data_dir))
+        damage = el.attribute_damage(ev)
+        rolls = mu.damage_matchups(mu.damage_modifiers(_extreme_states(spark, data_dir), evd.moves_that_hit(ev, damage),
+                                                       _moves_by_gen(spark, data_dir), chart))
+        return evd.infer_power_item(ev, damage, rolls, moves, item_exclusions(spark, data_dir))
     return shared_table(spark, "power_items", _evidence_inputs(data_dir), build)
 
 
