@@ -17,6 +17,7 @@ from skirmish.operators import battlestate as bs
 from skirmish.operators import eventlog as el
 from skirmish.operators.game import BASE_COLUMNS, stat_value
 from skirmish.operators.snapshots import carried, effective_speeds
+from skirmish.session import stacked
 from skirmish.sources.protocol import member_nick, member_side
 
 CHOICE_ITEMS = ["choicescarf", "choiceband", "choicespecs"]
@@ -285,9 +286,7 @@ def resolved_beliefs(ev: DataFrame, exclusions: DataFrame, inferred: list[DataFr
                              F.col("item").alias("value"))
     parts = [revealed, excl] + [d.select("battle_id", "side", "nickname", "seq", F.col("verdict").alias("kind"),
                                          F.col("item").alias("value")) for d in inferred]
-    facts = parts[0]
-    for p in parts[1:]:
-        facts = facts.unionByName(p)
+    facts = stacked(*parts)
     opp = ev.select("battle_id", "observer_side").distinct().select(
         "battle_id", F.when(F.col("observer_side") == "p1", "p2").otherwise("p1").alias("side"))
     members = bs.roster(ev).join(opp, ["battle_id", "side"]).select("battle_id", "side", "nickname")

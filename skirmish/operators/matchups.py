@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from skirmish.functions.keys import to_key
 from skirmish.operators import eventlog as el
 from skirmish.operators.snapshots import BOOSTS, effective_speeds, stage_multiplier
+from skirmish.session import stacked
 
 # Damage rolls as fractions of the maximum: the three summary rolls, or all sixteen.
 ROLLS_3 = [0.85, 0.925, 1.0]
@@ -67,8 +68,8 @@ def known_moves(states: DataFrame, history: DataFrame) -> DataFrame:
         "battle_id", "turn", "side", F.posexplode(F.array_distinct("moves")).alias("ord", "move"))
     theirs = states.where(F.col("side") != F.col("observer_side")).select("battle_id", "turn", "side", "nickname", "seq").join(
         history.select("battle_id", "side", "nickname", "move", "ord", "first_seq"), ["battle_id", "side", "nickname"])
-    return own.select("battle_id", "turn", "side", "move", (F.col("ord") + 1).alias("ord")).unionByName(
-        theirs.where("first_seq < seq").select("battle_id", "turn", "side", "move", "ord"))
+    return stacked(own.select("battle_id", "turn", "side", "move", (F.col("ord") + 1).alias("ord")),
+                   theirs.where("first_seq < seq").select("battle_id", "turn", "side", "move", "ord"))
 
 
 def with_effects(moves: DataFrame, chart: DataFrame) -> DataFrame:
@@ -89,7 +90,7 @@ def damage_modifiers(states: DataFrame, known: DataFrame, moves: DataFrame, char
     Keeps the members (``own``, ``target``) and the move's fields for further arithmetic.
     """
     pairs = facing_pairs(states).withColumn("gen", F.col("own.gen"))
-    rows = pairs.join(known, ["battle_id", "turn", "side"]).join(with_effects(moves, chart), ["gen", "move"])
+    rows = pairs.join(known, ["battle_id", "turn", "side"]).join(F.broadcast(with_effects(moves, chart)), ["gen", "move"])
     physical, special, kind = F.col("category") == "physical", F.col("category") == "special", F.col("type")
     typed = F.aggregate(F.array_distinct("target.types"), F.lit(1.0), lambda acc, t: acc * F.coalesce(F.try_element_at("effects", t), F.lit(1.0)))
     stab = F.array_contains("own.types", kind)

@@ -59,8 +59,7 @@ def enumerate_candidate_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _battle_context(spark: SparkSession, data_dir: str):
     frames = read_table(spark, data_dir, "frames")
-    files = read_table(spark, data_dir, "dex_files")
-    species, moves, chart, natures = dex.species(files), dex.moves(files), dex.type_chart(files), dex.natures(files)
+    species, moves, chart, natures = eventlog_plans._dims(spark, data_dir)
     ev = eventlog_plans._events(spark, data_dir)
     headers = el.battle_headers(ev)
     started = frames.groupBy("battle_id").agg(F.min("received_at").alias("started"))
