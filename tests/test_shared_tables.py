@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from skirmish.operators.snapshots import carried
-from skirmish.session import WRITE_SETTINGS, shared_table
+from skirmish.session import BUCKET_SETTINGS, shared_table
 
 
 def test_tables_of_one_input_are_combined_without_a_shuffle(spark, tmp_path):
@@ -13,7 +13,7 @@ def test_tables_of_one_input_are_combined_without_a_shuffle(spark, tmp_path):
     rows = spark.range(200).select(F.concat(F.lit("b"), F.col("id") % 7).alias("battle_id"), F.when(F.col("id") % 2 == 0, "p1").otherwise("p2").alias("side"),
                                    F.col("id").alias("seq"))
     rows.write.parquet(source)
-    before = {name: spark.conf.get(name, None) for name in WRITE_SETTINGS}
+    before = {name: spark.conf.get(name, None) for name in BUCKET_SETTINGS}
     marks = shared_table(spark, "marks", [source], lambda: rows, by="battle_id")
     facts = shared_table(spark, "facts", [source], lambda: rows.where("seq < 100").withColumn("value", F.col("seq") * 2), by="battle_id")
     latest = carried(marks, facts, ["battle_id", "side"], ["value"])
@@ -23,5 +23,5 @@ def test_tables_of_one_input_are_combined_without_a_shuffle(spark, tmp_path):
     expected = {(b, side, seq): max((2 * s for other, its, s in keys if (other, its) == (b, side) and s <= seq and s < 100), default=None)
                 for b, side, seq in keys}
     assert {(r.battle_id, r.side, r.seq): r.value for r in latest.collect()} == expected
-    assert {name: spark.conf.get(name, None) for name in WRITE_SETTINGS} == before
+    assert {name: spark.conf.get(name, None) for name in BUCKET_SETTINGS} == before
     assert not [t for t in spark.catalog.listTables() if t.name.startswith(("marks_", "facts_"))]
