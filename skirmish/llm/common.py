@@ -1,7 +1,10 @@
-"""Steps that several text operators share: stored intermediate tables and connected components."""
+"""Steps that several text operators share: stored intermediate tables and connected components, portions of text, mixed numbers."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +23,23 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def portions(texts: list[str], characters: int = 1 << 20) -> Iterator[tuple[int, int]]:
+    """Ranges of texts with about so many characters together, to bound the memory for what is derived from them."""
+    start = held = 0
+    for end, text in enumerate(texts, 1):
+        held += len(text)
+        if held >= characters or end == len(texts):
+            yield start, end
+            start, held = end, 0
+
+
+def mixed(x: np.ndarray) -> np.ndarray:
+    """Spread 64-bit numbers evenly (the finaliser of SplitMix64)."""
+    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return x ^ (x >> np.uint64(31))
+
+
 def ascii_lower(text: Column) -> Column:
     """Lower-case A-Z and leave every other character as it is."""
     return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skirmish.llm.common import fresh, stored
+from skirmish.llm.common import fresh, mixed, portions, stored
 from skirmish.sources.tables import read_table
 
 #: Characters that may be added, left out or changed between near-equal lines.
@@ -14,6 +18,8 @@ MAX_EDITS = 2
 MIN_CHARS = 24
 #: Lines whose text is looked up by broadcasting their hashes (8 bytes each); beyond it by a shuffled join.
 BROADCAST_LINES = 500_000
+#: Odd number whose powers weigh the characters of a line.
+BASE = 0x9E3779B97F4A7C15
 LINE_SCHEMA = ["line_hash", "line_check"]
 
 
@@ -23,36 +29,56 @@ def numbered_lines(docs: DataFrame) -> DataFrame:
     return lines.select("*", F.xxhash64("line").alias("line_hash"), F.xxhash64("line", F.lit(1)).alias("line_check"))
 
 
-def _segment(length: Column, i: int, edits: int) -> tuple[Column, Column]:
-    """Start (from 0) and length of segment ``i`` of a line cut into edits + 1 segments, the last ones longer by one."""
+def _segment(length: np.ndarray, i: int, edits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Starts (from 0) and lengths of segment ``i`` of lines cut into edits + 1 segments, the last ones longer by one."""
     count = edits + 1
-    size, short = F.floor(length / count).cast("int"), count - length % count
-    return i * size + F.greatest(i - short, F.lit(0)), size + F.when(short <= i, 1).otherwise(0)
+    size, short = length // count, count - length % count
+    return i * size + np.maximum(i - short, 0), size + (short <= i)
 
 
-def segment_keys(line: Column, edits: int) -> tuple[Column, Column]:
-    """Hashes under which a line is indexed, and under which it looks for lines as long or shorter.
+def segment_keys(lines: list[str], edits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each line: hashes under which it is indexed, hashes under which it looks for lines as long or shorter, and its letter parity.
 
     Of edits + 1 segments at least one survives all edits. In a line longer by ``more`` it stands
     shifted by at most the edits before it, and what follows it by at most the edits left, which
-    bounds the starts to look up for each segment and length.
+    bounds the starts to look up for each segment and length. Lines have more than 2 * edits characters.
+
+    The parity's 64 bits each tell whether the characters that fall to it are odd in number; an edit changes at most two.
     """
-    length = F.char_length(line)
+    codes = np.frombuffer("".join(lines).encode("utf-32-le"), dtype="<u4").astype(np.uint64)
+    length = np.fromiter(map(len, lines), dtype=np.int64, count=len(lines))
+    begin = np.cumsum(length) - length
+    parity = np.bitwise_xor.reduceat(np.uint64(1) << (codes & np.uint64(63)), begin)
+    # Sums of characters times powers of a number; its inverse's powers make the sum of a segment the same at any place.
+    powers, inverse = (np.multiply.accumulate(np.full(len(codes) + 1, base, dtype=np.uint64)) for base in (BASE, pow(BASE, -1, 1 << 64)))
+    sums = np.concatenate((np.zeros(1, dtype=np.uint64), np.cumsum(mixed(codes + np.uint64(1)) * powers[:-1], dtype=np.uint64)))
+
+    def key(size_of: np.ndarray, i: int, start: np.ndarray, size: np.ndarray) -> np.ndarray:
+        at = begin + start
+        return mixed((sums[at + size] - sums[at]) * inverse[at] + mixed((size_of * (edits + 1) + i).astype(np.uint64))).view(np.int64)
+
     indexed, looked_up = [], []
     for i in range(edits + 1):
-        start, size = _segment(length, i, edits)
-        indexed.append(F.xxhash64(length, F.lit(i), F.substr(line, start + 1, size)))
+        indexed.append(key(length, i, *_segment(length, i, edits)))
         for more in range(edits + 1):
             start, size = _segment(length - more, i, edits)
             for shift in range(max(-i, more - (edits - i)), min(i, more + edits - i) + 1):
-                looked_up.append(F.when(start + shift >= 0, F.xxhash64(length - more, F.lit(i), F.substr(line, start + shift + 1, size))))
-    return F.array(*indexed), F.array_compact(F.array(*looked_up))
+                looked_up.append(key(length - more, i, start + shift, size))
+    return np.stack(indexed, axis=1), np.stack(looked_up, axis=1), parity.view(np.int64)
+
 
+def line_keys(lines: DataFrame, edits: int) -> DataFrame:
+    """(line_hash, parity, indexed, looked_up) for every row of ``lines`` (line_hash, line)."""
+    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch["line"].to_pylist()
+            for start, end in portions(texts):
+                indexed, looked_up, parity = segment_keys(texts[start:end], edits)
+                lists = [pa.ListArray.from_arrays(np.arange(0, keys.size + 1, keys.shape[1], dtype=np.int32), keys.ravel()) for keys in (indexed, looked_up)]
+                yield pa.RecordBatch.from_arrays([batch["line_hash"].slice(start, end - start), pa.array(parity), *lists],
+                                                 names=["line_hash", "parity", "indexed", "looked_up"])
 
-def letter_parity(line: Column) -> Column:
-    """64 bits, each telling whether the characters that fall to it are odd in number; an edit changes at most two."""
-    bits = F.array(*(F.lit(1 << k if k < 63 else -(1 << 63)).cast("long") for k in range(64)))
-    return F.aggregate(F.split(line, ""), F.lit(0).cast("long"), lambda found, c: found.bitwiseXOR(F.get(bits, F.ascii(c).bitwiseAND(F.lit(63)))))
+    return lines.select("line_hash", "line").mapInArrow(keyed, "line_hash long, parity long, indexed array<long>, looked_up array<long>")
 
 
 def within_edits(left: Column, right: Column, edits: int) -> Column:
@@ -89,9 +115,7 @@ def near_equal_lines(lines: DataFrame, edits: int = MAX_EDITS) -> DataFrame:
     """(a, b): hashes of different lines at most ``edits`` apart; ``lines`` has line_hash and line."""
     spark = lines.sparkSession
     long = lines.where(F.char_length("line") >= MIN_CHARS)
-    indexed, looked_up = segment_keys(F.col("line"), edits)
-    keys = stored(long.groupBy("line_hash").agg(F.any_value(indexed).alias("indexed"), F.any_value(looked_up).alias("looked_up"),
-                                                 F.any_value(letter_parity(F.col("line"))).alias("parity")), "line-keys")
+    keys = stored(line_keys(long, edits).groupBy("line_hash").agg(*(F.any_value(name).alias(name) for name in ("indexed", "looked_up", "parity"))), "line-keys")
     index = keys.select(F.col("line_hash").alias("a"), F.col("parity").alias("parity_a"), F.explode("indexed").alias("key"))
     probes = keys.select(F.col("line_hash").alias("b"), F.col("parity").alias("parity_b"), F.explode("looked_up").alias("key"))
     similar = (F.col("a") != F.col("b")) & (F.bit_count(F.col("parity_a").bitwiseXOR(F.col("parity_b"))) <= 2 * edits)

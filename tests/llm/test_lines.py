@@ -2,9 +2,10 @@
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
-from skirmish.llm.lines import MIN_CHARS, drop_repeated_lines, line_repeats, within_edits
+from skirmish.llm.lines import MIN_CHARS, drop_repeated_lines, line_repeats, segment_keys, within_edits
 
 
 def distance(a, b):
@@ -32,6 +33,19 @@ def test_edit_distance(spark):
     assert all(r.near == (distance(r.a, r.b) <= 2) for r in rows)
 
 
+@pytest.mark.parametrize("edits", [1, 2, 3])
+def test_near_equal_lines_share_a_key(edits):
+    rng = random.Random(edits)
+    lines = ["".join(rng.choice("abcdé \U0001F600") for _ in range(rng.randint(MIN_CHARS + edits, 90))) for _ in range(500)]
+    near = [edited(rng, line, edits) for line in lines]
+    indexed, looked_up, parity = segment_keys(lines + near, edits)
+    for i, j in zip(range(500), range(500, 1000)):
+        short, long = sorted((i, j), key=lambda k: len((lines + near)[k]))
+        assert set(indexed[short].tolist()) & set(looked_up[long].tolist())
+        assert (int(parity[i]) ^ int(parity[j])).bit_count() <= 2 * edits
+    assert len(set(indexed[:500].ravel().tolist())) == 500 * (edits + 1)
+
+
 def test_repeats_match_all_pairs(spark):
     rng = random.Random(10)
     lines = ["".join(rng.choice("abcdé ") for _ in range(rng.randint(1, 60))) + "." for _ in range(40)] + [" ", "", "long " * 4000]
