@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import time
 
+import pyarrow.parquet as pq
+
 from skirmish.llm.common import stored
 
 
@@ -21,3 +23,9 @@ def test_a_stored_step_leaves_no_shuffle_files(spark):
         time.sleep(0.2)
     assert not _shuffle_files(spark) - before
     assert table.count() == 7
+
+
+def test_a_stored_step_is_compressed_well(spark):
+    table = stored(spark.range(1000).selectExpr("id", "repeat(string(id), 20) AS text"), "texts")
+    codecs = {pq.ParquetFile(path.removeprefix("file://")).metadata.row_group(0).column(1).compression for path in table.inputFiles()}
+    assert codecs == {"ZSTD"}
