@@ -27,7 +27,7 @@ BITS = 26
 #: Share of the texts in the sample, and the part of a phrase's expected count that proposes it.
 SAMPLE, LENIENCE = 1 / 16, 0.35
 #: Text counted at once, in bytes, and words whose hashes a task remembers at most.
-PORTION, MEMORY = 1 << 23, 400_000
+PORTION, MEMORY = 1 << 22, 400_000
 
 #: Upper to lower case for A-Z, tabs to spaces, and a byte that no text holds for the ends of pieces.
 _PLAIN = bytes(b + 32 if 65 <= b <= 90 else 255 if b in b".,;:!?\n\v\f\r" else 32 if b == 9 else b for b in range(256))

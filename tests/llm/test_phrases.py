@@ -2,11 +2,13 @@
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 
+import numpy as np
 import pytest
 
-from skirmish.llm.phrases import collocations
+from skirmish.llm.phrases import BITS, PORTION, Hashes, _phrase_counts, collocations
 
 
 def plain_collocations(rows, least, top):
@@ -57,3 +59,13 @@ def test_phrases_match_plain_counts(spark, sample):
 
 def test_empty_table(spark):
     assert collocations(spark.createDataFrame([], "lang string, text string")).collect() == []
+
+
+def test_a_portion_of_text_is_counted_in_little_memory():
+    text = b" ".join(b"w%d" % (i * i % 9973) for i in range(PORTION // 5))[:PORTION]
+    tracemalloc.start()
+    for counts in _phrase_counts("en", [text], Hashes(), np.zeros(1 << BITS - 3, dtype=np.uint8), None):
+        assert counts.num_columns == 5
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 140_000_000, peak
