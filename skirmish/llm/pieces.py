@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType
 
+from skirmish.llm.common import mixed, portions
 from skirmish.sources.tables import read_table
 
 #: Pre-tokens, which no piece crosses: a word with the spaces before it, other spaces, line ends.
@@ -21,7 +22,7 @@ PRETOKEN = re.compile(r" *[^ \n]+| +|\n")
 #: Pre-tokens whose results a task remembers at most; beyond that it starts afresh.
 MEMORY = 600_000
 #: Edges of the lattices that a task remembers, 16 bytes each; beyond that it starts afresh.
-EDGES = 8_000_000
+EDGES = 4_000_000
 #: Marks, above any piece id, a character that is written as several byte pieces.
 SPELLED = 1 << 24
 
@@ -67,16 +68,6 @@ def default_model() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
-def _portions(texts: list[str], characters: int = 1 << 20) -> Iterator[tuple[int, int]]:
-    """Ranges of texts with about so many characters together, to bound the memory for their words."""
-    start = held = 0
-    for end, text in enumerate(texts, 1):
-        held += len(text)
-        if held >= characters or end == len(texts):
-            yield start, end
-            start, held = end, 0
-
-
 def trie_steps(words: Iterable[str]) -> Iterator[tuple[str, int]]:
     """Visit the trie of ``words`` depth first: (word, end) for each new node, ``end`` characters deep.
 
@@ -123,7 +114,7 @@ def token_counts(docs: DataFrame, model_file: str) -> DataFrame:
         known: dict[str, int] = {}
         for batch in batches:
             texts, rows = batch.fillna("").tolist(), []
-            for start, end in _portions(texts):
+            for start, end in portions(texts):
                 split = [PRETOKEN.findall(text) for text in texts[start:end]]
                 if len(known) > MEMORY:
                     known.clear()
@@ -146,10 +137,12 @@ class Lattices:
 
     def __init__(self, pieces: Pieces):
         self.pieces, self.last, self.states, self.edges = pieces, {}, 1, 1
-        self.ids, self.back, self.upto = np.array([-1], dtype=np.int32), np.array([0], dtype=np.int32), np.array([1.0])
+        # Room for all edges from the start, so that growing arrays are not copied; memory is taken only as they fill.
+        self.ids, self.back, self.upto = (np.empty(EDGES + EDGES // 2, dtype=kind) for kind in (np.int32, np.int32, np.float64))
+        self.ids[0], self.back[0], self.upto[0] = -1, 0, 1.0
 
     def _store(self, *columns: list) -> None:
-        """Append edges to the arrays, which grow by half when full, and empty the lists."""
+        """Append edges to the arrays, which grow by half if they are full, and empty the lists."""
         end = self.edges + len(columns[0])
         for name, column in zip(("ids", "back", "upto"), columns):
             if end > len(array := getattr(self, name)):
@@ -200,16 +193,9 @@ class Lattices:
         return drawn, length
 
 
-def _mixed(x: np.ndarray) -> np.ndarray:
-    """Spread 64-bit numbers evenly (the finaliser of SplitMix64)."""
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
-
-
 def _uniform(keys: np.ndarray) -> np.ndarray:
     """Numbers in [0, 1) that depend on the keys alone."""
-    return (_mixed(keys * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(40)) / float(1 << 24)
+    return (mixed(keys * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(40)) / float(1 << 24)
 
 
 def _spell(ids: np.ndarray, first_byte: int) -> list[int]:
@@ -229,8 +215,8 @@ def sample_pieces(docs: DataFrame, model_file: str, key: str = "doc_id", seed: i
     def sampled(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
         lattices = Lattices(pieces)
         for batch, keys in batches:
-            texts, rows, keys = batch.fillna("").tolist(), [], _mixed(keys.to_numpy(dtype=np.int64).view(np.uint64))
-            for start, end in _portions(texts):
+            texts, rows, keys = batch.fillna("").tolist(), [], mixed(keys.to_numpy(dtype=np.int64).view(np.uint64))
+            for start, end in portions(texts):
                 split = [PRETOKEN.findall(text) for text in texts[start:end]]
                 lengths = np.array([len(words) for words in split])
                 if lattices.edges > EDGES:

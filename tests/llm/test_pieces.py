@@ -63,3 +63,11 @@ def test_token_counts_table(spark, pieces):
         assert (r.n_pretokens, r.n_tokens) == (len(words), sum(count_words([w], pieces)[w] for w in words))
     assert token_counts(docs.limit(0), default_model()).count() == 0
     assert sample_pieces(docs.limit(0), default_model()).count() == 0
+
+
+def test_remembered_lattices_are_not_copied_as_they_grow(pieces):
+    lattices = Lattices(pieces)
+    room = lattices.upto
+    lattices.add(f" word{i}" for i in range(20_000))
+    assert lattices.edges > 20_000 and lattices.upto is room
+    assert sum(column.nbytes for column in (lattices.ids, lattices.back, lattices.upto)) < 100_000_000
