@@ -2,24 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skirmish.llm.common import fresh, mixed, portions, stored
+from skirmish.llm.common import fresh, stored
 from skirmish.sources.tables import read_table
 
 #: Characters that may be added, left out or changed between near-equal lines.
 MAX_EDITS = 2
 #: Shorter lines are compared for equality only: a few edits would change their meaning.
 MIN_CHARS = 24
-#: Lines whose text is looked up by broadcasting their hashes (8 bytes each); beyond it by a shuffled join.
-BROADCAST_LINES = 500_000
-#: Odd number whose powers weigh the characters of a line.
-BASE = 0x9E3779B97F4A7C15
+#: Up to so many hashes are broadcast to find the rows that have them; beyond it the rows are shuffled.
+BROADCAST_HASHES = 500_000
 LINE_SCHEMA = ["line_hash", "line_check"]
 
 
@@ -29,56 +23,40 @@ def numbered_lines(docs: DataFrame) -> DataFrame:
     return lines.select("*", F.xxhash64("line").alias("line_hash"), F.xxhash64("line", F.lit(1)).alias("line_check"))
 
 
-def _segment(length: np.ndarray, i: int, edits: int) -> tuple[np.ndarray, np.ndarray]:
-    """Starts (from 0) and lengths of segment ``i`` of lines cut into edits + 1 segments, the last ones longer by one."""
+def _segment(length: Column, i: int, edits: int) -> tuple[Column, Column]:
+    """Start (from 0) and length of segment ``i`` of a line cut into edits + 1 segments, the last ones longer by one."""
     count = edits + 1
-    size, short = length // count, count - length % count
-    return i * size + np.maximum(i - short, 0), size + (short <= i)
+    size, short = F.floor(length / count).cast("int"), count - length % count
+    return i * size + F.greatest(i - short, F.lit(0)), size + F.when(short <= i, 1).otherwise(0)
 
 
-def segment_keys(lines: list[str], edits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each line: hashes under which it is indexed, hashes under which it looks for lines as long or shorter, and its letter parity.
+def segment_keys(line: Column, edits: int) -> Column:
+    """Hashes under which a line meets lines at most ``edits`` apart; it is indexed under the first edits + 1 of them.
 
     Of edits + 1 segments at least one survives all edits. In a line longer by ``more`` it stands
     shifted by at most the edits before it, and what follows it by at most the edits left, which
-    bounds the starts to look up for each segment and length. Lines have more than 2 * edits characters.
-
-    The parity's 64 bits each tell whether the characters that fall to it are odd in number; an edit changes at most two.
+    bounds the starts to look up for each segment and length. Two near-equal lines thus share a key
+    under which the shorter one is indexed. Lines have at least (edits + 1) ** 2 characters.
     """
-    codes = np.frombuffer("".join(lines).encode("utf-32-le"), dtype="<u4").astype(np.uint64)
-    length = np.fromiter(map(len, lines), dtype=np.int64, count=len(lines))
-    begin = np.cumsum(length) - length
-    parity = np.bitwise_xor.reduceat(np.uint64(1) << (codes & np.uint64(63)), begin)
-    # Sums of characters times powers of a number; its inverse's powers make the sum of a segment the same at any place.
-    powers, inverse = (np.multiply.accumulate(np.full(len(codes) + 1, base, dtype=np.uint64)) for base in (BASE, pow(BASE, -1, 1 << 64)))
-    sums = np.concatenate((np.zeros(1, dtype=np.uint64), np.cumsum(mixed(codes + np.uint64(1)) * powers[:-1], dtype=np.uint64)))
-
-    def key(size_of: np.ndarray, i: int, start: np.ndarray, size: np.ndarray) -> np.ndarray:
-        at = begin + start
-        return mixed((sums[at + size] - sums[at]) * inverse[at] + mixed((size_of * (edits + 1) + i).astype(np.uint64))).view(np.int64)
-
+    length = F.char_length(line)
     indexed, looked_up = [], []
-    for i in range(edits + 1):
-        indexed.append(key(length, i, *_segment(length, i, edits)))
-        for more in range(edits + 1):
+    for more in range(edits + 1):
+        for i in range(edits + 1):
             start, size = _segment(length - more, i, edits)
             for shift in range(max(-i, more - (edits - i)), min(i, more + edits - i) + 1):
-                looked_up.append(key(length - more, i, start + shift, size))
-    return np.stack(indexed, axis=1), np.stack(looked_up, axis=1), parity.view(np.int64)
+                key = F.xxhash64(length - more, F.lit(i), F.substr(line, start + shift + 1, size))
+                (looked_up if more or shift else indexed).append(key)
+    return F.array(*indexed, *looked_up)
 
 
-def line_keys(lines: DataFrame, edits: int) -> DataFrame:
-    """(line_hash, parity, indexed, looked_up) for every row of ``lines`` (line_hash, line)."""
-    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = batch["line"].to_pylist()
-            for start, end in portions(texts):
-                indexed, looked_up, parity = segment_keys(texts[start:end], edits)
-                lists = [pa.ListArray.from_arrays(np.arange(0, keys.size + 1, keys.shape[1], dtype=np.int32), keys.ravel()) for keys in (indexed, looked_up)]
-                yield pa.RecordBatch.from_arrays([batch["line_hash"].slice(start, end - start), pa.array(parity), *lists],
-                                                 names=["line_hash", "parity", "indexed", "looked_up"])
+def pair_parity(characters: Column) -> Column:
+    """256 bits in four numbers, each telling whether the neighbouring characters that fall to it are odd in number.
 
-    return lines.select("line_hash", "line").mapInArrow(keyed, "line_hash long, parity long, indexed array<long>, looked_up array<long>")
+    An edit breaks up to two pairs of neighbours and makes up to two others, so it changes at most four bits.
+    """
+    bits = F.zip_with(characters, F.slice(characters, 2, F.size(characters)), lambda a, b: F.pmod(F.hash(a, b), F.lit(256)))
+    flipped = lambda found, bit: found.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), bit.bitwiseAND(F.lit(63))))
+    return F.array(*(F.aggregate(F.filter(bits, lambda bit: F.shiftright(bit, 6) == part), F.lit(0).cast("long"), flipped) for part in range(4)))
 
 
 def within_edits(left: Column, right: Column, edits: int) -> Column:
@@ -111,25 +89,47 @@ def within_edits(left: Column, right: Column, edits: int) -> Column:
     return F.when(F.abs(gap) > edits, False).otherwise(F.call_function("shiftright", last, gap + (edits * width + edits + 1)).bitwiseAND(F.lit(1).cast("long")) == 1)
 
 
-def near_equal_lines(lines: DataFrame, edits: int = MAX_EDITS) -> DataFrame:
-    """(a, b): hashes of different lines at most ``edits`` apart; ``lines`` has line_hash and line."""
-    spark = lines.sparkSession
+def _having(rows: DataFrame, hashes: DataFrame) -> DataFrame:
+    """The ``rows`` with one of the stored ``hashes``, a table of one column."""
+    return rows.join(F.broadcast(hashes) if hashes.count() <= BROADCAST_HASHES else hashes, hashes.columns, "left_semi")
+
+
+def lines_after_near_equal(lines: DataFrame, first: DataFrame, edits: int = MAX_EDITS) -> DataFrame:
+    """(line_hash) of the lines that come after a different line at most ``edits`` apart.
+
+    ``lines`` has line_hash and line, ``first`` each line_hash and where it comes ``first``. One
+    earlier line is enough, so lines are compared with the earliest line under each of their keys,
+    and only those still without one with all others. Texts are read for lines that share a key alone.
+    """
     long = lines.where(F.char_length("line") >= MIN_CHARS)
-    keys = stored(line_keys(long, edits).groupBy("line_hash").agg(*(F.any_value(name).alias(name) for name in ("indexed", "looked_up", "parity"))), "line-keys")
-    index = keys.select(F.col("line_hash").alias("a"), F.col("parity").alias("parity_a"), F.explode("indexed").alias("key"))
-    probes = keys.select(F.col("line_hash").alias("b"), F.col("parity").alias("parity_b"), F.explode("looked_up").alias("key"))
-    similar = (F.col("a") != F.col("b")) & (F.bit_count(F.col("parity_a").bitwiseXOR(F.col("parity_b"))) <= 2 * edits)
-    pairs = index.join(probes, "key").where(similar).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    pairs = stored(pairs.distinct(), "line-pairs")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("line_hash")).distinct()
-    if pairs.count() <= BROADCAST_LINES // 2:
-        wanted = F.broadcast(wanted)
-    texts = long.select("line_hash", "line").join(wanted, "line_hash").distinct()
-    texts = stored(texts.select("line_hash", F.split("line", "").alias("characters")), "line-texts")
+    keys = stored(long.select("line_hash", segment_keys(F.col("line"), edits).alias("keys")), "line-keys")
+    keys = keys.select("line_hash", F.posexplode("keys").alias("place", "key"))
+    shared = keys.groupBy("key").agg(F.min("line_hash").alias("low"), F.max("line_hash").alias("high"), F.min("place").alias("place"))
+    shared = stored(shared.where((F.col("low") < F.col("high")) & (F.col("place") <= edits)).select("key"), "shared-keys")
+    members = _having(keys, shared).groupBy("key", "line_hash").agg((F.min("place") <= edits).alias("indexed"))
+    members = stored(members, "key-members")
+    wanted = stored(members.select("line_hash").distinct(), "lines-with-shared-keys")
+    texts = _having(long.select("line_hash", "line"), wanted).groupBy("line_hash").agg(F.min("line").alias("line"))
+    texts = texts.select("line_hash", F.split("line", "").alias("characters"))
+    texts = stored(texts.withColumn("parity", pair_parity(F.col("characters"))), "line-texts")
+    places = _having(first, wanted).groupBy("line_hash").agg(F.min("first").alias("first"))
+    members = stored(members.join(texts.select("line_hash", "parity").join(places, "line_hash"), "line_hash"), "placed-members")
+    earliest = members.groupBy("key").agg(F.min_by(F.struct(members.columns), "first").alias("earliest")).select("earliest.*")
+    found = stored(_after_near_equal(members, earliest, texts, edits), "found-lines")
+    return found.union(_after_near_equal(members.join(found, "line_hash", "left_anti"), members, texts, edits))
+
+
+def _after_near_equal(members: DataFrame, others: DataFrame, texts: DataFrame, edits: int) -> DataFrame:
+    """(line_hash) of the ``members`` of a key that come after one of the ``others`` under it and are near-equal to it."""
+    others = others.select("key", *(F.col(name).alias(f"other_{name}") for name in ("line_hash", "indexed", "first", "parity")))
+    flips = sum(F.bit_count(F.get("parity", F.lit(part)).bitwiseXOR(F.get("other_parity", F.lit(part)))) for part in range(4))
+    similar = (F.col("other_first") < F.col("first")) & (F.col("indexed") | F.col("other_indexed")) & (flips <= 4 * edits)
+    pairs = stored(members.join(others, "key").where(similar).select("line_hash", "other_line_hash").distinct(), "line-pairs")
     # Pairs take few bytes but long to verify, so they are spread by number instead of size.
-    pairs = pairs.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")))
-    left, right = texts.toDF("a", "left"), texts.toDF("b", "right")
-    return pairs.join(left, "a").join(right, "b").where(within_edits(F.col("left"), F.col("right"), edits)).select("a", "b").distinct()
+    pairs = pairs.repartition(int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    left, right = (texts.select(F.col("line_hash").alias(name), F.col("characters").alias(side)) for name, side in (("line_hash", "left"), ("other_line_hash", "right")))
+    near = pairs.join(left, "line_hash").join(right, "other_line_hash").where(within_edits(F.col("left"), F.col("right"), edits))
+    return near.select("line_hash").distinct()
 
 
 def repeated_lines(docs: DataFrame, edits: int = MAX_EDITS) -> DataFrame:
@@ -142,11 +142,8 @@ def repeated_lines(docs: DataFrame, edits: int = MAX_EDITS) -> DataFrame:
     places = stored(lines.select("doc_id", "line_no", *LINE_SCHEMA), "line-places")
     first = places.groupBy(*LINE_SCHEMA).agg(F.min(F.struct("doc_id", "line_no")).alias("first"), F.count("*").alias("times"))
     first = stored(first, "first-lines")
-    near = stored(near_equal_lines(lines, edits), "near-lines")
-    both = near.union(near.select("b", "a")).toDF("line_hash", "other")
-    earlier = (both.join(first.select(F.col("line_hash").alias("other"), F.col("first").alias("before")), "other")
-               .groupBy("line_hash").agg(F.min("before").alias("before")))
-    judged = first.join(earlier, "line_hash", "left").withColumn("late", F.coalesce(F.col("before") < F.col("first"), F.lit(False)))
+    late = stored(lines_after_near_equal(lines, first, edits), "late-lines").withColumn("late", F.lit(True))
+    judged = first.join(late, "line_hash", "left").withColumn("late", F.coalesce("late", F.lit(False)))
     judged = judged.where("times > 1 or late").select(*LINE_SCHEMA, "first", "late")
     return (places.join(judged, LINE_SCHEMA).where(F.col("late") | (F.struct("doc_id", "line_no") != F.col("first")))
             .select("doc_id", "line_no"))

@@ -5,7 +5,8 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from skirmish.llm.lines import MIN_CHARS, drop_repeated_lines, line_repeats, segment_keys, within_edits
+from skirmish.llm import lines as line_steps
+from skirmish.llm.lines import MIN_CHARS, drop_repeated_lines, line_repeats, pair_parity, segment_keys, within_edits
 
 
 def distance(a, b):
@@ -34,16 +35,37 @@ def test_edit_distance(spark):
 
 
 @pytest.mark.parametrize("edits", [1, 2, 3])
-def test_near_equal_lines_share_a_key(edits):
+def test_near_equal_lines_share_a_key(spark, edits):
     rng = random.Random(edits)
     lines = ["".join(rng.choice("abcdé \U0001F600") for _ in range(rng.randint(MIN_CHARS + edits, 90))) for _ in range(500)]
     near = [edited(rng, line, edits) for line in lines]
-    indexed, looked_up, parity = segment_keys(lines + near, edits)
+    rows = spark.createDataFrame(list(enumerate(lines + near)), "i int, line string")
+    rows = rows.select("i", segment_keys(F.col("line"), edits).alias("keys"), pair_parity(F.split("line", "")).alias("parity")).sort("i").collect()
     for i, j in zip(range(500), range(500, 1000)):
         short, long = sorted((i, j), key=lambda k: len((lines + near)[k]))
-        assert set(indexed[short].tolist()) & set(looked_up[long].tolist())
-        assert (int(parity[i]) ^ int(parity[j])).bit_count() <= 2 * edits
-    assert len(set(indexed[:500].ravel().tolist())) == 500 * (edits + 1)
+        assert set(rows[short].keys[:edits + 1]) & set(rows[long].keys)
+        assert sum(((a ^ b) & (1 << 64) - 1).bit_count() for a, b in zip(rows[i].parity, rows[j].parity)) <= 4 * edits
+    assert len({key for row in rows[:500] for key in row.keys[:edits + 1]}) == 500 * (edits + 1)
+
+
+def test_pairs_to_compare_do_not_grow_with_the_square_of_a_group(spark, monkeypatch):
+    """Copies with one changed character are all near-equal, copies with one changed word share most text but are not."""
+    rng, pairs = random.Random(4), []
+    whole = "".join(rng.choice("abcdefghijklmnop ") for _ in range(200))
+    copies = [whole[:i] + "#" + whole[i + 1:] for i in range(120)]
+    copies += [whole[:150] + "".join(rng.sample("ABCDEFGHIJKLMNOPQRSTUVWXYZ", 8)) + whole[158:] for _ in range(120)]
+    keep = line_steps.stored
+
+    def counted(df, name):
+        table = keep(df, name)
+        if name == "line-pairs":
+            pairs.append(table.count())
+        return table
+
+    monkeypatch.setattr(line_steps, "stored", counted)
+    found = line_repeats(spark.createDataFrame([(i, text) for i, text in enumerate([whole] + copies)], "doc_id long, text string")).collect()
+    assert {r.doc_id for r in found if r.n_repeated} == set(range(1, 121))
+    assert sum(pairs) < 10 * len(copies)
 
 
 def test_repeats_match_all_pairs(spark):
