@@ -215,7 +215,7 @@ def sample_pieces(docs: DataFrame, model_file: str, key: str = "doc_id", seed: i
     def sampled(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
         lattices = Lattices(pieces)
         for batch, keys in batches:
-            texts, rows, keys = batch.fillna("").tolist(), [], mixed(keys.to_numpy(dtype=np.int64).view(np.uint64))
+            texts, keys = batch.fillna("").tolist(), mixed(keys.to_numpy(dtype=np.int64).view(np.uint64))
             for start, end in portions(texts):
                 split = [PRETOKEN.findall(text) for text in texts[start:end]]
                 lengths = np.array([len(words) for words in split])
@@ -224,11 +224,11 @@ def sample_pieces(docs: DataFrame, model_file: str, key: str = "doc_id", seed: i
                 first = np.repeat(np.cumsum(lengths) - lengths, lengths)
                 place = (np.arange(lengths.sum()) - first).astype(np.uint64) << np.uint64(20)
                 drawn, size = lattices.sample([word for words in split for word in words], np.repeat(keys[start:end], lengths) + place)
-                bounds = np.concatenate(([0], np.cumsum(size)))[np.concatenate(([0], np.cumsum(lengths)))]
+                bounds, rows = np.concatenate(([0], np.cumsum(size)))[np.concatenate(([0], np.cumsum(lengths)))], []
                 for a, b in zip(bounds[:-1], bounds[1:]):
                     ids = drawn[a:b]
                     rows.append(_spell(ids, pieces.first_byte) if len(ids) and ids.max() >= SPELLED else ids.astype(np.int32))
-            yield pd.Series(rows, dtype=object)
+                yield pd.Series(rows, dtype=object)
 
     return docs.withColumn(column, sampled("text", F.xxhash64(F.col(key), F.lit(seed))))
 
@@ -238,12 +238,9 @@ def decode_pieces(rows: DataFrame, model_file: str, pieces: str = "pieces", colu
     vocabulary = load_pieces(model_file)
     spelled = {i: piece.encode() for piece, (i, _) in vocabulary.known.items()}
     spelled |= {vocabulary.first_byte + byte: bytes([byte]) for byte in range(256)}
-
-    @F.pandas_udf("string")
-    def decoded(batch: pd.Series) -> pd.Series:
-        return batch.map(lambda ids: b"".join(map(spelled.__getitem__, ids.tolist())).decode(), na_action="ignore").astype(object)
-
-    return rows.withColumn(column, decoded(pieces))
+    # The bytes of each id as hexadecimal digits: a piece may hold any character, and a part of one.
+    digits = F.split(F.lit(",".join(spelled.get(i, b"").hex() for i in range(max(spelled) + 1))), ",")
+    return rows.withColumn(column, F.unhex(F.array_join(F.transform(pieces, lambda i: digits[i]), "")).cast("string"))
 
 
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -71,3 +71,12 @@ def test_remembered_lattices_are_not_copied_as_they_grow(pieces):
     lattices.add(f" word{i}" for i in range(20_000))
     assert lattices.edges > 20_000 and lattices.upto is room
     assert sum(column.nbytes for column in (lattices.ids, lattices.back, lattices.upto)) < 100_000_000
+
+
+def test_decoding_starts_no_second_python_process(spark, capsys):
+    """Each Python process of a task holds the vocabulary; ids of pieces are spelled without one."""
+    rows = spark.createDataFrame([([5, 300, 4000, 12],), ([],), (None,)], "pieces array<int>")
+    decoded = decode_pieces(rows, default_model())
+    decoded.explain()
+    assert "EvalPython" not in capsys.readouterr().out
+    assert [r.decoded is None for r in decoded.collect()] == [False, False, True]
