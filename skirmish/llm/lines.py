@@ -125,6 +125,7 @@ def _after_near_equal(members: DataFrame, others: DataFrame, texts: DataFrame, e
     flips = sum(F.bit_count(F.get("parity", F.lit(part)).bitwiseXOR(F.get("other_parity", F.lit(part)))) for part in range(4))
     similar = (F.col("other_first") < F.col("first")) & (F.col("indexed") | F.col("other_indexed")) & (flips <= 4 * edits)
     pairs = stored(members.join(others, "key").where(similar).select("line_hash", "other_line_hash").distinct(), "line-pairs")
+    texts = _having(texts, stored(pairs.select(F.explode(F.array("line_hash", "other_line_hash")).alias("line_hash")).distinct(), "lines-in-pairs"))
     # Pairs take few bytes but long to verify, so they are spread by number instead of size.
     pairs = pairs.repartition(int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     left, right = (texts.select(F.col("line_hash").alias(name), F.col("characters").alias(side)) for name, side in (("line_hash", "left"), ("other_line_hash", "right")))
