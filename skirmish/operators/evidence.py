@@ -62,7 +62,7 @@ def item_exclusions(ev: DataFrame, moves: DataFrame, species: DataFrame) -> Data
     sheer force or magic guard. Returns one row per (member, item) with the
     first ruling event: ``battle_id, side, nickname, item, seq, rule``.
     """
-    st = el.with_stints(ev)
+    st = el.with_stints(ev.where(F.col("tag").isin(*el.SWITCH_TAGS, "move")))
     used = st.where((F.col("tag") == "move") & (F.col("side") == _opponent(st))
                     & ~F.coalesce(F.try_element_at("args", F.lit(-1)), F.lit("")).contains("[from]")).select(
         "battle_id", "seq", "side", member_nick(_arg(0)).alias("nickname"), to_key(_arg(1)).alias("move"),

@@ -60,7 +60,7 @@ def enumerate_candidate_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 def _battle_context(spark: SparkSession, data_dir: str):
     frames = read_table(spark, data_dir, "frames")
     species, moves, chart, natures = eventlog_plans._dims(spark, data_dir)
-    ev = eventlog_plans._events(spark, data_dir)
+    ev = eventlog_plans._lines(spark, data_dir)
     headers = el.battle_headers(ev)
     started = frames.groupBy("battle_id").agg(F.min("received_at").alias("started"))
     reports = read_table(spark, data_dir, "usage_reports")

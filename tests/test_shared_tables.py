@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from skirmish.operators.eventlog import request_snapshots
 from skirmish.operators.snapshots import carried
+from skirmish.plans import eventlog as logs
 from skirmish.session import BUCKET_SETTINGS, shared_table
 
 
@@ -25,3 +27,11 @@ def test_tables_of_one_input_are_combined_without_a_shuffle(spark, tmp_path):
     assert {(r.battle_id, r.side, r.seq): r.value for r in latest.collect()} == expected
     assert {name: spark.conf.get(name, None) for name in BUCKET_SETTINGS} == before
     assert not [t for t in spark.catalog.listTables() if t.name.startswith(("marks_", "facts_"))]
+
+
+def test_requests_are_parsed_once_and_kept_apart(spark, sf0001):
+    plan = request_snapshots(logs._events(spark, sf0001))._jdf.queryExecution().executedPlan().toString()
+    assert (plan.count("from_json("), plan.count("parseJson(")) == (1, 1)
+    events, lines = logs._events(spark, sf0001), logs._lines(spark, sf0001)
+    assert lines.where("tag = 'request'").isEmpty()
+    assert lines.count() == events.where("tag <> 'request'").count() < events.count()
