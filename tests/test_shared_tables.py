@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from skirmish.operators.eventlog import request_snapshots
-from skirmish.operators.snapshots import carried
+from skirmish.operators.snapshots import carried, team_snapshots
 from skirmish.plans import eventlog as logs
-from skirmish.session import BUCKET_SETTINGS, shared_table
+from skirmish.session import BUCKET_SETTINGS, shared_table, write_settings
 
 
 def test_tables_of_one_input_are_combined_without_a_shuffle(spark, tmp_path):
@@ -29,6 +29,15 @@ def test_tables_of_one_input_are_combined_without_a_shuffle(spark, tmp_path):
     assert not [t for t in spark.catalog.listTables() if t.name.startswith(("marks_", "facts_"))]
 
 
+def test_team_snapshots_leave_battles_where_they_are(spark, sf0001):
+    lines, own, states = (table(spark, sf0001) for table in (logs._lines, logs._own_teams, logs._turn_states))
+    members, species = logs._member_facts(spark, sf0001), logs._species_by_gen(spark, sf0001)
+    # Without broadcasts, as in tables too large for them.
+    with write_settings(spark, BUCKET_SETTINGS | {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = team_snapshots(lines, species, states, own, members)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange hashpartitioning(battle_id" not in plan
+
+
 def test_requests_are_parsed_once_and_kept_apart(spark, sf0001):
     plan = request_snapshots(logs._events(spark, sf0001))._jdf.queryExecution().executedPlan().toString()
     assert (plan.count("from_json("), plan.count("parseJson(")) == (1, 1)
